@@ -1,0 +1,31 @@
+"""Reducing rows: the first few of each group, and one of each kind."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from moodline.functions.columns import named
+from moodline.session import shuffle_partitions
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each group by the SQL ``order``, numbered from 1 in the column ``rank``.
+
+    For ``n`` up to 1,000, Spark keeps the first ``n`` of every input partition before it shuffles, so a group that
+    holds most of the rows is no burden.
+    """
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}"
+    return rows.selectExpr("*", number).where(f"{rank} <= {n}")
+
+
+def tally_texts(rows: DataFrame) -> DataFrame:
+    """The distinct rows with ``n_rows``, how often each came, so that a repeated text is classified once.
+
+    Classifying costs far more than a text's few bytes suggest, so the result is spread over a fixed number of
+    tasks that adaptive execution will not merge.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")).repartition(n_tasks, "text")
