@@ -34,19 +34,24 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _delete(text: Column, pattern: str, start: str) -> Column:
+    """Most texts lack the pattern's ``start``, and looking for it is many times cheaper than running the pattern."""
+    return F.when(text.contains(start), F.regexp_replace(text, pattern, "")).otherwise(text)
+
+
 def strip_entities(text: Column) -> Column:
     """Delete the four common HTML entities. Nothing is decoded, and tags stay."""
-    return F.regexp_replace(text, ENTITY, "")
+    return _delete(text, ENTITY, "&")
 
 
 def strip_links(text: Column) -> Column:
     """Delete lower-case http and https links, up to the first character such as ``-``, ``_`` or ``=``."""
-    return F.regexp_replace(text, LINK, "")
+    return _delete(text, LINK, "http")
 
 
 def strip_mentions(text: Column) -> Column:
     """Delete every ``@`` together with the handle that follows it."""
-    return F.regexp_replace(text, MENTION, "")
+    return _delete(text, MENTION, "@")
 
 
 def shrink_repeats(text: Column) -> Column:
@@ -72,7 +77,7 @@ def words(text: Column) -> Column:
     """
     for upper, lower in _LOWER_CASE_INTO_ASCII.items():
         text = F.replace(text, F.lit(upper), F.lit(lower))
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\w ]+", " ")), " "), "")
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\w ]", " ")), " "), "")
 
 
 def without_stop_words(words_column: str, stop_words: Collection[str]) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,11 @@ class Embedding:
     def __init__(self, vectors: DataFrame):
         self.vectors = vectors.select("word", "vector")
         self.n_words, n_bytes = measure(self.vectors)
-        self._shared = _broadcast(self.vectors) if n_bytes <= broadcast_limit(vectors.sparkSession) else None
+        if n_bytes <= broadcast_limit(vectors.sparkSession):
+            positions, values = _collect(self.vectors)
+            self.size, self._shared = len(values), vectors.sparkSession.sparkContext.broadcast((positions, values))
+        else:
+            self.size, self._shared = len(self.vectors.first().vector), None
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the sum of the known ``tokens``' vectors over the number of all tokens, in doubles.
@@ -36,9 +39,8 @@ class Embedding:
         """
         shared = self._shared
         if shared is None:
-            size = len(self.vectors.first().vector)
-            sums = ", ".join(f"sum(vector[{feature}])" for feature in range(size))
-            mean = f"coalesce(transform(_total, value -> value / size(tokens)), array_repeat(0D, {size}))"
+            sums = ", ".join(f"sum(vector[{feature}])" for feature in range(self.size))
+            mean = f"coalesce(transform(_total, value -> value / size(tokens)), array_repeat(0D, {self.size}))"
             return self._join_tokens(rows, f"array({sums})", "features", mean)
 
         @F.arrow_udf("array<double>")
@@ -73,12 +75,11 @@ class Embedding:
         return rows.join(totals, "_row", "left").withColumn(name, F.expr(result)).drop("_row", "_total")
 
 
-def _broadcast(vectors: DataFrame) -> Broadcast:
+def _collect(vectors: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     """Each word's position, and one array of values per feature."""
     table = vectors.toArrow().sort_by("word")
     positions = {word: position for position, word in enumerate(table["word"].to_pylist())}
-    values = to_matrix(table["vector"]).T.copy() if positions else np.zeros((VECTOR_SIZE, 0))
-    return vectors.sparkSession.sparkContext.broadcast((positions, values))
+    return positions, to_matrix(table["vector"]).T.copy() if positions else np.zeros((VECTOR_SIZE, 0))
 
 
 def _known_tokens(tokens: pa.ListArray, positions: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:

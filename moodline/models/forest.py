@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodline.functions.columns import named
 from moodline.functions.sampling import SEED
 from moodline.sources.scratch import scratch_path
+from moodline.sources.tables import SCHEMAS, small_table
 
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -92,6 +93,25 @@ def grow_trees(examples: DataFrame, setting: ForestSetting = ForestSetting(), se
     return nodes.groupBy("tree_id").agg(*named(nodes=f"sort_array(collect_list(struct(id, {node} AS node))).node"))
 
 
+def cut_trees(trees: DataFrame, setting: ForestSetting) -> DataFrame:
+    """The forest of a smaller setting. Trees grow independently and from the top down, so it is part of this one."""
+    kept = trees.where(f"tree_id <= {setting.n_trees}").toArrow().to_pylist()
+    cut = [{**tree, "nodes": _top_levels(tree["nodes"], setting.max_depth)} for tree in kept]
+    return small_table(trees.sparkSession, cut, SCHEMAS["forest_trees"])
+
+
+def _top_levels(nodes: list[dict], depth: int) -> list[dict]:
+    """The nodes within ``depth`` splits of the root, listed level by level."""
+    kept, queue = [], [(nodes[0], 0)]
+    for node, level in queue:
+        if node["feature_no"] is None or level == depth:
+            kept.append({"n_negative": node["n_negative"], "n_positive": node["n_positive"]})
+        else:
+            queue += [(nodes[node[child] - 1], level + 1) for child in ("left_pos", "right_pos")]
+            kept.append({**node, "left_pos": len(queue) - 1, "right_pos": len(queue)})
+    return kept
+
+
 def to_forest(trees: DataFrame) -> Forest:
     """Load a ``forest_trees`` table. Its size follows from the forest's setting, not from the training data."""
     lists = trees.toArrow().sort_by("tree_id")["nodes"]

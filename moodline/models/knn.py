@@ -10,9 +10,12 @@ from moodline.models.scoring import Scorer
 from moodline.operators.neighbours import DEFAULT_K, NeighbourIndex
 
 
-def index_tweets(labelled: DataFrame, scorer: Scorer, k: int = DEFAULT_K, recall: float | None = None) -> NeighbourIndex:
+def index_tweets(
+    labelled: DataFrame, scorer: Scorer, k: int = DEFAULT_K, recall: float | None = None
+) -> NeighbourIndex:
     """Embed and index a corpus of ``item_id``, ``label`` and ``text``. Neighbours have ``id`` and ``label``."""
-    return NeighbourIndex(scorer.embed(labelled).selectExpr("item_id AS id", "label", "features"), k, recall)
+    corpus = scorer.embed(labelled).selectExpr("item_id AS id", "label", "features")
+    return NeighbourIndex(corpus, scorer.embedding.size, k, recall)
 
 
 def with_vote(rows: DataFrame, prediction: str = "prediction") -> DataFrame:

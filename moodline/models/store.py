@@ -49,6 +49,7 @@ class ModelCard:
 
     uid: str
     embedding_uid: str
+    table_bytes: int
     n_rows: int
     parameters: dict
     trials: list[dict]
@@ -98,10 +99,12 @@ class ModelStore:
     def save(self, kind: str, fitted: Fitted, embedding_uid: str | None = None) -> Stored:
         """Store a new version and return the stored copy."""
         uid = f"{kind}-{uuid.uuid4().hex[:12]}"
-        card = ModelCard(uid, embedding_uid or uid, fitted.n_rows, fitted.parameters, fitted.trials)
 
         def write(folder: str) -> None:
-            fitted.table.hint("rebalance").write.parquet(table_path(folder, TABLES[kind]))
+            table = table_path(folder, TABLES[kind])
+            fitted.table.hint("rebalance").write.parquet(table)
+            size = files.total_bytes(self.spark, table)
+            card = ModelCard(uid, embedding_uid or uid, size, fitted.n_rows, fitted.parameters, fitted.trials)
             files.write_text(self.spark, f"{folder}/{_CARD}", json.dumps(asdict(card), indent=2))
 
         return replace(self._open(kind, publish_version(self.spark, f"{self.folder}/{kind}", write)), is_new=True)
@@ -118,10 +121,11 @@ class ModelStore:
     def _open(self, kind: str, version: str) -> Stored | None:
         """None if the version is half-written, as after a cut-off copy or a rename that was not atomic."""
         card_path, table = f"{version}/{_CARD}", table_path(version, TABLES[kind])
-        if not (files.exists(self.spark, card_path) and files.count_files(self.spark, table)):
+        if not (files.exists(self.spark, card_path) and files.exists(self.spark, table)):
             return None
         try:
             card = ModelCard(**json.loads(files.read_text(self.spark, card_path)))
         except json.JSONDecodeError:
             return None
-        return Stored(self.spark, kind, version, card)
+        is_whole = files.total_bytes(self.spark, table) == card.table_bytes
+        return Stored(self.spark, kind, version, card) if is_whole else None

@@ -39,11 +39,26 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def make_block(corpus: pa.Table) -> Block:
-    """Prepare rows with ``features`` and ``cell``. Their other columns break ties, and describe a neighbour."""
+def group_copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, and for every row which of those it equals."""
+    as_bytes = np.ascontiguousarray(vectors).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1])))
+    return np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)[1:]
+
+
+def make_block(corpus: pa.Table, k: int) -> Block:
+    """Prepare rows with ``features`` and ``cell``. Their other columns break ties, and describe a neighbour.
+
+    Zero vectors are left out, and so are the copies of a vector after its first ``k``, which lose every tie.
+    """
     described_by = [name for name in corpus.column_names if name not in ("features", "cell")]
     corpus = corpus.sort_by([(name, "ascending") for name in described_by])
     vectors = unit_vectors(to_matrix(corpus["features"]))
+    if len(corpus):
+        _, copy_of = group_copies(vectors)
+        order = np.argsort(copy_of, kind="stable")
+        is_needed = vectors.any(axis=1)
+        is_needed[order[k:][copy_of[order[k:]] == copy_of[order[:-k]]]] = False
+        corpus, vectors = corpus.filter(is_needed), vectors[is_needed]
     cells = np.asarray(corpus["cell"])
     positions = np.argsort(cells, kind="stable")
     return {

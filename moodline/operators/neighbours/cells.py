@@ -27,10 +27,11 @@ def count_cells(n_rows: int) -> int:
 
 
 def sample_vectors(corpus: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """About ``size`` unit vectors of the corpus in random order, the same however the corpus is partitioned."""
+    """Up to about ``size`` distinct unit vectors in random order, the same however the corpus is partitioned."""
     drawn = corpus.selectExpr("features", "xxhash64(features) AS lot").where(f"pmod(lot, {n_rows}L) < {size}")
-    vectors = to_matrix(drawn.toArrow().sort_by("lot")["features"])
-    return np.random.default_rng(SEED).permutation(unit_vectors(vectors))
+    table = drawn.toArrow()
+    vectors = to_matrix(table["features"])[np.unique(table["lot"], return_index=True)[1]]
+    return unit_vectors(vectors[vectors.any(axis=1)])
 
 
 def closest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
@@ -62,11 +63,11 @@ def learn_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     return centres[np.argsort(district, kind="stable")]
 
 
-def visits_needed(queries: np.ndarray, neighbour_cells: list[list[int]], centres: np.ndarray, recall: float) -> int:
-    """How many of its closest cells a query must visit for ``recall`` of the given true neighbours to be found."""
+def visits_needed(queries: np.ndarray, true_cells: dict[int, list[int]], centres: np.ndarray, recall: float) -> int:
+    """How many cells a query must visit to find ``recall`` of its neighbours, given the cells they lie in."""
     needed = [1]
-    for query, cells in zip(queries, neighbour_cells):
-        merit = centres @ query
+    for query, cells in true_cells.items():
+        merit = centres @ queries[query]
         needed.extend((merit >= merit[cells, None]).sum(axis=1))
     return int(np.quantile(needed, recall, method="higher"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,10 @@ from moodline.functions.vectors import has_direction
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.operators.joins import Lookup, broadcast_limit, fits_broadcast, measure, with_row_id
 from moodline.operators.neighbours import cells
-from moodline.operators.neighbours.blocks import Ranking, make_block, search_block
+from moodline.operators.neighbours.blocks import Ranking, group_copies, make_block, search_block
 from moodline.operators.neighbours.cells import closest_cells
 from moodline.operators.neighbours.partitioned import BLOCK_ROWS, neighbours_type, search_by_scan, search_by_tiles
+from moodline.session import cached
 from moodline.sources.scratch import stage
 
 DEFAULT_K = 10
@@ -24,34 +27,45 @@ DEFAULT_K = 10
 DEFAULT_RECALL = 0.97
 
 _TRIAL_QUERIES = 1000
+_SMALLEST_SAMPLE = 400
 
 
 class NeighbourIndex:
     """Finds the ``k`` corpus rows with the most similar ``features``.
 
-    ``corpus`` has ``features``, an array of finite doubles, and non-null columns that describe a row, such as
-    ``id`` and ``label``. Similarity is the cosine rounded to nine decimals, and those columns break ties in their
-    order. A zero vector has no neighbours and is never one.
+    ``corpus`` has ``features``, ``vector_size`` finite doubles, and non-null columns that describe a row, such
+    as ``id`` and ``label``. Similarity is the cosine rounded to nine decimals, and those columns break ties in
+    their order. A zero vector has no neighbours and is never one.
 
     Without ``recall`` the search is exact, and compares every distinct query with every distinct corpus vector.
     With it, the corpus is divided into cells and a query visits only the closest ones: as many as it takes to
     find that share of the true neighbours, as measured on trial queries.
     """
 
-    def __init__(self, corpus: DataFrame, k: int = DEFAULT_K, recall: float | None = None, block_rows: int = BLOCK_ROWS):
+    def __init__(
+        self,
+        corpus: DataFrame,
+        vector_size: int,
+        k: int = DEFAULT_K,
+        recall: float | None = None,
+        block_rows: int = BLOCK_ROWS,
+    ):
         if k < 1:
             raise ValueError("k must be at least 1")
         spark = corpus.sparkSession
-        self.k = k
-        self._block_rows = block_rows
-        stored = stage(_without_surplus_copies(corpus, k), "corpus").where(has_direction(F.col("features")))
-        self.n_rows, n_bytes = measure(stored)
-        self._rows = stored.selectExpr("*", "0 AS cell")
-        self.centres, self.n_visits = np.zeros((1, 1)), 1
-        if recall is not None and cells.count_cells(self.n_rows) > k:
-            self._divide_into_cells(stored, recall)
-        is_small = n_bytes <= broadcast_limit(spark)
-        self._block = spark.sparkContext.broadcast(make_block(self._rows.toArrow())) if is_small else None
+        self.k, self._block_rows, self._type = k, block_rows, neighbours_type(corpus)
+        self.centres, self.n_visits = np.zeros((1, vector_size)), 1
+        self._block = self._rows = None
+        # Without the vectors, measuring the corpus does not have to compute them.
+        self.n_rows, other_bytes = measure(corpus.drop("features"))
+        if other_bytes + self.n_rows * vector_size * 8 <= broadcast_limit(spark):
+            with cached(corpus) if recall else nullcontext(corpus) as rows:
+                placed = self._place_in_cells(rows, recall, keep=lambda placed: placed)
+                self._block = spark.sparkContext.broadcast(make_block(placed.toArrow(), k))
+        else:
+            rows = stage(_without_surplus_copies(corpus, k), "corpus")
+            self.n_rows = rows.count()
+            self._rows = self._place_in_cells(rows, recall, keep=_stage_by_cell)
 
     def search(self, queries: DataFrame, ranking: Ranking = "nearest", output: str = "neighbours") -> DataFrame:
         """Add each query's list of neighbours, best first. Each has the corpus columns and ``similarity``.
@@ -65,32 +79,36 @@ class NeighbourIndex:
             return self._search_broadcast(queries, ranking, output)
         return self._search_partitioned(queries, ranking, output)
 
-    def _divide_into_cells(self, stored: DataFrame, recall: float) -> None:
-        n_cells = cells.count_cells(self.n_rows)
-        sample = cells.sample_vectors(stored, self.n_rows, n_cells * cells.SAMPLE_PER_CELL + _TRIAL_QUERIES)
+    def _place_in_cells(self, rows: DataFrame, recall: float | None, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``cell``, and set ``centres`` and ``n_visits``. Exact search, or a tiny corpus, has a single cell."""
+        n_cells = cells.count_cells(self.n_rows) if recall else 1
+        sample_size = n_cells * cells.SAMPLE_PER_CELL + _TRIAL_QUERIES
+        sample = cells.sample_vectors(rows, self.n_rows, sample_size) if n_cells > self.k else []
+        if len(sample) < _SMALLEST_SAMPLE:
+            return rows.selectExpr("*", "0 AS cell")
         trial, training = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 2)])
         self.centres = cells.learn_centres(training, n_cells)
-        placed = stored.withColumn("cell", cells.cells_column(self.centres, 1)[0])
-        self._rows = stage(placed.hint("rebalance", "cell"), "cells")
+        placed = keep(rows.withColumn("cell", cells.cells_column(self.centres, 1)[0]))
+        needed = cells.visits_needed(trial, self._cells_of_true_neighbours(trial, placed), self.centres, recall)
+        # No cell is empty, so k visits always yield k neighbours.
+        self.n_visits = max(needed, self.k)
+        return placed
 
-        # A trial query is a corpus row. It would find itself and its copies in any case, so they do not count.
+    def _cells_of_true_neighbours(self, trial: np.ndarray, placed: DataFrame) -> dict[int, list[int]]:
+        """A trial query is a corpus row. It would find itself and its copies in any case, so they do not count."""
         anywhere = to_lists(np.zeros((len(trial), 1), np.int32))
         asked = pa.table({"query_no": np.arange(len(trial)), "features": to_lists(trial), "cells": anywhere})
-        undivided = self._rows.selectExpr("cell AS home", "features", "0 AS cell")
+        undivided = placed.selectExpr("cell AS home", "features", "0 AS cell")
         exact = search_by_scan(asked, undivided, self.k + 1, "nearest", self._block_rows)
-        homes = exact.selectExpr("query_no", "filter(neighbours, n -> n.distance > 0).home AS homes").toArrow()
-        needed = cells.visits_needed(trial[homes["query_no"]], homes["homes"].to_pylist(), self.centres, recall)
-        # No cell is empty, so k visits always yield k neighbours.
-        self.n_visits = max(needed, self.k)
+        return dict(exact.selectExpr("query_no", "filter(neighbours, found -> found.distance > 0).home").collect())
 
     def _search_broadcast(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
         block, centres, n_visits, k = self._block, self.centres, self.n_visits, self.k
 
-        @F.arrow_udf(neighbours_type(self._rows))
+        @F.arrow_udf(self._type)
         def find_neighbours(features: pa.Array) -> pa.Array:
             vectors = to_matrix(features)
-            as_bytes = vectors.view(np.dtype((np.void, vectors.strides[0]))).ravel()
-            _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+            first, copy_of = group_copies(vectors)
             visits = closest_cells(vectors[first], centres, n_visits)
             return search_block(block.value, vectors[first], visits, k, ranking).take(copy_of)
 
@@ -111,6 +129,11 @@ class NeighbourIndex:
         return joined.select(*queries.columns, F.expr(f"coalesce({output}, array()) AS {output}"))
 
 
+def _stage_by_cell(placed: DataFrame) -> DataFrame:
+    """Store a cell's rows together, so that a block holds a few whole cells rather than scraps of all."""
+    return stage(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), "cells")
+
+
 def _without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
     """Keep the first ``k`` rows of each vector. Later copies lose every tie, so no result can hold them.
 

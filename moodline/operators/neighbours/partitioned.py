@@ -37,7 +37,8 @@ def _answer_type(corpus: DataFrame) -> StructType:
 
 
 def _answer(queries: pa.Table, corpus: pa.Table, k: int, ranking: Ranking) -> pa.Table:
-    found = search_block(make_block(corpus), to_matrix(queries["features"]), to_matrix(queries["cells"]), k, ranking)
+    vectors, cells = to_matrix(queries["features"]), to_matrix(queries["cells"])
+    found = search_block(make_block(corpus, k), vectors, cells, k, ranking)
     answer = pa.table({"query_no": queries["query_no"], "neighbours": found})
     return answer.filter(pc.greater(pc.list_value_length(found), 0))
 

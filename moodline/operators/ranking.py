@@ -28,4 +28,4 @@ def tally_texts(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")).repartition(n_tasks, "text")
+    return rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")).repartition(n_tasks)

@@ -27,6 +27,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def absolute_folder(spark: SparkSession, path: str) -> str:
+    """The absolute, URL-encoded path of a folder, or of the folder that a file or pattern lies in."""
+    file_system, location = _locate(spark, path)
+    qualified = file_system.makeQualified(location)
+    return (qualified if file_system.isDirectory(qualified) else qualified.getParent()).toUri().getRawPath()
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """The number of files at or below the path."""
     file_system, location = _locate(spark, path)

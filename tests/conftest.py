@@ -1,4 +1,4 @@
-"""One Spark session and one small data folder for all tests."""
+"""One Spark session and two small data folders for all tests."""
 
 from collections.abc import Iterator
 
@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from moodline.session import build_session
 from moodline.sources.tables import SCHEMAS, table_path
-from tests import odd_rows
+from tests import odd_rows, planted
 from tests.support import sample_data
 
 
@@ -27,12 +27,23 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest sample tables together with the odd rows."""
-    folder = str(tmp_path_factory.mktemp("tables"))
+def write_tables(folder: str, replaced: dict[str, list[tuple]]) -> str:
+    """Write the smallest sample tables, or the given rows in their place, together with the odd rows."""
     for name in SCHEMAS:
-        table = pq.read_table(table_path(sample_data("sf0.001"), name))
-        odd = [dict(zip(table.column_names, row)) for row in odd_rows.ROWS.get(name, [])]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)]), table_path(folder, name))
+        sample = pq.read_table(table_path(sample_data("sf0.001"), name))
+        built = [dict(zip(sample.column_names, row)) for row in replaced.get(name, []) + odd_rows.ROWS.get(name, [])]
+        parts = [*([] if name in replaced else [sample]), pa.Table.from_pylist(built, sample.schema)]
+        pq.write_table(pa.concat_tables(parts), table_path(folder, name))
     return folder
+
+
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Sample tables and odd rows."""
+    return write_tables(str(tmp_path_factory.mktemp("tables")), {})
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tweets with a planted sentiment that a small corpus suffices to learn, and odd rows."""
+    return write_tables(str(tmp_path_factory.mktemp("planted")), planted.tables())

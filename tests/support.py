@@ -22,8 +22,8 @@ def sample_data(scale: str) -> str:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL over the tables of a data folder. A query too large for memory fails instead of spilling."""
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()

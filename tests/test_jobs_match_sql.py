@@ -1,26 +1,21 @@
 """Every job whose result SQL can state returns the rows of that SQL, odd rows included."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from moodline import cli
 from tests.support import assert_same_rows, broadcast_limit, run_sql
 
-TOPICS = ("corpus", "steps", "deliveries", "thresholds", "audits", "scoring", "vocabulary", "neighbours", "streams")
 
-
-def jobs_with_sql() -> dict[str, tuple]:
+def sql_of(name: str) -> str | None:
     """A job's SQL is the constant of the same name, in upper case, in the module beside it."""
-    found = {}
-    for topic in TOPICS:
-        jobs, statements = import_module(f"moodline.plans.{topic}"), import_module(f"moodline.plans.{topic}_sql")
-        for name, job in vars(jobs).items():
-            if getattr(job, "__module__", None) == jobs.__name__ and name[0] != "_" and hasattr(statements, name.upper()):
-                found[name] = job, getattr(statements, name.upper())
-    return found
+    module = f"{cli.JOBS[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
-JOBS = jobs_with_sql()
+JOBS = {name: (job, sql_of(name)) for name, job in cli.JOBS.items() if sql_of(name)}
 
 
 @pytest.mark.parametrize("name", JOBS)
