@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.columns import named
 from moodline.operators.arrow import to_lists, to_matrix
-from moodline.operators.joins import broadcast_limit, measure, salted_join, with_row_id
+from moodline.operators.joins import broadcast_limit, measure, row_bytes_sql, salted_join, with_row_id
+from moodline.operators.vocabulary import count_words, lowest_count_within, one_row_per_token
 from moodline.sources.scratch import stage
 
 VECTOR_SIZE = 30
@@ -20,66 +21,83 @@ class Embedding:
     """Word vectors, given as a stored table of unique ``word`` and ``vector``.
 
     A vocabulary within the broadcast limit is looked up inside each task, which needs no shuffle and works on
-    streams. A larger one is joined to the tokens, which works on tables and on the batches of a stream.
+    streams. Of a larger one, the words that the rows at hand use most are broadcast, and only the occurrences of
+    the others are shuffled to their vectors. That works on tables and on the batches of a stream.
     """
 
     def __init__(self, vectors: DataFrame):
         self.vectors = vectors.select("word", "vector")
         self.n_words, n_bytes = measure(self.vectors)
-        if n_bytes <= broadcast_limit(vectors.sparkSession):
-            positions, values = _collect(self.vectors)
-            self.size, self._shared = len(values), vectors.sparkSession.sparkContext.broadcast((positions, values))
-        else:
-            self.size, self._shared = len(self.vectors.first().vector), None
+        self._limit = broadcast_limit(vectors.sparkSession)
+        self._all_words = _SharedWords(self.vectors, VECTOR_SIZE) if n_bytes <= self._limit else None
+        self.size = self._all_words.size if self._all_words else len(self.vectors.first().vector)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the sum of the known ``tokens``' vectors over the number of all tokens, in doubles.
 
         A text without a known token gets the zero vector.
         """
+        if self._all_words:
+            return rows.withColumn("features", self._all_words.mean_vector())
+        sums = ", ".join(f"sum(vector[{feature}])" for feature in range(self.size))
+        frequent, rows = self._split_vocabulary(rows, rare_total=f"array({sums})")
+        return rows.withColumn("features", frequent.mean_vector("_rare")).drop("_rare")
+
+    def with_known_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_known``: how many of the ``tokens`` have a vector, repeats included."""
+        if self._all_words:
+            return rows.withColumn("n_known", self._all_words.known_count())
+        frequent, rows = self._split_vocabulary(rows, rare_total="count(*)")
+        return rows.withColumn("n_known", frequent.known_count() + F.zeroifnull("_rare")).drop("_rare")
+
+    def _split_vocabulary(self, rows: DataFrame, rare_total: str) -> tuple[_SharedWords, DataFrame]:
+        """The frequent words, and the rows with ``_rare``: the SQL ``rare_total`` of their other known tokens."""
+        if rows.isStreaming:
+            raise ValueError("this embedding is too large to broadcast; apply it to each batch of the stream")
+        rows = stage(with_row_id(rows, "_row"), "texts")
+        used = stage(count_words(rows).join(self.vectors, "word"), "used-words")
+        is_frequent = used["n_occurrences"] >= lowest_count_within(used, row_bytes_sql(self.vectors), self._limit)
+        frequent, rare = (used.where(side).select("word", "vector") for side in (is_frequent, ~is_frequent))
+        others = one_row_per_token(rows, "_row").join(F.broadcast(frequent.select("word")), "word", "left_anti")
+        totals = salted_join(others, rare, ["word"]).groupBy("_row").agg(*named(_rare=rare_total))
+        return _SharedWords(frequent, self.size), rows.join(totals, "_row", "left").drop("_row")
+
+
+class _SharedWords:
+    """Word vectors of a checked size, broadcast as each word's position and one array of values per feature."""
+
+    def __init__(self, vectors: DataFrame, size_if_empty: int):
+        table = vectors.toArrow().sort_by("word")
+        positions = {word: position for position, word in enumerate(table["word"].to_pylist())}
+        values = to_matrix(table["vector"]).T.copy() if positions else np.zeros((size_if_empty, 0))
+        self.size = len(values)
+        self._shared = vectors.sparkSession.sparkContext.broadcast((positions, values))
+
+    def mean_vector(self, *other_sums: str) -> Column:
+        """The mean over ``tokens``. ``other_sums`` name columns with vector sums found elsewhere, or null."""
         shared = self._shared
-        if shared is None:
-            sums = ", ".join(f"sum(vector[{feature}])" for feature in range(self.size))
-            mean = f"coalesce(transform(_total, value -> value / size(tokens)), array_repeat(0D, {self.size}))"
-            return self._join_tokens(rows, f"array({sums})", "features", mean)
 
         @F.arrow_udf("array<double>")
-        def mean_vector(tokens: pa.Array) -> pa.Array:
+        def mean_vector(tokens: pa.Array, *others: pa.Array) -> pa.Array:
             positions, values = shared.value
             text, word = _known_tokens(tokens, positions)
-            sums = np.column_stack([np.bincount(text, feature[word], len(tokens)) for feature in values])
+            sums = np.column_stack([np.bincount(text, feature[word], len(tokens)) for feature in values]).astype(float)
+            for other in others:
+                sums[np.asarray(other.is_valid())] += np.asarray(other.flatten()).reshape(-1, len(values))
             return to_lists(sums / np.maximum(pc.list_value_length(tokens), 1)[:, None])
 
-        return rows.withColumn("features", mean_vector("tokens"))
+        return mean_vector("tokens", *other_sums)
 
-    def with_known_count(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_known``: how many of the ``tokens`` have a vector, repeats included."""
+    def known_count(self) -> Column:
+        """How many of the ``tokens`` are among these words."""
         shared = self._shared
-        if shared is None:
-            return self._join_tokens(rows, "count(*)", "n_known", "coalesce(_total, 0)")
 
         @F.arrow_udf("bigint")
-        def count_known(tokens: pa.Array) -> pa.Array:
+        def known_count(tokens: pa.Array) -> pa.Array:
             text, _ = _known_tokens(tokens, shared.value[0])
             return pa.array(np.bincount(text, minlength=len(tokens)))
 
-        return rows.withColumn("n_known", count_known("tokens"))
-
-    def _join_tokens(self, rows: DataFrame, total: str, name: str, result: str) -> DataFrame:
-        """Aggregate each row's known tokens with the SQL ``total``, and add the SQL ``result`` as column ``name``."""
-        if rows.isStreaming:
-            raise ValueError("this embedding is too large to broadcast; apply it to each batch of the stream")
-        rows = stage(with_row_id(rows, "_row"), "texts")
-        tokens = rows.selectExpr("_row", "explode(tokens) AS word")
-        totals = salted_join(tokens, self.vectors, ["word"]).groupBy("_row").agg(*named(_total=total))
-        return rows.join(totals, "_row", "left").withColumn(name, F.expr(result)).drop("_row", "_total")
-
-
-def _collect(vectors: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """Each word's position, and one array of values per feature."""
-    table = vectors.toArrow().sort_by("word")
-    positions = {word: position for position, word in enumerate(table["word"].to_pylist())}
-    return positions, to_matrix(table["vector"]).T.copy() if positions else np.zeros((VECTOR_SIZE, 0))
+        return known_count("tokens")
 
 
 def _known_tokens(tokens: pa.ListArray, positions: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -82,3 +82,12 @@ class Scorer:
         """Per ``model``, the best threshold on scored rows with a ``label``, its quality and both areas."""
         pairs = stage(self.by_model(scored, "label").drop("prediction"), "scores")
         return evaluate_at_best_threshold(exact_curve(pairs, ["model"]), ["model"])
+
+
+def score_with_both(rows: DataFrame, first: Scorer, second: Scorer) -> DataFrame:
+    """Score rows with two sets of models, as ``first_NAME`` and ``second_NAME``. Only ``first`` cleans the text."""
+    rows = with_tokens(rows, first.stop_words)
+    for prefix, scorer in (("first", first), ("second", second)):
+        renamed = replace(scorer, classifiers={f"{prefix}_{name}": one for name, one in scorer.classifiers.items()})
+        rows = renamed.score_features(scorer.embedding.with_features(rows)).drop("features")
+    return rows

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import text
 from moodline.functions.columns import named
+from moodline.operators.groups import aggregate_variants
 
 FLAGS = ("alias", "repetition", "exclamation")
 
-# Each step's name, the column it reads, the column it writes, its expression and the pattern it acts on.
+
+class Step(NamedTuple):
+    """A cleaning step: ``apply`` acts on the matches of ``pattern`` in column ``before`` and gives column ``after``."""
+
+    name: str
+    before: str
+    after: str
+    apply: Callable[[Column], Column]
+    pattern: str
+
+
 STEPS = (
-    ("entities", "raw", "without_entities", text.strip_entities, text.ENTITY),
-    ("links", "without_entities", "without_links", text.strip_links, text.LINK),
-    ("mentions", "without_links", "without_mentions", text.strip_mentions, text.MENTION),
-    ("repeats", "without_mentions", "cleaned", text.shrink_repeats, text.STRETCHED_LETTER),
+    Step("entities", "raw", "without_entities", text.strip_entities, text.ENTITY),
+    Step("links", "without_entities", "without_links", text.strip_links, text.LINK),
+    Step("mentions", "without_links", "without_mentions", text.strip_mentions, text.MENTION),
+    Step("repeats", "without_mentions", "cleaned", text.shrink_repeats, text.STRETCHED_LETTER),
 )
 
-_WORKING_COLUMNS = ("raw", "without_entities", "without_links", "without_mentions", "cleaned", "words")
+_WORKING_COLUMNS = ("raw", *(step.after for step in STEPS), "words")
 
 
 def with_cleaning_steps(rows: DataFrame) -> DataFrame:
     """Add the text as each step leaves it, ending in ``cleaned`` and its ``words``. Null text counts as empty."""
     rows = rows.withColumn("raw", text.or_empty(F.col("text")))
-    for _, before, after, step, _ in STEPS:
-        rows = rows.withColumn(after, step(F.col(before)))
+    for step in STEPS:
+        rows = rows.withColumn(step.after, step.apply(rows[step.before]))
     return rows.withColumn("words", text.words(F.col("cleaned")))
 
 
@@ -63,9 +75,12 @@ def removed_by_step(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     for name, before, after, _, pattern in STEPS:
         removed.append(F.regexp_count(before, F.lit(pattern)).alias(f"{name}_matches"))
         removed.append(F.expr(f"length({before}) - length({after}) AS {name}_chars"))
-    totals = ", ".join(
-        f"struct('{name}' AS step, count_if({name}_matches > 0) AS n_rows, "
-        f"coalesce(sum({name}_matches), 0) AS n_matches, coalesce(sum({name}_chars), 0) AS n_chars)"
-        for name in [*(step[0] for step in STEPS), "stop_words"]
-    )
-    return steps.select(*removed).agg(*named(steps=f"array({totals})")).selectExpr("inline(steps)")
+    totals = {
+        name: {
+            "n_rows": f"count_if({name}_matches > 0)",
+            "n_matches": f"coalesce(sum({name}_matches), 0)",
+            "n_chars": f"coalesce(sum({name}_chars), 0)",
+        }
+        for name in [*(step.name for step in STEPS), "stop_words"]
+    }
+    return aggregate_variants(steps.select(*removed), "step", totals)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.columns import named
+from moodline.operators.groups import aggregate_variants
 
 # The prediction and the label that make each outcome.
 OUTCOMES = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
@@ -15,6 +15,10 @@ QUALITY = ("precision", "recall", "f1")
 ALL_MODELS = ("logreg", "forest", "knn")
 
 
+def _total(weight: str, condition: str) -> str:
+    return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0L)"
+
+
 def count_outcomes(
     rows: DataFrame,
     predictions: Mapping[str | int | float, str],
@@ -30,18 +34,28 @@ def count_outcomes(
     times, so rows may be tallied beforehand.
     """
 
-    def total(condition: str) -> str:
-        return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0L)"
+    def counts(prediction: str) -> dict[str, str]:
+        conditions = {"n_missing": f"({prediction}) IS NULL OR label IS NULL"}
+        conditions |= {key: f"({prediction}) = {said} AND label = {truth}" for key, (said, truth) in OUTCOMES.items()}
+        return {column: _total(weight, condition) for column, condition in conditions.items()}
+
+    return aggregate_variants(rows, name, {called: counts(sql) for called, sql in predictions.items()}, by)
+
+
+def count_changes(rows: DataFrame, predictions: Mapping[str, tuple[str, str]], weight: str = "1") -> DataFrame:
+    """Per ``model``, the rows that its stored and its fresh prediction, given in this order, get right."""
 
-    def counts(called: str | int | float, prediction: str) -> str:
-        cells = [f"{called!r}{'D' if isinstance(called, float) else ''} AS {name}"]
-        cells.append(total(f"({prediction}) IS NULL OR label IS NULL") + " AS n_missing")
-        for outcome, (said, truth) in OUTCOMES.items():
-            cells.append(total(f"({prediction}) = {said} AND label = {truth}") + f" AS {outcome}")
-        return f"struct({', '.join(cells)})"
+    def counts(stored: str, fresh: str) -> dict[str, str]:
+        conditions = {
+            "n_rows": "true",
+            "stored_right": f"{stored} = label",
+            "fresh_right": f"{fresh} = label",
+            "n_gained": f"{fresh} = label AND {stored} != label",
+            "n_lost": f"{fresh} != label AND {stored} = label",
+        }
+        return {column: _total(weight, condition) for column, condition in conditions.items()}
 
-    tallies = ", ".join(counts(called, prediction) for called, prediction in predictions.items())
-    return rows.groupBy(*by).agg(*named(tallies=f"array({tallies})")).selectExpr(*by, "inline(tallies)")
+    return aggregate_variants(rows, "model", {model: counts(*both) for model, both in predictions.items()})
 
 
 def prediction_columns(*models: str) -> dict[str, str]:

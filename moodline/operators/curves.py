@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from moodline.functions.columns import named
 from moodline.functions.scores import TIE_DECIMALS, count_below, is_label, is_score, nearest_threshold
 from moodline.operators.confusion import with_quality
+from moodline.operators.groups import for_sketching
 from moodline.operators.joins import Lookup
 from moodline.session import shuffle_partitions
 
@@ -96,7 +97,7 @@ def coarse_curve(pairs: DataFrame, keys: Sequence[str], points: int = COARSE_POI
     """
     shares = ", ".join(f"{at / points}D" for at in range(points + 1))
     quantiles = named(cuts=f"array_distinct(percentile_approx(score, array({shares}), {4 * points}))")
-    cuts = Lookup(pairs.where("label = 1").groupBy(*keys).agg(*quantiles), *keys)
+    cuts = Lookup(for_sketching(pairs.where("label = 1")).groupBy(*keys).agg(*quantiles), *keys)
     placed = (
         cuts.join(pairs, "left")
         .withColumn("below", count_below("cuts", "score", points + 1))

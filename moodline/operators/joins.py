@@ -35,10 +35,14 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def row_bytes_sql(rows: DataFrame) -> str:
+    """SQL for the unpacked size of one of the rows."""
+    return " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+
+
 def measure(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and their unpacked size in bytes. This runs the plan, so pass stored rows."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
+    """The number of rows and their unpacked size in bytes. This runs the plan, so pass rows that are cheap to read."""
+    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({row_bytes_sql(rows)}), 0)").first())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

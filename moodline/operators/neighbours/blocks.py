@@ -6,6 +6,7 @@ Similarities exist only as small matrix products that are screened at once. No p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import Literal, TypedDict
 
 import numpy as np
@@ -143,10 +144,13 @@ def _best_keys(
         return keys[rank < k]
 
     best, pending, n_pending = np.empty(0, np.int64), [], 0
-    for who, span in _products(block, cells):
+    # A query's closest cell goes first, because it raises the floor most.
+    for who, span in chain(_products(block, cells[:, :1]), _products(block, cells[:, 1:])):
         merit = rough_queries[who] @ block["rough"][span].T
         if ranking == "orthogonal":
-            merit = -np.abs(merit)
+            np.negative(np.abs(merit, out=merit), out=merit)
+        reaching = merit.max(axis=1) >= floor[who]
+        who, merit = who[reaching], merit[reaching]
         unset = np.flatnonzero(floor[who] == -np.inf)
         if len(unset) and merit.shape[1] > k:
             floor[who[unset]] = np.partition(merit[unset], -k, axis=1)[:, -k] - slack

@@ -35,14 +35,15 @@ def sample_vectors(corpus: DataFrame, n_rows: int, size: int) -> np.ndarray:
 
 
 def closest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` cells closest to each vector, in no particular order."""
-    if n >= len(centres):
-        return np.tile(np.arange(len(centres), dtype=np.int32), (len(vectors), 1))
+    """The ``n`` cells closest to each vector, or all if there are fewer, the closest first."""
+    n = min(n, len(centres))
     cells = np.empty((len(vectors), n), np.int32)
     height = max(1, _PRODUCT_SIZE // len(centres))
     for top in range(0, len(vectors), height):
         merit = vectors[top : top + height] @ centres.T
-        cells[top : top + height] = merit.argmax(axis=1)[:, None] if n == 1 else merit.argpartition(-n)[:, -n:]
+        chosen = merit.argmax(axis=1)[:, None] if n == 1 else merit.argpartition(-n)[:, -n:]
+        order = np.argsort(-np.take_along_axis(merit, chosen, axis=1))
+        cells[top : top + height] = np.take_along_axis(chosen, order, axis=1)
     return cells
 
 

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.vectors import has_direction
 from moodline.operators.arrow import to_lists, to_matrix
+from moodline.operators.groups import first_per_group
 from moodline.operators.joins import Lookup, broadcast_limit, fits_broadcast, measure, with_row_id
 from moodline.operators.neighbours import cells
 from moodline.operators.neighbours.blocks import Ranking, group_copies, make_block, search_block
@@ -60,12 +60,12 @@ class NeighbourIndex:
         self.n_rows, other_bytes = measure(corpus.drop("features"))
         if other_bytes + self.n_rows * vector_size * 8 <= broadcast_limit(spark):
             with cached(corpus) if recall else nullcontext(corpus) as rows:
-                placed = self._place_in_cells(rows, recall, keep=lambda placed: placed)
+                placed = self._place_in_cells(rows, recall, store=False)
                 self._block = spark.sparkContext.broadcast(make_block(placed.toArrow(), k))
         else:
             rows = stage(_without_surplus_copies(corpus, k), "corpus")
             self.n_rows = rows.count()
-            self._rows = self._place_in_cells(rows, recall, keep=_stage_by_cell)
+            self._rows = self._place_in_cells(rows, recall, store=True)
 
     def search(self, queries: DataFrame, ranking: Ranking = "nearest", output: str = "neighbours") -> DataFrame:
         """Add each query's list of neighbours, best first. Each has the corpus columns and ``similarity``.
@@ -79,7 +79,7 @@ class NeighbourIndex:
             return self._search_broadcast(queries, ranking, output)
         return self._search_partitioned(queries, ranking, output)
 
-    def _place_in_cells(self, rows: DataFrame, recall: float | None, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _place_in_cells(self, rows: DataFrame, recall: float | None, store: bool) -> DataFrame:
         """Add ``cell``, and set ``centres`` and ``n_visits``. Exact search, or a tiny corpus, has a single cell."""
         n_cells = cells.count_cells(self.n_rows) if recall else 1
         sample_size = n_cells * cells.SAMPLE_PER_CELL + _TRIAL_QUERIES
@@ -88,7 +88,10 @@ class NeighbourIndex:
             return rows.selectExpr("*", "0 AS cell")
         trial, training = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 2)])
         self.centres = cells.learn_centres(training, n_cells)
-        placed = keep(rows.withColumn("cell", cells.cells_column(self.centres, 1)[0]))
+        placed = rows.withColumn("cell", cells.cells_column(self.centres, 1)[0])
+        if store:
+            # A cell's rows are kept together, so that a block holds a few whole cells rather than scraps of all.
+            placed = stage(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), "cells")
         needed = cells.visits_needed(trial, self._cells_of_true_neighbours(trial, placed), self.centres, recall)
         # No cell is empty, so k visits always yield k neighbours.
         self.n_visits = max(needed, self.k)
@@ -129,15 +132,7 @@ class NeighbourIndex:
         return joined.select(*queries.columns, F.expr(f"coalesce({output}, array()) AS {output}"))
 
 
-def _stage_by_cell(placed: DataFrame) -> DataFrame:
-    """Store a cell's rows together, so that a block holds a few whole cells rather than scraps of all."""
-    return stage(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), "cells")
-
-
 def _without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Keep the first ``k`` rows of each vector. Later copies lose every tie, so no result can hold them.
-
-    Spark applies the limit within each input partition before it shuffles, so a viral text makes no large group.
-    """
-    copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy(*corpus.drop("features").columns)
-    return corpus.withColumn("_copy", F.row_number().over(copies)).where(f"_copy <= {k}").drop("_copy")
+    """Keep the first ``k`` rows of each vector. Later copies lose every tie, so no result can hold them."""
+    tie_break = ", ".join(corpus.drop("features").columns)
+    return first_per_group(corpus, ["xxhash64(features)", "features"], tie_break, k, "_copy").drop("_copy")

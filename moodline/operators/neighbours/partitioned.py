@@ -10,8 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -37,10 +37,11 @@ def _answer_type(corpus: DataFrame) -> StructType:
 
 
 def _answer(queries: pa.Table, corpus: pa.Table, k: int, ranking: Ranking) -> pa.Table:
+    """The lists of the queries that visit one of this block's cells."""
+    queries = queries.filter(np.isin(to_matrix(queries["cells"]), corpus["cell"].unique()).any(axis=1))
     vectors, cells = to_matrix(queries["features"]), to_matrix(queries["cells"])
     found = search_block(make_block(corpus, k), vectors, cells, k, ranking)
-    answer = pa.table({"query_no": queries["query_no"], "neighbours": found})
-    return answer.filter(pc.greater(pc.list_value_length(found), 0))
+    return pa.table({"query_no": queries["query_no"], "neighbours": found})
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from moodline.functions.columns import named
-from moodline.operators.ranking import first_per_group
+from moodline.operators.groups import first_per_group, for_sketching
 from moodline.sources.scratch import stage
 
 # 2 ** 14 hashes per sketch give a standard error of 0.8%.
@@ -15,7 +15,6 @@ _DISTINCT_SKETCH_BITS = 14
 
 # A count is off by at most 3.5 / 16,384 of all tokens, about 0.02%.
 _TRACKED_WORDS = 12_000
-_SKETCH_GROUPS = 256
 
 
 def one_row_per_token(texts: DataFrame, *keep: str) -> DataFrame:
@@ -23,7 +22,23 @@ def one_row_per_token(texts: DataFrame, *keep: str) -> DataFrame:
     return texts.selectExpr(*keep, "explode_outer(tokens) AS word").where("word IS NOT NULL")
 
 
-def word_counts(texts: DataFrame, **texts_where: str) -> DataFrame:
+def count_words(texts: DataFrame, min_count: int = 1) -> DataFrame:
+    """``word, n_occurrences`` of the tokens that occur at least ``min_count`` times."""
+    counts = one_row_per_token(texts).groupBy("word").agg(*named(n_occurrences="count(*)"))
+    return counts.where(f"n_occurrences >= {min_count}")
+
+
+def lowest_count_within(words: DataFrame, cost: str, budget: int) -> int:
+    """The lowest ``n_occurrences`` from which on the words' SQL ``cost`` adds up to no more than ``budget``.
+
+    The running sum goes over the distinct counts, of which N tokens allow fewer than the square root of 2N.
+    """
+    levels = words.groupBy("n_occurrences").agg(*named(cost=f"sum({cost})"))
+    running = levels.selectExpr("n_occurrences", "sum(cost) OVER (ORDER BY n_occurrences DESC) AS spent")
+    return running.where(f"spent > {budget}").selectExpr("coalesce(max(n_occurrences), 0) + 1").first()[0]
+
+
+def word_statistics(texts: DataFrame, **texts_where: str) -> DataFrame:
     """Per ``word``: ``n_occurrences``, and for each keyword the number of texts that hold it and meet that SQL."""
     conditions = [f"{condition} AS {name}" for name, condition in texts_where.items()]
     # Each text lists all its tokens and then its distinct ones, so both counts come from one aggregation.
@@ -41,7 +56,8 @@ def vocabulary_growth(texts: DataFrame) -> DataFrame:
     union goes over one small sketch per day.
     """
     daily = (
-        texts.selectExpr("day", "explode_outer(tokens) AS word")
+        for_sketching(texts)
+        .selectExpr("day", "explode_outer(tokens) AS word")
         .groupBy("day")
         .agg(*named(n_tokens="count(word)", sketch=f"theta_sketch_agg(word, {_DISTINCT_SKETCH_BITS})"))
     )
@@ -61,10 +77,8 @@ def frequent_words(texts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     error, so if a group has fewer than ``n`` of those, the words are counted exactly instead.
     """
     words = one_row_per_token(texts, *keys)
-    sketches = words.selectExpr("*", f"spark_partition_id() % {_SKETCH_GROUPS} AS part").groupBy(*keys, "part")
-    partial = sketches.agg(*named(n_tokens="count(*)", sketch=f"approx_top_k_accumulate(word, {_TRACKED_WORDS})"))
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_WORDS}), {n})"
-    summary = stage(partial.groupBy(*keys).agg(*named(n_tokens="sum(n_tokens)", top=top)), "top-words")
+    sketch = named(n_tokens="count(*)", top=f"approx_top_k(word, {n}, {_TRACKED_WORDS})")
+    summary = stage(for_sketching(words).groupBy(*keys).agg(*sketch), "top-words")
     if summary.where(f"size(top) < {n}").isEmpty():
         counts = summary.selectExpr(*keys, "inline(top) AS (word, n_estimated)")
     else:

@@ -32,7 +32,8 @@ KNN_VOTE = f"""
 KNN_BACKFILL = f"SELECT file_name, line_no, text, pred_knn AS prediction FROM ({voted(SHEET_TEXTS)})"
 
 KNN_LEGACY_RANKING = f"""
-    WITH legacy AS (SELECT text, sum(label) AS n FROM ({ranked_neighbours(_TEXTS, 10, "abs(similarity)")}) GROUP BY text)
+    WITH legacy AS (
+        SELECT text, sum(label) AS n FROM ({ranked_neighbours(_TEXTS, 10, "abs(similarity)")}) GROUP BY text)
     SELECT text, CAST(coalesce(n, 0) AS INT) AS legacy_positive, CAST(n >= 5 AS INT) AS pred_legacy,
            prediction AS pred_nearest, coalesce(pred_legacy <> pred_nearest, false) AS changed
     FROM ({KNN_CLASSIFY}) LEFT JOIN legacy USING (text)"""

@@ -12,8 +12,8 @@ from moodline.functions.text import handles
 from moodline.models.scoring import Scorer
 from moodline.operators.cleaning import FLAGS
 from moodline.operators.confusion import OUTCOMES, QUALITY, count_outcomes, prediction_columns, with_quality
+from moodline.operators.groups import first_per_group, tally_rows
 from moodline.operators.joins import Lookup
-from moodline.operators.ranking import first_per_group, tally_texts
 from moodline.sources.feeds import read_feed
 from moodline.sources.scratch import scratch_path
 from moodline.sources.tables import read_labelled, read_tweets
@@ -80,7 +80,7 @@ def top_mentions_by_day(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     )
     counts = mentions.groupBy("day", "handle").agg(*named(n_lines="count(*)"))
     top = Lookup(first_per_group(counts, ["day"], "n_lines DESC, handle", n, "handle_rank"), "day", "handle")
-    scored = Scorer.pretrained(spark, data_dir).score(tally_texts(top.join(mentions)))
+    scored = Scorer.pretrained(spark, data_dir).score(tally_rows(top.join(mentions)))
     return scored.groupBy("day", "handle_rank", "handle", "n_lines").agg(
         *named(
             n_texts="count(*)",

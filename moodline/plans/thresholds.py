@@ -10,6 +10,7 @@ from moodline.functions.columns import named
 from moodline.functions.scores import DEFAULT_THRESHOLD, TIE_DECIMALS, nearest_threshold, positive_score, predict
 from moodline.operators import curves
 from moodline.operators.confusion import OUTCOMES, QUALITY, count_outcomes, with_quality
+from moodline.operators.groups import for_sketching
 from moodline.operators.joins import Lookup
 from moodline.sources.scratch import stage
 from moodline.sources.tables import read_table
@@ -87,7 +88,7 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str, percentiles: Sequ
     """Percentiles of each model's scores per true class, right to within 0.1% of the rows."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     summary = named(n_pairs="count(*)", scores=f"percentile_approx(score, array({shares}), 1000)")
-    groups = _pairs(spark, data_dir).groupBy("model", "label").agg(*summary)
+    groups = for_sketching(_pairs(spark, data_dir)).groupBy("model", "label").agg(*summary)
     each = f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), scores)) AS (percentile, score)"
     return groups.selectExpr("*", each).select("model", "label", "percentile", "n_pairs", "score")
 

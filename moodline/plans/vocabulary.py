@@ -8,9 +8,9 @@ from moodline.functions.clock import utc_day
 from moodline.functions.columns import named
 from moodline.models.scoring import Scorer
 from moodline.models.store import load_model
-from moodline.models.word2vec import MIN_COUNT, count_words
+from moodline.models.word2vec import MIN_COUNT
 from moodline.operators.cleaning import with_tokens
-from moodline.operators.vocabulary import frequent_words, vocabulary_growth, word_counts
+from moodline.operators.vocabulary import count_words, frequent_words, vocabulary_growth, word_statistics
 from moodline.sources.feeds import read_feed
 from moodline.sources.tables import read_stop_words, read_table, read_tweets
 
@@ -23,7 +23,7 @@ def _daily_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_counts(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """The words that an embedding would learn from the corpus, with their frequency and lean towards positive."""
     tweets = with_tokens(read_tweets(spark, data_dir), read_stop_words(spark, data_dir))
-    words = word_counts(tweets, n_tweets="true", n_positive="label = 1", n_negative="label = 0")
+    words = word_statistics(tweets, n_tweets="true", n_positive="label = 1", n_negative="label = 0")
     lean = "try_divide(n_positive, n_positive + n_negative) AS positive_share"
     return words.where(f"n_occurrences >= {min_count}").selectExpr("*", lean)
 
@@ -46,10 +46,10 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_words(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Frequent feed words without a vector, and whether retraining on the corpus would give them one."""
     stop_words = read_stop_words(spark, data_dir)
-    in_feed = word_counts(with_tokens(read_feed(spark, data_dir), stop_words), n_lines="true")
+    in_feed = word_statistics(with_tokens(read_feed(spark, data_dir), stop_words), n_lines="true")
     frequent = in_feed.withColumnRenamed("n_occurrences", "n_feed").where(f"n_feed >= {min_count}")
     unknown = frequent.join(read_table(spark, data_dir, "word_vectors"), "word", "left_anti")
-    in_corpus = count_words(with_tokens(read_tweets(spark, data_dir), stop_words), min_count=1)
+    in_corpus = count_words(with_tokens(read_tweets(spark, data_dir), stop_words))
     n_corpus = "coalesce(n_occurrences, 0)"
     return unknown.join(in_corpus, "word", "left").selectExpr(
         "word", "n_feed", "n_lines", f"{n_corpus} AS n_corpus", f"{n_corpus} >= {min_count} AS learnable"

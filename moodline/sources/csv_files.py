@@ -25,7 +25,7 @@ SHEET_FIELDS = StructType([_TEXT, *_PREDICTIONS, StructField("true_label", Integ
 SCORED_FIELDS = StructType([StructField("scored_at", StringType()), _TEXT, *_PREDICTIONS])
 
 # By default Spark trims what it writes. Its default quoting is already BACKSLASH_QUOTING.
-WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 
 
 def parse_fields(lines: DataFrame, schema: StructType, quoting: Quoting) -> DataFrame:
@@ -132,7 +132,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back the files that ``write_csv`` or a stream wrote at or below a folder."""
-    return spark.read.schema(schema).csv(folder, mode="FAILFAST", recursiveFileLookup=True)
+    return spark.read.schema(schema).csv(folder, mode="FAILFAST", lineSep="\n", recursiveFileLookup=True)
 
 
 def merge_csv(rows: DataFrame, folder: str, n_files: int = 1) -> DataFrame:

@@ -57,8 +57,10 @@ def count_by_hour(
     return hourly.read()
 
 
-def total_by_handle(feed: DataFrame, scorer: Scorer, folder: str, progress: str, run: Run = until_caught_up) -> DataFrame:
-    """Keep, per mentioned handle, its lines, those that the logistic regression finds positive, and when it was seen."""
+def total_by_handle(
+    feed: DataFrame, scorer: Scorer, folder: str, progress: str, run: Run = until_caught_up
+) -> DataFrame:
+    """Keep each mentioned handle's lines, how many the logistic regression finds positive, and when it was seen."""
     totals = TotalsTable(
         feed.sparkSession,
         folder,

@@ -9,10 +9,9 @@ from moodline.plans import shared_sql, streams
 from moodline.sources.csv_files import SCORED_FIELDS, read_csv
 from moodline.sources.versions import latest_version, load_table
 from tests import planted
+from tests.planted import GLOOMY, HAPPY
 from tests.support import assert_same_rows, rows_of, run_sql
 
-HAPPY, GLOOMY = "love good, great nice day time work", "sad bad hate sick day time work"
-
 
 @pytest.fixture(scope="module")
 def first_run(spark, planted_dir, tmp_path_factory):
@@ -59,8 +58,9 @@ def test_a_second_run_trains_nothing_and_takes_only_new_lines(spark, first_run,
 
 
 def test_saved_texts_are_classified_with_the_stored_models(spark, first_run, corpus, tmp_path):
-    Path(tmp_path, "saved.csv").write_text(f'Text\n"{HAPPY}"\n{GLOOMY},ignored\nzzqx\n')
-    run("classify", texts=tmp_path / "saved.csv", corpus=corpus, models=first_run[0] / "models", output=tmp_path / "out")
+    saved = tmp_path / "saved.csv"
+    saved.write_text(f'Text\n"{HAPPY}"\n{GLOOMY},ignored\nzzqx\n')
+    run("classify", texts=saved, corpus=corpus, models=first_run[0] / "models", output=tmp_path / "out")
     result = load_table(spark, f"{tmp_path}/out").select("file_name", "line_no", "pred_knn")
     assert rows_of(result) == [("saved.csv", 2, 1), ("saved.csv", 3, 0), ("saved.csv", 4, None)]
 

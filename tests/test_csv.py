@@ -91,7 +91,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 @pytest.mark.parametrize("columns", [["text"], ["text AS first", "text", "1 AS last"]])
 def test_written_texts_read_back_unchanged(spark, tmp_path, columns):
-    values = [text for text in all_strings('x ,"\\#\t', 4) + TEXTS if text]
+    values = [text for text in all_strings('x ,"\\#\t\r\0', 4) + TEXTS if text]
     rows = small_table(spark, [{"text": text} for text in values], "text STRING").selectExpr(*columns)
     assert_same_rows(csv_files.merge_csv(rows, str(tmp_path)), rows)
     lines = read_lines(spark, latest_version(spark, str(tmp_path)))

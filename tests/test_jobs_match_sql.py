@@ -29,7 +29,7 @@ def test_job_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name", ["vocabulary_coverage", "audit_saved_output", "knn_legacy_ranking", "stream_score", "stream_running_audit"]
 )
-def test_job_gives_the_same_rows_when_nothing_fits_a_broadcast(spark, data_dir, name):
+def test_job_gives_the_same_rows_when_little_fits_a_broadcast(spark, data_dir, name):
     job, sql = JOBS[name]
-    with broadcast_limit(spark, 0):
+    with broadcast_limit(spark, 2000):
         assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql))

@@ -47,7 +47,7 @@ def tokens(spark):
     return spark.createDataFrame(rows, "id BIGINT, label INT, tokens ARRAY<STRING>").coalesce(2)
 
 
-@pytest.mark.parametrize("limit", [1 << 30, 0], ids=["broadcast", "join"])
+@pytest.mark.parametrize("limit", [1 << 30, 1000, 0], ids=["all broadcast", "rare words joined", "all joined"])
 def test_text_vectors_agree_with_mllib(spark, tokens, limit):
     model = Word2Vec(vectorSize=5, minCount=10, seed=1, inputCol="tokens", outputCol="theirs").fit(tokens)
     with broadcast_limit(spark, limit):
