@@ -12,19 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from moodline.functions.columns import named
 from moodline.operators.arrow import to_matrix
 from moodline.operators.neighbours.blocks import Ranking, make_block, search_block
-from moodline.session import shuffle_partitions
 from moodline.sources.scratch import stage
 
 BLOCK_ROWS = 1 << 17
 MERGE_FAN_IN = 256
 
+_BATCHES_PER_BLOCK = 4
+_MAX_TASKS = 200_000
+_TILE = ["task", "region", "block", "batch"]
+
 
 def neighbours_type(corpus: DataFrame) -> ArrayType:
     """The type of a list of neighbours from this corpus."""
@@ -82,7 +85,7 @@ def search_by_scan(
 def search_by_tiles(
     queries: DataFrame, corpus: DataFrame, cells_per_region: int, k: int, ranking: Ranking, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For many queries: shuffle both sides into tiles of about ``block_rows`` queries by as many corpus rows.
+    """For many queries: shuffle both sides into tiles, each a block of the corpus and a batch of queries.
 
     A region is a run of neighbouring cells, and a query goes only to the regions of its cells. Each region is cut
     into as many corpus blocks and query batches as its own counts need, so a crowded region makes more tiles
@@ -92,32 +95,26 @@ def search_by_tiles(
         "region", F.expr(f"explode(array_distinct(transform(cells, cell -> cell div {cells_per_region})))")
     )
     placed = corpus.withColumn("region", F.expr(f"cell div {cells_per_region}"))
-    parts = f"ceil(count(*) / {block_rows})"
-    n_batches = asking.groupBy("region").agg(*named(n_batches=parts))
-    regions = stage(placed.groupBy("region").agg(*named(n_blocks=parts)).join(n_batches, "region"), "regions")
+    n_batches = asking.groupBy("region").agg(*named(n_batches=f"ceil({_BATCHES_PER_BLOCK} * count(*) / {block_rows})"))
+    n_blocks = placed.groupBy("region").agg(*named(n_blocks=f"ceil(count(*) / {block_rows})"))
+    # There are no more regions than cells, whose number has a fixed limit.
+    first_tile = "sum(n_blocks * n_batches) OVER (ORDER BY region) - n_blocks * n_batches AS first_tile"
+    regions = stage(n_blocks.join(n_batches, "region").selectExpr("*", first_tile), "regions")
     n_tiles, most_blocks = regions.selectExpr("sum(n_blocks * n_batches)", "max(n_blocks)").first()
+    n_tasks = min(n_tiles or 1, _MAX_TASKS)
 
-    # There are no more regions than cells, whose number has a fixed limit.
-    query_tiles = asking.join(F.broadcast(regions), "region").selectExpr(
-        "region",
-        "explode(sequence(0L, n_blocks - 1)) AS block",
-        "pmod(xxhash64(query_no), n_batches) AS batch",
-        *queries.columns,
-    )
-    corpus_tiles = placed.join(F.broadcast(regions), "region").selectExpr(
-        "region",
-        "pmod(xxhash64(features), n_blocks) AS block",
-        "explode(sequence(0L, n_batches - 1)) AS batch",
-        *corpus.columns,
-    )
-    tile = ["region", "block", "batch"]
-    # Tiles take far longer to search than their bytes suggest, so adaptive execution must not merge them.
-    n_tasks = max(n_tiles or 1, shuffle_partitions(corpus.sparkSession))
+    def into_tiles(rows: DataFrame, block: str, batch: str) -> GroupedData:
+        """Tiles are dealt to tasks in turn. Hashing would leave some tasks idle and give others several."""
+        copies = rows.join(F.broadcast(regions), "region").selectExpr("*", f"{block} AS block", f"{batch} AS batch")
+        task = f"int((first_tile + block * n_batches + batch) % {n_tasks}) AS task"
+        dealt = copies.selectExpr(task, "block", "batch", *rows.columns)
+        return dealt.repartitionById(n_tasks, "task").groupBy(*_TILE)
 
     def search_tile(key: tuple[pa.Scalar, ...], asked: pa.Table, block: pa.Table) -> pa.Table:
-        answer = _answer(asked, block.drop_columns(tile), k, ranking)
-        return answer.append_column("block", pa.repeat(key[1], len(answer)))
+        answer = _answer(asked, block.drop_columns(_TILE), k, ranking)
+        return answer.append_column("block", pa.repeat(key[_TILE.index("block")], len(answer)))
 
-    left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (query_tiles, corpus_tiles))
-    answers = left.cogroup(right).applyInArrow(search_tile, _answer_type(corpus).add("block", "long"))
+    query_tiles = into_tiles(asking, "explode(sequence(0L, n_blocks - 1))", "pmod(xxhash64(query_no), n_batches)")
+    corpus_tiles = into_tiles(placed, "pmod(xxhash64(features), n_blocks)", "explode(sequence(0L, n_batches - 1))")
+    answers = query_tiles.cogroup(corpus_tiles).applyInArrow(search_tile, _answer_type(corpus).add("block", "long"))
     return merge_answers(answers, most_blocks or 1, k)
