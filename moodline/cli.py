@@ -49,6 +49,10 @@ def _run_app(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return app.run_application(spark, *locations, seconds=args.seconds, recall=args.recall, n_files=args.files)
 
 
+def _run_record(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return app.record_feed(spark, args.feed, args.output, args.progress, args.seconds)
+
+
 def _run_classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return app.classify_saved_texts(spark, args.texts, args.corpus, args.models, args.output, recall=args.recall)
 
@@ -81,11 +85,13 @@ def _parser() -> argparse.ArgumentParser:
 
     places = ("corpus", "feed", "models", "output", "progress")
     whole = command("app", _run_app, "train or load the models, classify a feed and merge the output", *places)
-    whole.add_argument("--seconds", type=float, help="how long to follow the feed")
+    record = command("record", _run_record, "keep a feed's texts for later", "feed", "output", "progress")
     places = ("texts", "corpus", "models", "output")
     classify = command("classify", _run_classify, "classify saved texts with stored models", *places)
     compact = command("compact", _run_compact, "merge the small files of scoring runs", "source", "output")
     command("audit", _run_audit, "report the models' quality on hand-judged exports", "source", "output")
+    for listening in (whole, record):
+        listening.add_argument("--seconds", type=float, help="how long to follow the feed")
     for searching in (whole, classify):
         searching.add_argument("--recall", type=float, help="search neighbours approximately, finding this share")
     for merging in (whole, compact):

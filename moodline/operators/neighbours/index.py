@@ -23,7 +23,7 @@ from moodline.sources.scratch import stage
 
 DEFAULT_K = 10
 
-# With this share of the true neighbours, about one vote in seventy differs from the exact one.
+# With this share of the true neighbours, fewer than one vote in a hundred differed from the exact one on tweets.
 DEFAULT_RECALL = 0.97
 
 _TRIAL_QUERIES = 1000

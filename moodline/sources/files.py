@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -58,13 +62,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application's JVM exits."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
+def _make_own_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/moodline-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in ``parent``, and have it removed when the application's JVM exits."""
+    folder = _make_own_folder(spark, parent)
+    file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in ``parent``, and remove it when the block ends."""
+    folder = _make_own_folder(spark, parent)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from moodline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may do without, and gets a temporary one."""
@@ -29,15 +34,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/moodline-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return files.folder_until_exit(spark, parent)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _application_folder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts until the application ends, or the ``short_lived_scratch`` block around the call."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block, so that a long stream does not pile it up."""
+    with files.temporary_folder(spark, _current_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

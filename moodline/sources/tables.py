@@ -56,10 +56,10 @@ def spread(scanned: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly per-row work.
 
     A few Parquet files with one row group each are read by a few tasks, however they are split. A scan that
-    already has a file per core, or more than one wave of splits, is left alone and is not shuffled.
+    already has a file per core, or more than two waves of splits, is left alone and is not shuffled.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if len(scanned.inputFiles()) >= cores or scanned.rdd.getNumPartitions() > cores:
+    if len(scanned.inputFiles()) >= cores or scanned.rdd.getNumPartitions() > 2 * cores:
         return scanned
     return scanned.repartition(cores)
 

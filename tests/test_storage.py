@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline.functions import sampling
 from moodline.operators.joins import Lookup, measure, salted_join
 from moodline.plans import audits, corpus
-from moodline.sources import scratch, versions
+from moodline.sources import files, scratch, versions
 from moodline.sources.tables import read_table, spread
 from tests.support import assert_same_rows, broadcast_limit, physical_plan, rows_of
 
@@ -38,6 +38,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_short_lived_scratch_frees_only_its_own_space(spark):
+    lasting = scratch.stage(spark.range(2), "lasting")
+    with scratch.short_lived_scratch(spark):
+        passing = scratch.stage(spark.range(3), "passing").inputFiles()
+        assert files.exists(spark, passing[0])
+    assert not files.exists(spark, passing[0]) and lasting.count() == 2
+
+
 def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
     def fail(path):
         spark.range(9).write.parquet(path)
