@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline import app, ingest
+from moodline.models.mllib_import import import_mllib_models
+from moodline.models.store import ModelStore
 from moodline.plans import (
     audits,
     corpus,
@@ -24,6 +26,7 @@ from moodline.plans import (
 )
 from moodline.session import build_session
 from moodline.sources.lines import open_lines
+from moodline.sources.tables import small_table
 from moodline.sources.versions import store_table
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -38,6 +41,9 @@ _HELP = {
     "feed": "socket://HOST:PORT, a folder of text files, or a captured feed ending in .parquet",
     "texts": "CSV files with a header and the texts in their first column",
     "source": "the CSV files to read",
+    "word2vec": "a saved Word2VecModel",
+    "logreg": "a saved LogisticRegressionModel, or a CrossValidatorModel that chose one",
+    "forest": "a saved RandomForestClassificationModel, or a CrossValidatorModel that chose one",
     "models": "the folder in which models are kept",
     "output": "the folder for results",
     "progress": "the folder in which the stream records its progress",
@@ -65,6 +71,11 @@ def _run_audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest.audit_sheets(open_lines(spark, args.source), args.output)
 
 
+def _run_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    models = import_mllib_models(ModelStore(spark, args.models), args.word2vec, args.logreg, args.forest)
+    return small_table(spark, [vars(stored) for stored in models], "kind STRING, folder STRING")
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.name]
     stores = args.output and "output" in inspect.signature(job).parameters
@@ -90,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     classify = command("classify", _run_classify, "classify saved texts with stored models", *places)
     compact = command("compact", _run_compact, "merge the small files of scoring runs", "source", "output")
     command("audit", _run_audit, "report the models' quality on hand-judged exports", "source", "output")
+    places = ("word2vec", "logreg", "forest", "models")
+    command("import", _run_import, "take models that MLlib saved into a model folder", *places)
     for listening in (whole, record):
         listening.add_argument("--seconds", type=float, help="how long to follow the feed")
     for searching in (whole, classify):

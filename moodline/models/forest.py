@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.columns import named
@@ -62,12 +62,9 @@ class Forest:
 
 
 def grow_trees(examples: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = SEED) -> DataFrame:
-    """Fit a forest on ``label`` and ``features``, and return it as a ``forest_trees`` table.
-
-    Python cannot see the class counts inside an MLlib tree, so the model is saved and its Parquet data is read.
-    """
-    spark = examples.sparkSession
-    vectors = examples.select(
+    """Fit a forest on ``label`` and ``features``, and return it as a ``forest_trees`` table."""
+    # MLlib draws rows and tracks their nodes by position, so a recomputed partition must come in the same order.
+    vectors = examples.sortWithinPartitions(F.expr("features[0]"), "features", "label").select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
         array_to_vector(F.col("features")).alias("features"),
     )
@@ -78,10 +75,17 @@ def grow_trees(examples: DataFrame, setting: ForestSetting = ForestSetting(), se
         maxBins=32,
         featureSubsetStrategy="sqrt",
         bootstrap=True,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=seed,
     ).fit(vectors)
-    saved = scratch_path(spark, "forest")
+    saved = scratch_path(examples.sparkSession, "forest")
     model.save(saved)
+    return read_mllib_trees(examples.sparkSession, saved)
+
+
+def read_mllib_trees(spark: SparkSession, saved: str) -> DataFrame:
+    """A saved MLlib forest as a ``forest_trees`` table. Only the saved form shows Python a node's class counts."""
     node = """struct(
         if(leftChild < 0, NULL, split.featureIndex + 1) AS feature_no,
         if(leftChild < 0, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold,

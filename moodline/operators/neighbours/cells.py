@@ -29,8 +29,7 @@ def count_cells(n_rows: int) -> int:
 def sample_vectors(corpus: DataFrame, n_rows: int, size: int) -> np.ndarray:
     """Up to about ``size`` distinct unit vectors in random order, the same however the corpus is partitioned."""
     drawn = corpus.selectExpr("features", "xxhash64(features) AS lot").where(f"pmod(lot, {n_rows}L) < {size}")
-    table = drawn.toArrow()
-    vectors = to_matrix(table["features"])[np.unique(table["lot"], return_index=True)[1]]
+    vectors = to_matrix(drawn.distinct().toArrow().sort_by("lot")["features"])
     return unit_vectors(vectors[vectors.any(axis=1)])
 
 

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # MLlib shuffles its tree statistics and word vectors as JVM objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Jobs and stream batches repeat the same expressions. These two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -65,6 +65,13 @@ def test_saved_texts_are_classified_with_the_stored_models(spark, first_run, cor
     assert rows_of(result) == [("saved.csv", 2, 1), ("saved.csv", 3, 0), ("saved.csv", 4, None)]
 
 
+def test_a_feed_is_recorded_into_one_file(spark, tmp_path):
+    Path(tmp_path, "feed.txt").write_text('say "hi"\n\n \n')
+    run("record", feed=tmp_path / "feed.txt", output=tmp_path / "out", progress=tmp_path / "progress")
+    (merged,) = Path(tmp_path, "out/final").rglob("*.csv")
+    assert sorted(merged.read_text().splitlines()) == ['" "', r'"say \"hi\""']
+
+
 def test_an_audit_of_an_export_is_printed(spark, tmp_path, capsys):
     Path(tmp_path, "judged.csv").write_text("Text,A,B,C,Truth\r\nfine,1,0,,1\r\nunjudged,1,1,1,?\r\n")
     run("audit", source=tmp_path / "judged.csv", output=tmp_path / "out")

@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import CrossValidator
 
+from moodline import cli
 from moodline.models.embedding import Embedding
 from moodline.models.forest import ForestSetting, cut_trees, grow_trees, to_forest
 from moodline.models.logistic import LogisticModel, LogisticSetting, fit_logistic, fit_logistic_models, weights_table
@@ -21,7 +24,7 @@ from moodline.models.word2vec import Word2VecSetting, learn_word_vectors
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.sources.tables import read_table
 from tests import planted
-from tests.support import broadcast_limit, cosines, physical_plan, roc_area, rows_of
+from tests.support import assert_same_rows, broadcast_limit, cosines, physical_plan, roc_area, rows_of
 
 
 def noisy_examples(n: int = 600) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +147,8 @@ def test_a_stored_forest_scores_as_mllib_does_and_can_be_cut(spark):
     features, labels = noisy_examples()
     examples = as_examples(spark, features, labels)
     trees = grow_trees(examples, ForestSetting(max_depth=4, n_trees=6), seed=3)
-    theirs = RandomForestClassifier(maxDepth=4, numTrees=6, seed=3).fit(as_vectors(examples))
+    in_the_same_order = as_vectors(examples.sortWithinPartitions("features"))
+    theirs = RandomForestClassifier(maxDepth=4, numTrees=6, seed=3).fit(in_the_same_order)
     expected = [row.probability[1] for row in theirs.transform(as_vectors(examples)).collect()]
     forest = to_forest(trees)
     assert forest.score(features) == pytest.approx(expected, abs=1e-12)
@@ -162,6 +166,28 @@ def test_a_value_equal_to_the_threshold_goes_left_and_a_tree_may_be_one_leaf(spa
     assert list(forest.score(np.array([[9, 0.5], [-9, 0.6]]))) == [0.375, 0.75]
 
 
+def test_imported_mllib_models_score_as_they_did(spark, tokens, tmp_path):
+    word2vec = Word2Vec(vectorSize=4, seed=1, inputCol="tokens", outputCol="features").fit(tokens)
+    embedded = word2vec.transform(tokens)
+    search = CrossValidator(
+        estimator=LogisticRegression(maxIter=3), estimatorParamMaps=[{}], evaluator=BinaryClassificationEvaluator()
+    )
+    saved = {
+        "word2vec": word2vec,
+        "logreg": search.setNumFolds(2).fit(embedded),
+        "forest": RandomForestClassifier(numTrees=3, maxDepth=3).fit(embedded),
+    }
+    for name, model in saved.items():
+        model.save(f"{tmp_path}/{name}")
+    cli.main(["import", *(f"--{name}={tmp_path}/{name}" for name in (*saved, "models"))])
+
+    scorer = Scorer.from_store(ModelStore(spark, f"{tmp_path}/models"), stop_words=[])
+    ours = scorer.score_features(scorer.embedding.with_features(tokens))
+    for name in scorer.classifiers:
+        theirs = saved[name].transform(embedded).select("id", vector_to_array("probability")[1].alias(f"score_{name}"))
+        assert_same_rows(ours.select(theirs.columns), theirs)
+
+
 def weights(spark, *values: float) -> Fitted:
     return Fitted(weights_table(spark, LogisticModel(np.array(values))), n_rows=1, parameters={})
 
