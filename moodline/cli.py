@@ -124,4 +124,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("moodline").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=60)
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": "WARN"})
+    args.run(spark, args).show(truncate=60)
