@@ -7,8 +7,10 @@ the data no more often than a single fit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ class LogisticModel:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row. Unlike a matrix product, ``einsum`` treats all rows alike."""
-        return np.exp(-np.logaddexp(0, -self.weights[0] - np.einsum("ij,j->i", features, self.weights[1:])))
+        return _sigmoid(self.weights[0] + np.einsum("ij,j->i", features, self.weights[1:]))
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,36 @@ class LogisticFit:
     n_iterations: int
 
 
+class _Sums(NamedTuple):
+    """What one pass over the examples tells about one set of weights. It travels as one flat array."""
+
+    n_rows: int
+    n_positive: int
+    loss: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    @classmethod
+    def unpack(cls, flat: np.ndarray) -> _Sums:
+        width = math.isqrt(len(flat) - 3)
+        gradient, hessian = np.split(flat[3:], [width])
+        return cls(int(flat[0]), int(flat[1]), float(flat[2]), gradient, hessian.reshape(width, width))
+
+
+def _packed_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """The ``_Sums`` of one batch. ``inputs`` start with a constant 1, and no weights stand for all zeros."""
+    margin = np.zeros(len(inputs)) if weights is None else inputs @ weights
+    probability = _sigmoid(margin)
+    loss = (np.logaddexp(0, margin) - labels * margin).sum()
+    scaled = inputs * np.sqrt(probability * (1 - probability))[:, None]
+    return np.r_[len(labels), labels.sum(), loss, (probability - labels) @ inputs, (scaled.T @ scaled).ravel()]
+
+
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margin))
+
+
 class _Newton:
     """One fit in progress. ``trial`` holds the weights at which the next pass takes the derivatives."""
 
@@ -64,11 +96,10 @@ class _Newton:
         self.variance: np.ndarray | None = None
         self.done = False
 
-    def update(self, sums: np.ndarray, iteration: int) -> None:
-        """Take the sums at ``trial`` and choose the next trial."""
-        n_rows = round(sums[-1, 0])
-        means = sums / max(n_rows, 1)
-        hessian, gradient, log_loss = means[:-2], means[-2], float(means[-1, 1])
+    def update(self, sums: _Sums, iteration: int) -> None:
+        """Take the sums at ``trial`` and step on from there, or go half-way back if the last step overshot."""
+        n_rows = sums.n_rows
+        log_loss, gradient, hessian = (total / max(n_rows, 1) for total in (sums.loss, sums.gradient, sums.hessian))
         if self.trial is None:
             self.trial, self.variance = np.zeros(len(gradient)), _sample_variance(4 * hessian, n_rows)
         ridge = self.setting.penalty * self.variance
@@ -81,6 +112,7 @@ class _Newton:
         gradient, hessian = gradient + ridge * self.trial, hessian + np.diag(ridge)
         is_free = np.r_[self.setting.has_intercept, self.variance[1:] > 0] & (hessian.diagonal() > 0)
         scale = is_free / np.sqrt(np.where(is_free, hessian.diagonal(), 1))
+        # Least squares on the equilibrated Hessian copes with features that depend on each other.
         step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale)[0]
         self.done = gradient @ step / 2 < _TOLERANCE
         self.trial = self.trial - step
@@ -92,19 +124,8 @@ def _sample_variance(moments: np.ndarray, n_rows: int) -> np.ndarray:
     return np.where(variance > 1e-12 * moments.diagonal(), variance * n_rows / max(n_rows - 1, 1), 0)
 
 
-def _batch_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
-    """The Hessian's rows, then the gradient, then a row that starts with the count and the loss."""
-    margin = np.zeros(len(inputs)) if weights is None else inputs @ weights
-    log_total = np.logaddexp(0, margin)
-    probability = np.exp(margin - log_total)
-    totals = np.zeros(inputs.shape[1])
-    totals[:2] = len(inputs), (log_total - labels * margin).sum()
-    scaled = inputs * np.sqrt(probability * (1 - probability))[:, None]
-    return np.vstack([scaled.T @ scaled, (probability - labels) @ inputs, totals])
-
-
-def _sum_derivatives(examples: DataFrame, fits: Sequence[_Newton], many_partitions: bool) -> np.ndarray:
-    """One pass over the examples that yields ``_batch_sums`` for every fit."""
+def _sum_derivatives(examples: DataFrame, fits: Sequence[_Newton], many_partitions: bool) -> list[_Sums]:
+    """One pass over the examples for all fits. The sums of many partitions are added up by Spark before they return."""
     trials = [(fit.trial, fit.left_out) for fit in fits]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,25 +135,15 @@ def _sum_derivatives(examples: DataFrame, fits: Sequence[_Newton], many_partitio
             parts = {None: (inputs, np.asarray(batch["label"]))}
             for fold in {left_out for _, left_out in trials} - {None}:
                 parts[fold] = tuple(values[np.asarray(batch["fold"]) != fold] for values in parts[None])
-            total = total + np.stack([_batch_sums(*parts[left_out], weights) for weights, left_out in trials])
+            total = total + np.concatenate([_packed_sums(*parts[left_out], weights) for weights, left_out in trials])
         if np.ndim(total):
-            width = np.full(total.size, total.shape[2])
-            yield pa.record_batch({"width": width, "slot": np.arange(total.size), "value": total.ravel()})
+            yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
 
-    partial = examples.mapInArrow(sum_partition, "width BIGINT, slot BIGINT, value DOUBLE")
-    if many_partitions:
-        partial = partial.groupBy("width", "slot").agg(*named(value="sum(value)"))
-    sums = partial.toArrow()
+    partial = examples.mapInArrow(sum_partition, "slot BIGINT, value DOUBLE")
+    sums = (partial.groupBy("slot").agg(*named(value="sum(value)")) if many_partitions else partial).toArrow()
     if len(sums) == 0:
         raise ValueError("logistic regression needs examples of both classes, but there are no examples")
-    return np.bincount(sums["slot"], sums["value"]).reshape(len(fits), -1, sums["width"][0].as_py())
-
-
-def _require_both_classes(sums_at_zero: np.ndarray) -> None:
-    """At zero weights, the intercept's gradient is half the examples less the positive ones."""
-    n_rows = sums_at_zero[-1, 0]
-    if n_rows / 2 - sums_at_zero[-2, 0] in (0, n_rows):
-        raise ValueError("logistic regression needs examples of both classes, but all have the same label")
+    return [_Sums.unpack(flat) for flat in np.split(np.bincount(sums["slot"], sums["value"]), len(fits))]
 
 
 def fit_logistic_models(
@@ -152,8 +163,8 @@ def fit_logistic_models(
         if not running:
             break
         for fit, sums in zip(running, _sum_derivatives(examples, running, many_partitions)):
-            if iteration == 0 and fit.left_out is None:
-                _require_both_classes(sums)
+            if fit.left_out is None and sums.n_positive in (0, sums.n_rows):
+                raise ValueError("logistic regression needs examples of both classes, but all have the same label")
             fit.update(sums, iteration)
     return [fit.best for fit in fits]
 

@@ -19,7 +19,8 @@ from moodline.operators.arrow import to_matrix
 Ranking = Literal["nearest", "orthogonal"]
 
 _UNITS = 10**TIE_DECIMALS
-_DISTANCE_BITS = (2 * _UNITS).bit_length()
+_DISTANCES = 2 * _UNITS + 1
+_QUERIES_AT_ONCE = 16_384
 _PRODUCT_COLUMNS = 1024
 _PRODUCT_SIZE = 256 * _PRODUCT_COLUMNS
 
@@ -79,14 +80,17 @@ def search_block(block: Block, queries: np.ndarray, cells: np.ndarray, k: int, r
     """
     queries = unit_vectors(queries)
     asking = np.flatnonzero(queries.any(axis=1) & (len(block["vectors"]) > 0))
-    position_bits = len(block["vectors"]).bit_length()
-    group_size = min(1 << (63 - _DISTANCE_BITS - position_bits), 1 << 14)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    group_size = _Shortlists.most_queries(len(block["vectors"]))
+    found = [(np.empty(0, np.int64),) * 3]
     for start in range(0, len(asking), group_size):
         group = asking[start : start + group_size]
-        keys = _best_keys(block, queries[group], cells[group], k, ranking, position_bits)
-        query, position = group[keys >> (_DISTANCE_BITS + position_bits)], keys & ((1 << position_bits) - 1)
-        found.append((query, position, _similarity(queries[query], block["vectors"][position])))
+        shortlists = _Shortlists(queries[group], block["vectors"], k, ranking)
+        rough = queries[group].astype(np.float32)
+        # A query's closest cell goes first, because it raises the floor most.
+        for who, span in chain(_products(block, cells[group, :1]), _products(block, cells[group, 1:])):
+            shortlists.screen(who, block["positions"][span], rough[who] @ block["rough"][span].T)
+        query, position, similarity = shortlists.finish()
+        found.append((group[query], position, similarity))
     query, position, similarity = map(np.concatenate, zip(*found))
     rows = block["rows"].take(position)
     neighbours = pa.StructArray.from_arrays(
@@ -96,12 +100,8 @@ def search_block(block: Block, queries: np.ndarray, cells: np.ndarray, k: int, r
     return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(queries) + 1)).astype(np.int32), neighbours)
 
 
-def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosines of paired unit vectors, in whole ``_UNITS``."""
-    return np.rint(np.einsum("ij,ij->i", left, right) * _UNITS).astype(np.int64)
-
-
 def _distance(similarity: np.ndarray, ranking: Ranking) -> np.ndarray:
+    """What the ranking sorts by. Like the similarity, it is a whole number of ``_UNITS``."""
     return _UNITS - similarity if ranking == "nearest" else np.abs(similarity)
 
 
@@ -118,45 +118,60 @@ def _products(block: Block, cells: np.ndarray) -> Iterator[tuple[np.ndarray, sli
                 yield visitors[top : top + height], slice(left, right)
 
 
-def _best_keys(
-    block: Block, queries: np.ndarray, cells: np.ndarray, k: int, ranking: Ranking, position_bits: int
-) -> np.ndarray:
-    """The best matches as sorted integers that pack query, distance and corpus position, in this order.
+class _Shortlists:
+    """The ``k`` best matches so far of each query.
 
     Products are taken in single precision, and only matches that reach a query's ``floor`` are computed again in
     double precision. The floor is the k-th best so far less the largest possible rounding error, so nothing that
-    belongs in the result is screened out.
+    belongs in the result is screened out. A match is kept as one integer that orders by query, distance and corpus
+    position, which sorts many times faster than three columns do.
     """
-    query_shift = _DISTANCE_BITS + position_bits
-    slack = 2 * (queries.shape[1] + 4) * np.finfo(np.float32).eps
-    rough_queries = queries.astype(np.float32)
-    floor = np.full(len(queries), -np.inf, np.float32)
-
-    def merge(keys: np.ndarray, candidates: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        query, position = map(np.concatenate, zip(*candidates))
-        distance = _distance(_similarity(queries[query], block["vectors"][position]), ranking)
-        keys = np.sort(np.concatenate([keys, query << query_shift | distance << position_bits | position]))
-        query = keys >> query_shift
-        rank = np.arange(len(keys)) - np.searchsorted(query, np.arange(len(queries)))[query]
-        last = keys[rank == k - 1]
-        reach = (last >> position_bits & ((1 << _DISTANCE_BITS) - 1)) / _UNITS
-        floor[last >> query_shift] = (1 - reach if ranking == "nearest" else -reach) - slack
-        return keys[rank < k]
-
-    best, pending, n_pending = np.empty(0, np.int64), [], 0
-    # A query's closest cell goes first, because it raises the floor most.
-    for who, span in chain(_products(block, cells[:, :1]), _products(block, cells[:, 1:])):
-        merit = rough_queries[who] @ block["rough"][span].T
-        if ranking == "orthogonal":
+
+    def __init__(self, queries: np.ndarray, corpus: np.ndarray, k: int, ranking: Ranking):
+        self.queries, self.corpus, self.k, self.ranking = queries, corpus, k, ranking
+        self.slack = 2 * (queries.shape[1] + 4) * np.finfo(np.float32).eps
+        self.floor = np.full(len(queries), -np.inf, np.float32)
+        self.key_shape = (len(queries), _DISTANCES, len(corpus))
+        self.keys = np.empty(0, np.int64)
+        self.waiting, self.n_waiting = [], 0
+
+    @staticmethod
+    def most_queries(corpus_rows: int) -> int:
+        """How many queries can be handled together if their keys are to fit into 64 bits."""
+        return min(np.iinfo(np.int64).max // (_DISTANCES * max(corpus_rows, 1)), _QUERIES_AT_ONCE)
+
+    def screen(self, who: np.ndarray, positions: np.ndarray, merit: np.ndarray) -> None:
+        """Take the rough cosines of the queries ``who`` with the corpus rows at ``positions``."""
+        if self.ranking == "orthogonal":
             np.negative(np.abs(merit, out=merit), out=merit)
-        reaching = merit.max(axis=1) >= floor[who]
+        reaching = merit.max(axis=1) >= self.floor[who]
         who, merit = who[reaching], merit[reaching]
-        unset = np.flatnonzero(floor[who] == -np.inf)
-        if len(unset) and merit.shape[1] > k:
-            floor[who[unset]] = np.partition(merit[unset], -k, axis=1)[:, -k] - slack
-        row, column = np.divmod(np.flatnonzero(merit >= floor[who, None]), merit.shape[1])
-        pending.append((who[row], block["positions"][span][column]))
-        n_pending += len(row)
-        if n_pending > k * len(queries):
-            best, pending, n_pending = merge(best, pending), [], 0
-    return merge(best, pending) if pending else best
+        unset = np.flatnonzero(self.floor[who] == -np.inf)
+        if len(unset) and len(positions) > self.k:
+            self.floor[who[unset]] = np.partition(merit[unset], -self.k, axis=1)[:, -self.k] - self.slack
+        row, column = np.divmod(np.flatnonzero(merit >= self.floor[who, None]), len(positions))
+        self.waiting.append((who[row], positions[column]))
+        self.n_waiting += len(row)
+        if self.n_waiting > self.k * len(self.queries):
+            self._admit_waiting()
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, corpus position and similarity of every match, by query and then best first."""
+        if self.waiting:
+            self._admit_waiting()
+        query, _, position = np.unravel_index(self.keys, self.key_shape)
+        return query, position, self._similarity(query, position)
+
+    def _similarity(self, query: np.ndarray, position: np.ndarray) -> np.ndarray:
+        return np.rint(np.einsum("ij,ij->i", self.queries[query], self.corpus[position]) * _UNITS).astype(np.int64)
+
+    def _admit_waiting(self) -> None:
+        query, position = map(np.concatenate, zip(*self.waiting))
+        distance = _distance(self._similarity(query, position), self.ranking)
+        keys = np.sort(np.r_[self.keys, np.ravel_multi_index((query, distance, position), self.key_shape)])
+        query, distance, _ = np.unravel_index(keys, self.key_shape)
+        rank = np.arange(len(keys)) - np.searchsorted(query, np.arange(len(self.queries)))[query]
+        is_last = rank == self.k - 1
+        best_merit = 1 if self.ranking == "nearest" else 0
+        self.floor[query[is_last]] = best_merit - distance[is_last] / _UNITS - self.slack
+        self.keys, self.waiting, self.n_waiting = keys[rank < self.k], [], 0

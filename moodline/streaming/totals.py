@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.clock import utc_day
@@ -18,6 +20,36 @@ from moodline.streaming.sinks import TotalsTable, append_batch, each_batch
 
 LATE_AFTER_MINUTES = 10
 
+# The hourly counts, and what one line adds to each.
+_HOURLY = {
+    "n_lines": "1",
+    "n_positive_logreg": "pred_logreg",
+    "n_positive_forest": "pred_forest",
+    "n_disagree": "pred_logreg != pred_forest",
+}
+
+
+def _counts_table(spark: SparkSession, folder: str, keys: str, counts: Collection[str]) -> TotalsTable:
+    schema = ", ".join([keys, *(f"{name} BIGINT" for name in counts)])
+    return TotalsTable(spark, folder, schema, dict.fromkeys(counts, "sum"))
+
+
+def hourly_table(spark: SparkSession, folder: str) -> TotalsTable:
+    """The table that ``count_by_hour`` keeps. Like the others, it can be read while its stream runs."""
+    return _counts_table(spark, folder, "hour_start TIMESTAMP", _HOURLY)
+
+
+def handle_table(spark: SparkSession, folder: str) -> TotalsTable:
+    """The table that ``total_by_handle`` keeps."""
+    schema = "handle STRING, n_lines BIGINT, n_positive BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
+    merge = {"n_lines": "sum", "n_positive": "sum", "first_seen": "min", "last_seen": "max"}
+    return TotalsTable(spark, folder, schema, merge)
+
+
+def audit_table(spark: SparkSession, folder: str) -> TotalsTable:
+    """The table that ``audit_by_day`` keeps."""
+    return _counts_table(spark, folder, "day DATE, model STRING", ["n_unjudged", *OUTCOMES])
+
 
 def count_by_hour(
     feed: DataFrame,
@@ -34,14 +66,7 @@ def count_by_hour(
     comparing a line's own two times gives the same table on every replay.
     """
     spark = feed.sparkSession
-    counts = {
-        "n_lines": "1",
-        "n_positive_logreg": "pred_logreg",
-        "n_positive_forest": "pred_forest",
-        "n_disagree": "pred_logreg != pred_forest",
-    }
-    schema = ", ".join(["hour_start TIMESTAMP", *(f"{name} BIGINT" for name in counts)])
-    hourly = TotalsTable(spark, f"{output}/hourly", schema, dict.fromkeys(counts, "sum"))
+    hourly = hourly_table(spark, f"{output}/hourly")
     time = "coalesce(posted_at, received_at)"
     is_late = f"unix_micros(received_at) - unix_micros({time}) > {late_after_minutes * 60_000_000}L"
     hour_start = f"timestamp_seconds(floor(unix_seconds({time}) / 3600) * 3600) AS hour_start"
@@ -50,7 +75,7 @@ def count_by_hour(
         with cached(batch) as lines:
             append_batch(spark, f"{output}/late", batch_id, lines.where(is_late).write.parquet)
             scored = scorer.score(lines.where(f"NOT ({is_late})"))
-            amounts = (f"bigint({amount}) AS {name}" for name, amount in counts.items())
+            amounts = (f"bigint({amount}) AS {name}" for name, amount in _HOURLY.items())
             hourly.add(batch_id, scored.selectExpr(hour_start, *amounts))
 
     run(each_batch(nonempty_lines(feed), progress, update))
@@ -61,12 +86,7 @@ def total_by_handle(
     feed: DataFrame, scorer: Scorer, folder: str, progress: str, run: Run = until_caught_up
 ) -> DataFrame:
     """Keep each mentioned handle's lines, how many the logistic regression finds positive, and when it was seen."""
-    totals = TotalsTable(
-        feed.sparkSession,
-        folder,
-        "handle STRING, n_lines BIGINT, n_positive BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP",
-        {"n_lines": "sum", "n_positive": "sum", "first_seen": "min", "last_seen": "max"},
-    )
+    totals = handle_table(feed.sparkSession, folder)
 
     def update(lines: DataFrame, batch_id: int) -> None:
         mentioning = lines.withColumn("handles", once(handles(lines["text"]))).where("size(handles) > 0")
@@ -88,9 +108,7 @@ def audit_by_day(
 ) -> DataFrame:
     """Keep each classifier's confusion counts per UTC day of arrival, over the lines whose text is in ``judged``."""
     labels = Lookup(hand_labels(judged), "text")
-    counts = ["n_unjudged", *OUTCOMES]
-    schema = ", ".join(["day DATE", "model STRING", *(f"{name} BIGINT" for name in counts)])
-    totals = TotalsTable(feed.sparkSession, folder, schema, dict.fromkeys(counts, "sum"))
+    totals = audit_table(feed.sparkSession, folder)
 
     def update(lines: DataFrame, batch_id: int) -> None:
         labelled = labels.join(lines.select(utc_day(lines["received_at"]).alias("day"), "text"), "left")
