@@ -14,8 +14,10 @@ from moodline.operators.arrow import to_lists, to_matrix
 from moodline.operators.neighbours.blocks import unit_vectors
 
 MAX_CELLS = 32_768
-SAMPLE_PER_CELL = 24
 
+_SAMPLE_PER_CELL = 24
+_MIN_SAMPLE = 1000
+_TRIAL_QUERIES = 1000
 _MIN_ROWS_PER_CELL = 64
 _CENTRE_UPDATES = 4
 _PRODUCT_SIZE = 1 << 20
@@ -26,8 +28,9 @@ def count_cells(n_rows: int) -> int:
     return max(1, min(2 * math.isqrt(n_rows), n_rows // _MIN_ROWS_PER_CELL, MAX_CELLS))
 
 
-def sample_vectors(corpus: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """Up to about ``size`` distinct unit vectors in random order, the same however the corpus is partitioned."""
+def sample_vectors(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
+    """Some two dozen distinct unit vectors per cell in random order, the same however the corpus is partitioned."""
+    size = max(n_cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
     drawn = corpus.selectExpr("features", "xxhash64(features) AS lot").where(f"pmod(lot, {n_rows}L) < {size}")
     vectors = to_matrix(drawn.distinct().toArrow().sort_by("lot")["features"])
     return unit_vectors(vectors[vectors.any(axis=1)])
@@ -63,6 +66,14 @@ def learn_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
     return centres[np.argsort(district, kind="stable")]
 
 
+def trial_queries(sample: np.ndarray) -> np.ndarray:
+    """Random points with the corpus's mean and covariance, which are a little harder to serve than new texts are.
+
+    Corpus rows would be too easy: their neighbours are often their own near copies, in the same cell.
+    """
+    return np.random.default_rng(SEED).multivariate_normal(sample.mean(axis=0), np.cov(sample.T), _TRIAL_QUERIES)
+
+
 def visits_needed(queries: np.ndarray, true_cells: dict[int, list[int]], centres: np.ndarray, recall: float) -> int:
     """How many cells a query must visit to find ``recall`` of its neighbours, given the cells they lie in."""
     needed = [1]

@@ -26,7 +26,6 @@ DEFAULT_K = 10
 # With this share of the true neighbours, fewer than one vote in a hundred differed from the exact one on tweets.
 DEFAULT_RECALL = 0.97
 
-_TRIAL_QUERIES = 1000
 _SMALLEST_SAMPLE = 400
 
 
@@ -82,12 +81,10 @@ class NeighbourIndex:
     def _place_in_cells(self, rows: DataFrame, recall: float | None, store: bool) -> DataFrame:
         """Add ``cell``, and set ``centres`` and ``n_visits``. Exact search, or a tiny corpus, has a single cell."""
         n_cells = cells.count_cells(self.n_rows) if recall else 1
-        sample_size = n_cells * cells.SAMPLE_PER_CELL + _TRIAL_QUERIES
-        sample = cells.sample_vectors(rows, self.n_rows, sample_size) if n_cells > self.k else []
+        sample = cells.sample_vectors(rows, self.n_rows, n_cells) if n_cells > self.k else []
         if len(sample) < _SMALLEST_SAMPLE:
             return rows.selectExpr("*", "0 AS cell")
-        trial, training = np.split(sample, [min(_TRIAL_QUERIES, len(sample) // 2)])
-        self.centres = cells.learn_centres(training, n_cells)
+        self.centres, trial = cells.learn_centres(sample, n_cells), cells.trial_queries(sample)
         placed = rows.withColumn("cell", cells.cells_column(self.centres, 1)[0])
         if store:
             # A cell's rows are kept together, so that a block holds a few whole cells rather than scraps of all.
@@ -98,12 +95,12 @@ class NeighbourIndex:
         return placed
 
     def _cells_of_true_neighbours(self, trial: np.ndarray, placed: DataFrame) -> dict[int, list[int]]:
-        """A trial query is a corpus row. It would find itself and its copies in any case, so they do not count."""
+        """For each trial query, the cells in which an exact search finds its neighbours."""
         anywhere = to_lists(np.zeros((len(trial), 1), np.int32))
         asked = pa.table({"query_no": np.arange(len(trial)), "features": to_lists(trial), "cells": anywhere})
         undivided = placed.selectExpr("cell AS home", "features", "0 AS cell")
-        exact = search_by_scan(asked, undivided, self.k + 1, "nearest", self._block_rows)
-        return dict(exact.selectExpr("query_no", "filter(neighbours, found -> found.distance > 0).home").collect())
+        exact = search_by_scan(asked, undivided, self.k, "nearest", self._block_rows)
+        return dict(exact.select("query_no", "neighbours.home").collect())
 
     def _search_broadcast(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
         block, centres, n_visits, k = self._block, self.centres, self.n_visits, self.k

@@ -87,6 +87,15 @@ def test_approximate_search_reaches_its_recall_in_a_part_of_the_cells(spark, pla
     assert sum(len(set(ids) & set(true)) for ids, true in zip(found, exact)) >= 0.95 * sum(map(len, exact))
 
 
+def test_recall_holds_for_new_queries_in_a_corpus_of_near_copies(spark):
+    chance = np.random.default_rng(7)
+    corpus = np.repeat(chance.normal(size=(1000, 16)), 12, axis=0) + chance.normal(size=(12_000, 16)) / 20
+    queries = chance.normal(size=(500, 16))
+    found = found_ids(NeighbourIndex(spark.createDataFrame(vector_table(corpus)), 16, recall=0.97), spark, queries)
+    exact = best_positions(cosines(queries, corpus), 10)
+    assert np.mean([len(set(ids) & set(true)) for ids, true in zip(found, exact)]) >= 9.5
+
+
 @pytest.mark.parametrize("plan", ["broadcast", "tiles"])
 def test_a_corpus_without_direction_gives_no_neighbours(spark, plan):
     with broadcast_limit(spark, PLANS[plan]):
