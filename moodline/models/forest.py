@@ -16,6 +16,9 @@ from moodline.functions.sampling import SEED
 from moodline.sources.scratch import scratch_path
 from moodline.sources.tables import SCHEMAS, small_table
 
+# Every task holds the whole forest, at 32 bytes a node. The default setting has at most 61,410 nodes.
+MAX_NODES = 4_000_000
+
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -118,9 +121,10 @@ def _top_levels(nodes: list[dict], depth: int) -> list[dict]:
 
 def to_forest(trees: DataFrame) -> Forest:
     """Load a ``forest_trees`` table. Its size follows from the forest's setting, not from the training data."""
+    n_nodes = trees.selectExpr("sum(size(nodes))").first()[0] or 0
+    if not 0 < n_nodes <= MAX_NODES:
+        raise ValueError(f"a forest must have from 1 to {MAX_NODES} nodes, but this one has {n_nodes}")
     lists = trees.toArrow().sort_by("tree_id")["nodes"]
-    if len(lists) == 0:
-        raise ValueError("a forest needs at least one tree")
     sizes, nodes = np.asarray(pc.list_value_length(lists), np.int64), pc.list_flatten(lists)
 
     def field(name: str) -> np.ndarray:

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.functions.columns import named
 from moodline.operators.arrow import to_matrix
+from moodline.sources.tables import collect_setting
 
 MAX_ITERATIONS = 100
+MAX_WEIGHTS = 10_000
 
 # A fit stops when the next step promises to lower the objective by less than this.
 _TOLERANCE = 1e-11
@@ -181,7 +183,7 @@ def weights_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
 
 def to_logistic(weights: DataFrame) -> LogisticModel:
     """Load a ``logreg_weights`` table. It has one row per feature."""
-    rows = sorted(weights.select("feature_no", "weight").collect())
+    rows = sorted(collect_setting(weights.select("feature_no", "weight"), MAX_WEIGHTS, "a logistic regression"))
     if [row.feature_no for row in rows] != list(range(len(rows))):
         raise ValueError("a logistic regression needs exactly one weight for the intercept and for each feature")
     return LogisticModel(np.array([row.weight for row in rows]))

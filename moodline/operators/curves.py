@@ -52,8 +52,8 @@ def _sum_over(column: str, partition: Sequence[str], descending: str | None = No
 def _score_slice(pairs: DataFrame) -> Column:
     """Numbers ranges of scores that hold equally many pairs. The borders affect balance only, never a result."""
     slices = min(_SLICES_PER_TASK * shuffle_partitions(pairs.sparkSession), _MAX_SLICES)
-    quantiles = pairs.approxQuantile("score", [at / slices for at in range(1, slices)], 0.25 / slices)
-    borders = sorted({0.0, *quantiles})
+    shares = [at / slices for at in range(1, slices)]
+    borders = sorted({0.0, *for_sketching(pairs).approxQuantile("score", shares, 0.25 / slices)})
     return count_below(f"array({', '.join(f'{border!r}D' for border in borders)})", "score", len(borders))
 
 

@@ -52,8 +52,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with the prefix. A missing folder has none."""
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else ()
+    names = (child.getPath().getName() for child in children)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

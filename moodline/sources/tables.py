@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,17 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores)
 
 
+def collect_setting(table: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a table that does not grow with the data. More than ``max_rows`` mean that it is the wrong table."""
+    rows = table.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} may have at most {max_rows} rows")
+    return rows
+
+
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop list. It is a setting that becomes part of the cleaning expression, so its length is checked."""
-    rows = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} words")
+    """The stop list, which becomes part of the cleaning expression."""
+    rows = collect_setting(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "a stop list")
     return [row.word for row in rows]
 
 

@@ -18,11 +18,9 @@ def spark() -> Iterator[SparkSession]:
     """Its time zone is three and a half hours from UTC, so that no result can lean on the session's zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "3",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # The tests run many short jobs, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -20,7 +20,7 @@ from moodline.models.scoring import Scorer
 from moodline.models.store import Fitted, ModelStore
 from moodline.models.training import fit_embedding, train_models
 from moodline.models.tuning import tune_logistic
-from moodline.models.word2vec import Word2VecSetting, learn_word_vectors
+from moodline.models.word2vec import Word2VecSetting, count_tasks, learn_word_vectors
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.sources.tables import read_table
 from tests import planted
@@ -84,6 +84,10 @@ def test_word_vectors_cover_the_vocabulary_and_tell_moods_apart(tokens, max_trai
     assert within > cosines(positive, negative).mean()
 
 
+def test_training_tasks_grow_with_the_corpus_but_never_get_thin():
+    assert [count_tasks(n_tokens, 4000) for n_tokens in (100, 10**6, 10**9, 10**13)] == [1, 8, 100, 100_000]
+
+
 def test_classifiers_cannot_rest_on_an_empty_vocabulary(tokens):
     assert learn_word_vectors(tokens, Word2VecSetting(min_count=10**6)).count() == 0
     with pytest.raises(ValueError, match="no word occurs"):
