@@ -16,6 +16,11 @@ def is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
 
 
+def fingerprint(vector: Column) -> Column:
+    """A 128-bit hash as text. Spark sorts and joins on it many times faster than on the array itself."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), vector)) for half in (1, 2)))
+
+
 def dot(left: Column, right: Column) -> Column:
     """The dot product."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -107,10 +107,11 @@ def _distance(similarity: np.ndarray, ranking: Ranking) -> np.ndarray:
 
 def _products(block: Block, cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
     """Cut the work into matrix products that fit the processor's cache: some queries by a range of one cell."""
-    order = np.argsort(cells, axis=None, kind="stable")
-    wanted, firsts = np.unique(cells.ravel()[order], return_index=True)
+    query, visit = np.nonzero((cells >= block["cells"][0]) & (cells <= block["cells"][-1]))
+    order = np.argsort(cells[query, visit], kind="stable")
+    wanted, firsts = np.unique(cells[query, visit][order], return_index=True)
     starts, stops = np.searchsorted(block["cells"], [wanted, wanted + 1])
-    for visitors, start, stop in zip(np.split(order // cells.shape[1], firsts[1:]), starts, stops):
+    for visitors, start, stop in zip(np.split(query[order], firsts[1:]), starts, stops):
         for left in range(start, stop, _PRODUCT_COLUMNS):
             right = min(left + _PRODUCT_COLUMNS, stop)
             height = _PRODUCT_SIZE // (right - left)

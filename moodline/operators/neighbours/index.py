@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.vectors import has_direction
+from moodline.functions.vectors import fingerprint, has_direction
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.operators.groups import first_per_group
-from moodline.operators.joins import Lookup, broadcast_limit, fits_broadcast, measure, with_row_id
+from moodline.operators.joins import Lookup, broadcast_limit, fits_broadcast, measure
 from moodline.operators.neighbours import cells
 from moodline.operators.neighbours.blocks import Ranking, group_copies, make_block, search_block
 from moodline.operators.neighbours.cells import closest_cells
@@ -28,6 +28,9 @@ DEFAULT_RECALL = 0.97
 
 _SMALLEST_SAMPLE = 400
 
+# Cells differ in size, so a region aims at less than a full block.
+_REGION_FILL = 0.75
+
 
 class NeighbourIndex:
     """Finds the ``k`` corpus rows with the most similar ``features``.
@@ -97,10 +100,11 @@ class NeighbourIndex:
     def _cells_of_true_neighbours(self, trial: np.ndarray, placed: DataFrame) -> dict[int, list[int]]:
         """For each trial query, the cells in which an exact search finds its neighbours."""
         anywhere = to_lists(np.zeros((len(trial), 1), np.int32))
-        asked = pa.table({"query_no": np.arange(len(trial)), "features": to_lists(trial), "cells": anywhere})
+        numbers = np.arange(len(trial)).astype(str)
+        asked = pa.table({"query_key": numbers, "features": to_lists(trial), "cells": anywhere})
         undivided = placed.selectExpr("cell AS home", "features", "0 AS cell")
         exact = search_by_scan(asked, undivided, self.k, "nearest", self._block_rows)
-        return dict(exact.select("query_no", "neighbours.home").collect())
+        return dict(exact.selectExpr("int(query_key)", "neighbours.home").collect())
 
     def _search_broadcast(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
         block, centres, n_visits, k = self._block, self.centres, self.n_visits, self.k
@@ -115,17 +119,16 @@ class NeighbourIndex:
         return queries.withColumn(output, find_neighbours("features"))
 
     def _search_partitioned(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
-        queries = stage(queries, "queries")
-        distinct = queries.select("features").where(has_direction(F.col("features"))).distinct()
-        routed = distinct.withColumn("cells", cells.cells_column(self.centres, self.n_visits))
-        asked = stage(with_row_id(routed, "query_no"), "distinct-queries")
+        keyed = stage(queries.withColumn("query_key", fingerprint(queries["features"])), "queries")
+        distinct = keyed.where(has_direction(keyed["features"])).dropDuplicates(["query_key"])
+        visits = cells.cells_column(self.centres, self.n_visits).alias("cells")
+        asked = stage(distinct.select("query_key", "features", visits), "distinct-queries")
         if fits_broadcast(asked):
             found = search_by_scan(asked.toArrow(), self._rows, self.k, ranking, self._block_rows)
         else:
-            cells_per_region = math.ceil(len(self.centres) * self._block_rows / (2 * self.n_rows))
+            cells_per_region = math.ceil(len(self.centres) * _REGION_FILL * self._block_rows / self.n_rows)
             found = search_by_tiles(asked, self._rows, cells_per_region, self.k, ranking, self._block_rows)
-        lists = Lookup(asked.join(found, "query_no").selectExpr("features", f"neighbours AS {output}"), "features")
-        joined = lists.join(queries, "left")
+        joined = Lookup(found.withColumnRenamed("neighbours", output), "query_key").join(keyed, "left")
         return joined.select(*queries.columns, F.expr(f"coalesce({output}, array()) AS {output}"))
 
 

@@ -1,8 +1,8 @@
 """Search in a corpus that is too large to broadcast.
 
-Both plans take stored queries (``query_no, features, cells``) and a stored corpus (``features``, ``cell`` and the
+Both plans take stored queries (``query_key, features, cells``) and a stored corpus (``features``, ``cell`` and the
 columns that describe a neighbour). A task holds one corpus block of bounded size and returns at most ``k``
-neighbours per query. The result is ``query_no, neighbours``.
+neighbours per query. The result is ``query_key, neighbours``.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from moodline.operators.arrow import to_matrix
 from moodline.operators.neighbours.blocks import Ranking, make_block, search_block
 from moodline.sources.scratch import stage
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 18
 MERGE_FAN_IN = 256
 
-_BATCHES_PER_BLOCK = 4
+_BATCHES_PER_BLOCK = 6
 _MAX_TASKS = 200_000
 _TILE = ["task", "region", "block", "batch"]
 
@@ -36,7 +36,7 @@ def neighbours_type(corpus: DataFrame) -> ArrayType:
 
 
 def _answer_type(corpus: DataFrame) -> StructType:
-    return StructType().add("query_no", "long").add("neighbours", neighbours_type(corpus))
+    return StructType().add("query_key", "string").add("neighbours", neighbours_type(corpus))
 
 
 def _answer(queries: pa.Table, corpus: pa.Table, k: int, ranking: Ranking) -> pa.Table:
@@ -44,7 +44,7 @@ def _answer(queries: pa.Table, corpus: pa.Table, k: int, ranking: Ranking) -> pa
     queries = queries.filter(np.isin(to_matrix(queries["cells"]), corpus["cell"].unique()).any(axis=1))
     vectors, cells = to_matrix(queries["features"]), to_matrix(queries["cells"])
     found = search_block(make_block(corpus, k), vectors, cells, k, ranking)
-    return pa.table({"query_no": queries["query_no"], "neighbours": found})
+    return pa.table({"query_key": queries["query_key"], "neighbours": found})
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
@@ -63,9 +63,9 @@ def merge_answers(answers: DataFrame, n_blocks: int, k: int, fan_in: int = MERGE
     """Merge each query's lists from blocks 0 to ``n_blocks - 1``, in levels so that no group grows with the corpus."""
     best = named(neighbours=f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})")
     while n_blocks > fan_in:
-        answers = answers.groupBy("query_no", *named(block=f"block div {fan_in}")).agg(*best)
+        answers = answers.groupBy("query_key", *named(block=f"block div {fan_in}")).agg(*best)
         n_blocks = math.ceil(n_blocks / fan_in)
-    return answers.groupBy("query_no").agg(*best)
+    return answers.groupBy("query_key").agg(*best)
 
 
 def search_by_scan(
@@ -114,7 +114,7 @@ def search_by_tiles(
         answer = _answer(asked, block.drop_columns(_TILE), k, ranking)
         return answer.append_column("block", pa.repeat(key[_TILE.index("block")], len(answer)))
 
-    query_tiles = into_tiles(asking, "explode(sequence(0L, n_blocks - 1))", "pmod(xxhash64(query_no), n_batches)")
+    query_tiles = into_tiles(asking, "explode(sequence(0L, n_blocks - 1))", "pmod(xxhash64(query_key), n_batches)")
     corpus_tiles = into_tiles(placed, "pmod(xxhash64(features), n_blocks)", "explode(sequence(0L, n_batches - 1))")
     answers = query_tiles.cogroup(corpus_tiles).applyInArrow(search_tile, _answer_type(corpus).add("block", "long"))
     return merge_answers(answers, most_blocks or 1, k)

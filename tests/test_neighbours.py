@@ -109,7 +109,7 @@ def test_a_small_corpus_is_searched_without_shuffling_the_queries(spark):
 
 
 def test_lists_from_many_blocks_merge_in_levels(spark):
-    answers = spark.range(60).selectExpr("id % 2 AS query_no", "id div 2 AS block", "array(-id, id) AS neighbours")
+    answers = spark.range(60).selectExpr("id % 2 AS query_key", "id div 2 AS block", "array(-id, id) AS neighbours")
     assert rows_of(merge_answers(answers, 30, k=2, fan_in=3)) == [(0, [-58, -56]), (1, [-59, -57])]
 
 
