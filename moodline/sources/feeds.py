@@ -71,6 +71,8 @@ def _with_clock(lines: DataFrame) -> DataFrame:
 
 def _stream_files(spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
+    # By default Spark skips a file that lands with a modification time a week older than the newest one's.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

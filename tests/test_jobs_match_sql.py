@@ -1,12 +1,13 @@
 """Every job whose result SQL can state returns the rows of that SQL, odd rows included."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from moodline import cli
-from tests.support import assert_same_rows, broadcast_limit, run_sql
+from tests.support import assert_same_rows, broadcast_limit, physical_plan, run_sql
 
 
 def sql_of(name: str) -> str | None:
@@ -23,7 +24,9 @@ def test_job_matches_its_sql(spark, data_dir, name):
     job, sql = JOBS[name]
     expected = run_sql(data_dir, sql)
     assert len(expected) > 0
-    assert_same_rows(job(spark, data_dir), expected)
+    result = job(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize(

@@ -162,6 +162,12 @@ def test_a_stored_forest_scores_as_mllib_does_and_can_be_cut(spark):
     assert smaller.score(features) == pytest.approx(forest.tree_scores(features, 2)[:4].mean(axis=0))
 
 
+def test_a_forest_does_not_depend_on_the_order_in_which_a_partition_is_recomputed(spark):
+    features, labels = noisy_examples()
+    orders = (as_examples(spark, features[::step], labels[::step]).coalesce(1) for step in (1, -1))
+    assert_same_rows(*(grow_trees(examples, ForestSetting(max_depth=3, n_trees=2)) for examples in orders))
+
+
 def test_a_value_equal_to_the_threshold_goes_left_and_a_tree_may_be_one_leaf(spark):
     leaf = (None, None, None, None)
     trees = [(1, [(2, 0.5, 3, 2, 5, 5), (*leaf, 0, 4), (*leaf, 3, 1)]), (2, [(*leaf, 1, 1)])]

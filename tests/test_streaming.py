@@ -1,5 +1,6 @@
 """Stops, restarts and replayed batches never change what a stream has stored in the end."""
 
+import os
 import threading
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from moodline.streaming.runs import for_one_batch, for_seconds
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_rows, rows_of, run_sql
 
+A_LONG_TIME_AGO = 1_000_000_000
 SCORED_FEED = shared_sql.scored(shared_sql.FEED)
 
 
@@ -109,6 +111,7 @@ def test_a_timed_run_takes_lines_that_arrive_meanwhile_and_merges_after_the_stop
     landing.mkdir()
     (landing / "first.txt").write_text("".join(f"{text or ''}\n" for text in TEXTS), encoding="utf-8")
     later.write_text("came later\n")
+    os.utime(later, (A_LONG_TIME_AGO, A_LONG_TIME_AGO))
     threading.Timer(1, later.rename, [landing / later.name]).start()
     merged = capture.capture_and_merge(feeds.open_feed(spark, str(landing)), *places, for_seconds(6))
     assert sorted(rows_of(merged)) == sorted((text,) for text in [*TEXTS, "came later"] if text)
