@@ -2,15 +2,12 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from moodline.session import build_session
-from moodline.sources.tables import SCHEMAS, table_path
-from tests import odd_rows, planted
-from tests.support import sample_data
+from tests import planted
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,16 +25,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-def write_tables(folder: str, replaced: dict[str, list[tuple]]) -> str:
-    """Write the smallest sample tables, or the given rows in their place, together with the odd rows."""
-    for name in SCHEMAS:
-        sample = pq.read_table(table_path(sample_data("sf0.001"), name))
-        built = [dict(zip(sample.column_names, row)) for row in replaced.get(name, []) + odd_rows.ROWS.get(name, [])]
-        parts = [*([] if name in replaced else [sample]), pa.Table.from_pylist(built, sample.schema)]
-        pq.write_table(pa.concat_tables(parts), table_path(folder, name))
-    return folder
-
-
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Sample tables and odd rows."""

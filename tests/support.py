@@ -1,4 +1,4 @@
-"""Helpers that the tests share: comparing tables, and plain Python versions of what the jobs compute."""
+"""Helpers that the tests share: building and comparing tables, and plain Python versions of what the jobs compute."""
 
 from __future__ import annotations
 
@@ -11,9 +11,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.operators.joins import BROADCAST_LIMIT_SETTING
+from moodline.sources.tables import SCHEMAS, table_path
+from tests import odd_rows
 
 
 def sample_data(scale: str) -> str:
@@ -21,6 +24,16 @@ def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def write_tables(folder: str, replaced: dict[str, list[tuple]]) -> str:
+    """Write the smallest sample tables, or the given rows in their place, together with the odd rows."""
+    for name in SCHEMAS:
+        sample = pq.read_table(table_path(sample_data("sf0.001"), name))
+        built = [dict(zip(sample.column_names, row)) for row in replaced.get(name, []) + odd_rows.ROWS.get(name, [])]
+        parts = [*([] if name in replaced else [sample]), pa.Table.from_pylist(built, sample.schema)]
+        pq.write_table(pa.concat_tables(parts), table_path(folder, name))
+    return folder
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder. A query too large for memory fails instead of spilling."""
     with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
