@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodline.models.knn import index_tweets
 from moodline.models.scoring import Scorer
 from moodline.plans import shared_sql, streams_sql
 from moodline.sources import feeds
-from moodline.sources.tables import read_judged, table_path
+from moodline.sources.tables import read_judged, read_labelled, table_path
 from moodline.streaming import capture, classify, sinks, totals
 from moodline.streaming.runs import for_one_batch, for_seconds
 from tests.odd_rows import TEXTS
@@ -118,6 +119,15 @@ def test_a_timed_run_takes_lines_that_arrive_meanwhile_and_merges_after_the_stop
     assert not spark.streams.active and len(list(Path(places[0], "final").rglob("*.csv"))) == 1
 
 
+def test_a_feed_that_never_pauses_is_stopped_with_whole_batches_only(spark, scorer, places, data_dir):
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 200).load()
+    feed = ticks.selectExpr("concat('love ', value) AS value", "timestamp AS received_at")
+    index = index_tweets(read_labelled(spark, data_dir), scorer)
+    merged = classify.classify_and_merge(feed, scorer, index, *places, for_seconds(5))
+    numbers = sorted(int(row.text.split()[1]) for row in merged.dropna().collect())
+    assert numbers and numbers == list(range(len(numbers))) and not spark.streams.active
+
+
 def test_a_feed_without_files_gives_empty_results(spark, scorer, tmp_path):
     (tmp_path / "feed").mkdir()
     feed = feeds.captured_stream(spark, f"{tmp_path}/feed")
