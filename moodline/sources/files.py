@@ -38,6 +38,12 @@ def absolute_folder(spark: SparkSession, path: str) -> str:
     return (qualified if file_system.isDirectory(qualified) else qualified.getParent()).toUri().getRawPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, so that a library other than Spark finds it on the same file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """The number of files at or below the path."""
     file_system, location = _locate(spark, path)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -18,6 +18,8 @@ from moodline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -64,3 +66,23 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not only once its plan is garbage collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stage_outcome(spark: SparkSession, purpose: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that a job of several steps returns, and free the tables and shuffle files of those steps."""
+    path = scratch_path(spark, purpose)
+    with short_lived_scratch(spark), _short_lived_shuffles(spark):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
