@@ -1,4 +1,4 @@
-"""Applying array code to a column in slices of bounded size, and naming the documents that results belong to."""
+"""What the operators share: array code on slices of bounded size, keys for documents, and a join for hot keys."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.functions.columns import once
+from moodline.sources.scratch import stage
 
 Kernel = Callable[[pa.Array], dict[str, np.ndarray | pa.Array]]
 
@@ -66,3 +67,11 @@ def document_key(id_col: str, text_col: str) -> Column:
 def text_digest(text_col: str) -> Column:
     """128 bits of the SHA-256 of a text, null as empty, by which copies are found without shuffling them."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text_col, F.lit("")), 256), 1, 32))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to one aggregated row per key, such that a hot key is split among tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, so the summary is stored first.
+    """
+    return rows.join(stage(summary, "summary"), list(keys))

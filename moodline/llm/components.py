@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.llm.batches import join_summary
 from moodline.sources.scratch import stage
 
 
@@ -33,5 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             return nodes.select("node", "root")
         lowered = edges.join(nodes, F.col("low") == F.col("node")).select("high", F.col("root").alias("low"))
         smallest = lowered.groupBy("high").agg(F.min("low").alias("root"))
-        stars = lowered.join(smallest, "high").selectExpr("if(low = root, high, low) AS high", "root AS low")
+        stars = join_summary(lowered, smallest, "high").selectExpr("if(low = root, high, low) AS high", "root AS low")
         edges = stage(stars.distinct(), "edges")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.columns import named
-from moodline.llm.batches import document_key, text_digest, unused_name, with_computed
+from moodline.llm.batches import document_key, join_summary, text_digest, unused_name, with_computed
 from moodline.llm.components import connected_components
 from moodline.llm.hashing import lists_of
 from moodline.llm.jaccard_tiles import Tile, shingle_sets
@@ -105,7 +105,8 @@ class JaccardJoin:
             schema = "one BIGINT, other BIGINT, intersection BIGINT"
             links = self._compare(tiles, self._sets(docs, nodes, members), Tile.links, schema).distinct()
             for end in ("one", "other"):
-                links = links.join(nodes.selectExpr(f"node AS {end}", f"doc.id AS {end}_id", f"size AS {end}_size"), end)
+                described = nodes.selectExpr(f"node AS {end}", f"doc.id AS {end}_id", f"size AS {end}_size")
+                links = links.join(described, end)
             return links.selectExpr(
                 "if(one_id IS NULL OR one_id <= other_id, one_id, other_id) AS left_id",
                 "greatest(one_id, other_id) AS right_id",
@@ -155,7 +156,7 @@ class JaccardJoin:
         entries = nodes.select("node", F.explode("prefix").alias("shingle"))
         shared = entries.groupBy("shingle").agg(*named(n="count(*)", anchor="min(node)")).where("n > 1")
         by_rarity = F.expr("sort_array(collect_list(struct(n, shingle, anchor))).anchor AS anchors")
-        ranked = entries.join(shared, "shingle").groupBy("node").agg(by_rarity).join(nodes.select("node", "size"), "node")
+        ranked = join_summary(entries, shared, "shingle").groupBy("node").agg(by_rarity).join(nodes, "node")
         least_overlap = f"((size * {self.min_percent} + 99) DIV 100)"
         n_certain = f"least({least_overlap}, {_SPARE_SHINGLES} + {least_overlap} DIV {_SPARE_DIVISOR})"
         rarest = f"slice(anchors, 1, int(greatest(array_size(anchors) - {n_certain} + 1, 0)))"
@@ -170,7 +171,8 @@ class JaccardJoin:
         cells = members.groupBy(*_CELL).agg(
             *named(n_members="count(*)", has_home="bool_or(is_home)", n_blocks=self._n_blocks("true"))
         )
-        return stage(members.join(cells.where("n_members > 1 AND has_home").drop("has_home"), _CELL), "members")
+        with_pairs = cells.where("n_members > 1 AND has_home").drop("has_home")
+        return stage(join_summary(members, with_pairs, *_CELL), "members")
 
     def _n_blocks(self, condition: str) -> str:
         return f"ceil(sum(if({condition}, size + {_NODE_WEIGHT}, 0)) / {self.block_weight})"
@@ -198,7 +200,7 @@ class JaccardJoin:
     def _tiles_across(self, members: DataFrame) -> DataFrame:
         """A tile for every pair of a cell's blocks, except pairs that both lie in its core."""
         counts = named(n_outer=self._n_blocks("NOT in_core"), n_core=self._n_blocks("in_core"))
-        counted = members.join(members.groupBy(*_CELL).agg(*counts).where("n_outer > 0"), _CELL)
+        counted = join_summary(members, members.groupBy(*_CELL).agg(*counts).where("n_outer > 0"), *_CELL)
         block = "if(in_core, n_outer + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_outer))"
         partner = "explode(sequence(0L, n_outer + if(in_core, 0, n_core) - 1))"
         paired = counted.selectExpr("*", "false AS is_pivot", f"{block} AS block", f"{partner} AS partner")
@@ -216,8 +218,8 @@ class JaccardJoin:
         if not crowded.isEmpty():
             sizes = stars.groupBy(*_CELL, "root").count()
             biggest = sizes.groupBy(*_CELL).agg(F.expr("max(struct(count, root)).root AS root"))
-            core = stars.join(biggest, [*_CELL, "root"]).selectExpr(*_CELL, "node", "true AS in_core").distinct()
-            marked = stage(crowded.join(core, [*_CELL, "node"], "left").fillna({"in_core": False}), "cores")
+            core = join_summary(stars, biggest, *_CELL, "root").selectExpr(*_CELL, "node", "true AS in_core")
+            marked = stage(crowded.join(core.distinct(), [*_CELL, "node"], "left").fillna({"in_core": False}), "cores")
             stars = stars.union(self._compare(self._tiles_across(marked), sets, Tile.stars, schema))
         return stars.select("node", "root")
 
@@ -228,7 +230,6 @@ class JaccardJoin:
         roots = connected_components(self._spanning_links(members, self._sets(docs, nodes, members)))
         linked = roots.join(nodes.select("node", "doc"), "node")
         keepers = linked.groupBy("root").agg(F.expr("min(struct(doc.id IS NULL, doc)).doc AS keeper"))
-        labelled = nodes.join(roots.join(keepers, "root"), "node", "left")
-        return labelled.selectExpr(
-            "digest", "doc", "size", "coalesce(keeper, doc).id AS component_id", "coalesce(keeper, doc) = doc AS is_keeper"
-        )
+        labelled = nodes.join(join_summary(roots, keepers, "root"), "node", "left")
+        first = labelled.withColumn("keeper", F.coalesce("keeper", "doc"))
+        return first.selectExpr("digest", "doc", "size", "keeper.id AS component_id", "keeper = doc AS is_keeper")
