@@ -158,7 +158,8 @@ class Decontaminator:
 
         texts = docs.select(document_key(self.id_col, self.text_col).alias("doc"), F.col(self.text_col).alias("text"))
         schema = "seeds ARRAY<BIGINT>, words ARRAY<BIGINT>, positions ARRAY<BIGINT>"
-        return stage(with_computed(texts, "text", make_kernel, schema).drop("text").where("size(seeds) > 0"), "excerpts")
+        excerpts = with_computed(texts, "text", make_kernel, schema).drop("text")
+        return stage(excerpts.where("size(seeds) > 0"), "excerpts")
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         min_match = self.min_match
@@ -175,7 +176,8 @@ class Decontaminator:
         excerpts = self._excerpts(docs, _bloom_filter(seeds))
         found = excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
         candidates = Lookup(self._telling_seeds(seeds), "seed").join(found).select("doc", "item").distinct()
-        pairs = candidates.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "doc")
+        with_items = Lookup(items.drop("seeds"), "item").join(candidates)
+        pairs = with_items.join(excerpts.drop("seeds").dropDuplicates(["doc"]), "doc")
         dealt = pairs.where("size(words) >= needed").repartition(shuffle_partitions(docs.sparkSession), "doc", "item")
         tiled = dealt.withColumn("tiles", once(lay_tiles("pattern", "words", "positions"))).select(
             "doc",
