@@ -93,7 +93,8 @@ def _names() -> dict[str, list[str]]:
     for short, (full, *versions) in _GNU_NAMES.items():
         for version in versions:
             numbers = dict.fromkeys([version, version.removesuffix(".0")])
-            called = [f"{name}{number}" for name in (f"{full}, version ", f"{full} v", f"{short}v") for number in numbers]
+            stems = (f"{full}, version ", f"{full} v", f"{short}v", f"{short} v", f"{short}-")
+            called = [stem + number for stem, number in product(stems, numbers)]
             names[f"{short}-{version}-only"] = called
             names[f"{short}-{version}-or-later"] = [f"{name} or later" for name in called]
     for kind in _COMMONS_KINDS:

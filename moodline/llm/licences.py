@@ -1,7 +1,7 @@
 """Recognise licences by the digest of their canonical form, in Spark SQL alone.
 
-The canonical form has no case, spacing, punctuation, list numbers or copyright lines, and one spelling of each word
-that has several. It is compared whole, so a licence with a changed condition is not mistaken for the original, and
+The canonical form is the words in lower case, without punctuation, list numbers and copyright lines, and in one
+spelling each. It is compared whole, so a licence with a changed condition is not mistaken for the original, and
 a sentence that merely mentions a licence is no notice.
 """
 
@@ -21,9 +21,9 @@ from moodline.operators.joins import Lookup
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*\d{4}).{0,200}$"
 _LIST_NUMBER = r"\d{1,2}[.)][ \t]"
 _IGNORED = rf"(?md)^[ \t#*/;!%<>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
-_RESERVATION = "allrightsreserved"
+_RESERVATION = "all rights reserved"
 
-# Spellings that count as equal, as patterns over text without spaces, each with the form that is kept.
+# Spellings that count as equal, as patterns over lower-case words, each with the form that is kept.
 EQUIVALENT_SPELLINGS = {
     "licenc": "licens",
     "(author|organ|recogn|util)is": "$1iz",
@@ -31,7 +31,9 @@ EQUIVALENT_SPELLINGS = {
     "favour": "favor",
     "programme": "program",
     "whilst": "while",
-    "copyright\n*owner": "copyrightholder",
+    "sub[ \n]licens": "sublicens",
+    "non[ \n](commercial|infringement)": "non$1",
+    "copyright[ \n]owner": "copyright holder",
     "https": "http",
 }
 
@@ -39,7 +41,8 @@ EQUIVALENT_SPELLINGS = {
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line of a text, with the line feeds still between them."""
     text = F.regexp_replace(F.lower(text), _IGNORED, "")
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(text, " ?\n ?", "\n")
     for variant, kept in EQUIVALENT_SPELLINGS.items():
         text = F.regexp_replace(text, variant, kept)
     return text
@@ -47,8 +50,9 @@ def canonical_lines(text: Column) -> Column:
 
 def _digest(lines: Column) -> Column:
     """The words "all rights reserved" belong to a copyright line, unless they stand alone."""
-    joined = F.regexp_replace(lines, "\n", "")
-    return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(F.regexp_replace(joined, _RESERVATION, "")), 256)
+    words = F.trim(F.regexp_replace(lines, "\n+", " "))
+    terms = F.trim(F.regexp_replace(words, f"{_RESERVATION} ?", ""))
+    return F.sha2(F.when(words == _RESERVATION, words).otherwise(terms), 256)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -63,7 +67,7 @@ def licence_digests(catalogue: DataFrame) -> DataFrame:
 
     Of licences with the same canonical text the first by name is kept. Rows without a name or a word are ignored.
     """
-    texts = catalogue.where(F.col("licence").isNotNull()).select("licence", canonical_lines(F.col("text")).alias("lines"))
+    texts = catalogue.where("licence IS NOT NULL").select("licence", canonical_lines(F.col("text")).alias("lines"))
     digests = texts.groupBy(_digest(F.col("lines")).alias("digest")).agg(F.min("licence").alias("licence"))
     return digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
 
