@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.llm.batches import document_key, unused_name, with_computed
-from moodline.llm.hashing import TextBytes, Tokens, lists_of, mix, offsets_of, runs_of
+from moodline.llm.hashing import TextBytes, Tokens, lists_of, mix, offsets_of, ranks_within, runs_of
 from moodline.operators.joins import Lookup, salted_join
 from moodline.sources.scratch import stage, stage_outcome
 
 DEFAULT_MIN_LINES = 3
 DEFAULT_MIN_WORDS = 50
 
-_EXTENSION = "run_hash BIGINT, first_line INT, last_line INT"
+_EXTENSION = "run_hash BIGINT, first_line INT, last_line INT, line_before INT"
 _SELECTED = f"selected ARRAY<STRUCT<fingerprint BIGINT, extensions ARRAY<STRUCT<{_EXTENSION}>>>>"
 
 
@@ -58,8 +58,13 @@ def _winnow(batch: pa.Array, min_lines: int, min_words: int) -> dict[str, pa.Arr
         run_hashes[longer] = mix(run_hashes[longer]) ^ lines.hashes[line]
         minima[longer] = np.where(lines.hashes[line] <= lines.hashes[minima[longer]], line, minima[longer])
 
-    ends = [run_hashes, numbers[starts], numbers[starts + lengths - 1]]
-    extensions = pa.StructArray.from_arrays(ends, ["run_hash", "first_line", "last_line"]).take(np.argsort(minima))
+    windows = {
+        "run_hash": run_hashes,
+        "first_line": numbers[starts],
+        "last_line": numbers[starts + lengths - 1],
+        "line_before": np.where(ranks_within(lines.counts)[starts] > 0, numbers[starts - 1], -1),
+    }
+    extensions = pa.record_batch(windows).to_struct_array().take(np.argsort(minima))
     positions, n_windows = np.unique(minima, return_counts=True)
     parts = [lines.hashes[positions], lists_of(extensions, n_windows)]
     selected = pa.StructArray.from_arrays(parts, ["fingerprint", "extensions"])
@@ -82,7 +87,7 @@ def _later_runs(docs: DataFrame, min_lines: int, min_words: int, id_col: str, te
 
     in_order = Window.partitionBy("doc").orderBy("first_line", "last_line")
     reach = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = later.withColumn("opens_run", F.col("first_line") > reach + 1)
+    opening = later.withColumn("opens_run", F.col("line_before") > reach)
     numbered = opening.withColumn("run_no", F.count_if("opens_run").over(in_order))
     return numbered.groupBy("doc", "run_no").agg(
         F.min("first_line").alias("first_line"),
@@ -116,7 +121,7 @@ def delete_repeated_runs(
     """Delete every run of at least ``min_lines`` lines or ``min_words`` words that also starts somewhere earlier.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Lines end at line feeds and are
-    compared without outer white space. Blank lines are skipped in comparing, and go only from inside a deleted run.
+    compared without outer white space. Blank lines are skipped in comparing, and go only from between deleted lines.
 
     Every row is returned with its other columns, and ``n_deleted_lines`` is added or replaced. A text that loses all
     its lines becomes empty, and a null text stays null. A null id is the smallest, and a hash orders different texts
