@@ -121,8 +121,8 @@ def assign_shards(
     slots = F.broadcast(_slot_table(spark, placements, "shard INT, position BIGINT"))
     rank = unused_name(docs, "rank")
     in_slot = Window.partitionBy("virtual_slot").orderBy(id_col, F.xxhash64(text_col))
-    placed = slotted.drop("shard", "position").withColumn(rank, F.row_number().over(in_slot)).join(slots, "virtual_slot")
-    own_columns = slotted.drop("shard", "position").columns
+    own = slotted.drop("shard", "position")
+    placed = own.withColumn(rank, F.row_number().over(in_slot)).join(slots, "virtual_slot")
     return placed.select(
-        *(f"`{name}`" for name in own_columns), "shard", (F.col("position") + F.col(rank) - 1).alias("position")
+        *(f"`{name}`" for name in own.columns), "shard", (F.col("position") + F.col(rank) - 1).alias("position")
     )

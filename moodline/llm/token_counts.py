@@ -36,6 +36,7 @@ _MAX_CHARS = (1 << 30) - 1
 # The characters that Unicode calls white space.
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACES_AND_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]*")
+_BEFORE_SPACE_MARK = re.compile("(.)(?=\N{LOWER ONE EIGHTH BLOCK})")
 
 
 class _JsonCounter:
@@ -87,7 +88,7 @@ class _PieceCounter:
     def __init__(self, file: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=file)
         pieces = self._processor.id_to_piece(list(range(len(self._processor))))
-        self._joined_to_space = {letter for piece in pieces for letter in re.findall("(.)(?=\N{LOWER ONE EIGHTH BLOCK})", piece)}
+        self._joined_to_space = {letter for piece in pieces for letter in _BEFORE_SPACE_MARK.findall(piece)}
 
     def count(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]

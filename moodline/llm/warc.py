@@ -36,11 +36,9 @@ from moodline.sources import files
 
 RESPONSE, REVISIT = "response", "revisit"
 
-INDEX_SCHEMA = (
-    "page_id BIGINT, url STRING, record_type STRING, refers_to BIGINT, payload_digest STRING, payload_bytes BIGINT, "
-    "file STRING, offset BIGINT, length BIGINT"
-)
-RECORD_FIELDS = "page_id BIGINT, url STRING, record_type STRING, refers_to BIGINT, payload_digest STRING, payload BINARY"
+_COMMON_FIELDS = "page_id BIGINT, url STRING, record_type STRING, refers_to BIGINT, payload_digest STRING"
+INDEX_SCHEMA = f"{_COMMON_FIELDS}, payload_bytes BIGINT, file STRING, offset BIGINT, length BIGINT"
+RECORD_FIELDS = f"{_COMMON_FIELDS}, payload BINARY"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
