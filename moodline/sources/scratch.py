@@ -8,10 +8,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.sources import files
@@ -21,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_block_exit: ContextVar[ExitStack | None] = ContextVar("block_exit", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodline-"))
+    context.setCheckpointDir(files.folder_until_exit(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -49,15 +51,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of a checked size for as long as a ``scratch_path`` taken now would last."""
+    shared = spark.sparkContext.broadcast(value)
+    if on_exit := _block_exit.get():
+        on_exit.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that this thread takes within the block, so that a long stream does not pile it up."""
-    with files.temporary_folder(spark, _current_folder(spark)) as folder:
-        token = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(token)
+    """Free the scratch space and scratch broadcasts that this thread takes within the block."""
+    with ExitStack() as on_exit:
+        folder = on_exit.enter_context(files.temporary_folder(spark, _current_folder(spark)))
+        on_exit.callback(_block_folder.reset, _block_folder.set(folder))
+        on_exit.callback(_block_exit.reset, _block_exit.set(on_exit))
+        yield
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -70,13 +79,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, and not only once its plan is garbage collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    """Have Spark drop a query's shuffle files when it ends, and not only once its plan is garbage collected.
+
+    Only the block that turns the setting on turns it off again, so blocks may nest or overlap.
+    """
+    with ExitStack() as on_exit:
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            on_exit.callback(spark.conf.set, _SHUFFLE_CLEANUP_SETTING, "false")
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def stage_outcome(spark: SparkSession, purpose: str, job: Callable[[], DataFrame]) -> DataFrame:

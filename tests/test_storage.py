@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodline.functions import sampling
 from moodline.operators.joins import Lookup, measure, salted_join
 from moodline.plans import audits, corpus
+from moodline.session import run_together
 from moodline.sources import files, scratch, versions
 from moodline.sources.tables import read_table, spread
 from tests.support import assert_same_rows, broadcast_limit, physical_plan, rows_of
@@ -46,6 +47,20 @@ def test_short_lived_scratch_frees_only_its_own_space(spark):
     assert not files.exists(spark, passing[0]) and lasting.count() == 2
 
 
+def test_a_staged_outcome_outlives_the_tables_and_broadcasts_of_its_steps(spark):
+    used = []
+
+    def job():
+        (step,) = run_together(spark, lambda: scratch.stage(spark.range(6), "step"))
+        used.extend([step.inputFiles()[0], scratch.scratch_broadcast(spark, "value")])
+        return step.groupBy(step["id"] % 2).count().toDF("side", "n")
+
+    settings = spark.conf.getAll
+    assert rows_of(scratch.stage_outcome(spark, "outcome", job)) == [(0, 3), (1, 3)]
+    assert not files.exists(spark, used[0]) and not used[1]._jbroadcast.isValid()
+    assert {value for name, value in spark.conf.getAll.items() if settings.get(name) != value} <= {"false"}
+
+
 def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
     def fail(path):
         spark.range(9).write.parquet(path)
