@@ -18,6 +18,9 @@ from moodline.operators.arrow import to_matrix
 # "nearest" ranks by highest signed cosine. "orthogonal" ranks by lowest absolute cosine, as retired models did.
 Ranking = Literal["nearest", "orthogonal"]
 
+# Some queries, and the start and stop of the cell that they search.
+_Visit = tuple[np.ndarray, int, int]
+
 _UNITS = 10**TIE_DECIMALS
 _DISTANCES = 2 * _UNITS + 1
 _QUERIES_AT_ONCE = 16_384
@@ -35,6 +38,11 @@ class Block(TypedDict):
     rough: np.ndarray
 
 
+def block_bytes(n_rows: int, vector_size: int) -> int:
+    """The size of a block's arrays."""
+    return n_rows * (12 * vector_size + 12)
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. Zero rows stay zero."""
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -72,9 +80,13 @@ def make_block(corpus: pa.Table, k: int) -> Block:
     }
 
 
-def search_block(block: Block, queries: np.ndarray, cells: np.ndarray, k: int, ranking: Ranking) -> pa.ListArray:
+def search_block(
+    block: Block, queries: np.ndarray, cells: np.ndarray, k: int, ranking: Ranking, reach: np.ndarray | None = None
+) -> pa.ListArray:
     """For each query, its ``k`` best rows among those in its row of ``cells``, best first. A zero vector gets none.
 
+    With ``reach``, a distance for each query, it is all *other* cells that are searched, for rows at most that far.
+
     A neighbour is a struct of ``distance``, the corpus row's own columns and ``similarity``, so that lists from
     several blocks can be merged by sorting them.
     """
@@ -86,8 +98,13 @@ def search_block(block: Block, queries: np.ndarray, cells: np.ndarray, k: int, r
         group = asking[start : start + group_size]
         shortlists = _Shortlists(queries[group], block["vectors"], k, ranking)
         rough = queries[group].astype(np.float32)
-        # A query's closest cell goes first, because it raises the floor most.
-        for who, span in chain(_products(block, cells[group, :1]), _products(block, cells[group, 1:])):
+        if reach is None:
+            # A query's closest cell goes first, because it raises the floor most.
+            visits = chain(_listed_visits(block, cells[group, :1]), _listed_visits(block, cells[group, 1:]))
+        else:
+            shortlists.floor[:] = shortlists.floor_at(reach[group])
+            visits = _other_visits(block, cells[group], shortlists)
+        for who, span in _products(visits):
             shortlists.screen(who, block["positions"][span], rough[who] @ block["rough"][span].T)
         query, position, similarity = shortlists.finish()
         found.append((group[query], position, similarity))
@@ -105,13 +122,33 @@ def _distance(similarity: np.ndarray, ranking: Ranking) -> np.ndarray:
     return _UNITS - similarity if ranking == "nearest" else np.abs(similarity)
 
 
-def _products(block: Block, cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-    """Cut the work into matrix products that fit the processor's cache: some queries by a range of one cell."""
+def _listed_visits(block: Block, cells: np.ndarray) -> Iterator[_Visit]:
+    """Each of the block's cells with the queries that list it."""
     query, visit = np.nonzero((cells >= block["cells"][0]) & (cells <= block["cells"][-1]))
     order = np.argsort(cells[query, visit], kind="stable")
     wanted, firsts = np.unique(cells[query, visit][order], return_index=True)
-    starts, stops = np.searchsorted(block["cells"], [wanted, wanted + 1])
-    for visitors, start, stop in zip(np.split(query[order], firsts[1:]), starts, stops):
+    return zip(np.split(query[order], firsts[1:]), *np.searchsorted(block["cells"], [wanted, wanted + 1]))
+
+
+def _other_visits(block: Block, cells: np.ndarray, shortlists: _Shortlists) -> Iterator[_Visit]:
+    """Each of the block's cells with the queries that do not list it, and that it may hold a neighbour for.
+
+    A cell's rows lie within some angle of their mean, so none is closer to a query than the mean less that angle.
+    """
+    present = np.unique(block["cells"])
+    for cell, start, stop in zip(present, *np.searchsorted(block["cells"], [present, present + 1])):
+        is_visitor = (cells != cell).all(axis=1)
+        if shortlists.ranking == "nearest":
+            rows = block["vectors"][block["positions"][start:stop]]
+            mean = unit_vectors(rows.sum(axis=0, keepdims=True))[0]
+            gap = np.arccos(np.clip(shortlists.queries @ mean, -1, 1)) - np.arccos(np.clip(rows @ mean, -1, 1)).max()
+            is_visitor &= np.cos(np.maximum(gap, 0)) >= shortlists.floor
+        yield np.flatnonzero(is_visitor), start, stop
+
+
+def _products(visits: Iterator[_Visit]) -> Iterator[tuple[np.ndarray, slice]]:
+    """Cut the work into matrix products that fit the processor's cache: some queries by a range of one cell."""
+    for visitors, start, stop in visits:
         for left in range(start, stop, _PRODUCT_COLUMNS):
             right = min(left + _PRODUCT_COLUMNS, stop)
             height = _PRODUCT_SIZE // (right - left)
@@ -141,6 +178,10 @@ class _Shortlists:
         """How many queries can be handled together if their keys are to fit into 64 bits."""
         return min(np.iinfo(np.int64).max // (_DISTANCES * max(corpus_rows, 1)), _QUERIES_AT_ONCE)
 
+    def floor_at(self, distance: np.ndarray) -> np.ndarray:
+        """The floor that lets every match of at most this distance through."""
+        return (1 if self.ranking == "nearest" else 0) - distance - self.slack
+
     def screen(self, who: np.ndarray, positions: np.ndarray, merit: np.ndarray) -> None:
         """Take the rough cosines of the queries ``who`` with the corpus rows at ``positions``."""
         if self.ranking == "orthogonal":
@@ -173,6 +214,5 @@ class _Shortlists:
         query, distance, _ = np.unravel_index(keys, self.key_shape)
         rank = np.arange(len(keys)) - np.searchsorted(query, np.arange(len(self.queries)))[query]
         is_last = rank == self.k - 1
-        best_merit = 1 if self.ranking == "nearest" else 0
-        self.floor[query[is_last]] = best_merit - distance[is_last] / _UNITS - self.slack
+        self.floor[query[is_last]] = self.floor_at(distance[is_last] / _UNITS)
         self.keys, self.waiting, self.n_waiting = keys[rank < self.k], [], 0

@@ -1,4 +1,4 @@
-"""Cells for approximate search: every corpus row belongs to its closest centre, and a query visits a few cells."""
+"""Cells of a corpus: every row belongs to its closest centre, and a query starts with the cells closest to it."""
 
 from __future__ import annotations
 
@@ -6,17 +6,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.sampling import SEED
+from moodline.functions.vectors import has_direction
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.operators.neighbours.blocks import unit_vectors
+from moodline.sources.scratch import scratch_broadcast
 
-MAX_CELLS = 32_768
-
-_SAMPLE_PER_CELL = 24
-_MIN_SAMPLE = 1000
+_SAMPLE_PER_CENTRE = 24
 _TRIAL_QUERIES = 1000
 _MIN_ROWS_PER_CELL = 64
 _CENTRE_UPDATES = 4
@@ -24,21 +23,27 @@ _PRODUCT_SIZE = 1 << 20
 
 
 def count_cells(n_rows: int) -> int:
-    """Cells grow with the root of the corpus, which balances choosing cells against searching them."""
-    return max(1, min(2 * math.isqrt(n_rows), n_rows // _MIN_ROWS_PER_CELL, MAX_CELLS))
+    """Cells grow with the root of the corpus, which balances choosing cells against searching them.
+
+    That also bounds the centres that are broadcast: those of 250 billion vectors of 30 features take 120 MB.
+    """
+    return max(1, min(2 * math.isqrt(n_rows), n_rows // _MIN_ROWS_PER_CELL))
 
 
-def sample_vectors(corpus: DataFrame, n_rows: int, n_cells: int) -> np.ndarray:
-    """Some two dozen distinct unit vectors per cell in random order, the same however the corpus is partitioned."""
-    size = max(n_cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
-    drawn = corpus.selectExpr("features", "xxhash64(features) AS lot").where(f"pmod(lot, {n_rows}L) < {size}")
-    vectors = to_matrix(drawn.distinct().toArrow().sort_by("lot")["features"])
-    return unit_vectors(vectors[vectors.any(axis=1)])
+def draw_sample(corpus: DataFrame, n_rows: int) -> DataFrame:
+    """``lot, features, is_trial`` of some two dozen distinct vectors per cell, and a thousand more for trials.
+
+    The sample only shapes the cells, and is the same however the corpus is partitioned.
+    """
+    size = count_cells(n_rows) * _SAMPLE_PER_CENTRE + _TRIAL_QUERIES
+    lots = corpus.where(has_direction(F.col("features"))).selectExpr("xxhash64(features) AS lot", "features")
+    drawn = lots.where(f"pmod(lot, {max(n_rows, 1)}L) < {size}").dropDuplicates(["lot"])
+    return drawn.selectExpr("*", f"pmod(xxhash64(lot), {size}L) < {min(_TRIAL_QUERIES, size // 3)} AS is_trial")
 
 
 def closest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` cells closest to each vector, or all if there are fewer, the closest first."""
-    n = min(n, len(centres))
+    n, centres = min(n, len(centres)), centres.astype(float)
     cells = np.empty((len(vectors), n), np.int32)
     height = max(1, _PRODUCT_SIZE // len(centres))
     for top in range(0, len(vectors), height):
@@ -59,37 +64,53 @@ def _cluster(vectors: np.ndarray, n: int) -> np.ndarray:
     return centres[np.unique(closest_cells(vectors, centres, 1))]
 
 
-def learn_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Cell centres, numbered so that cells near each other have numbers near each other."""
-    centres = np.random.default_rng(SEED).permutation(_cluster(sample, n_cells))
-    district = closest_cells(centres, _cluster(centres, math.isqrt(len(centres))), 1)[:, 0]
-    return centres[np.argsort(district, kind="stable")]
+def _centres_by_district(sample: DataFrame, vectors_per_centre: float) -> np.ndarray:
+    """Cluster each ``district`` of a sample in a task of its own, and fetch the centres in the districts' order."""
 
+    def cluster(district: pa.Table) -> pa.Table:
+        vectors = unit_vectors(to_matrix(district.sort_by("lot")["features"]))
+        centres = _cluster(vectors, math.ceil(len(vectors) / vectors_per_centre)).astype(np.float32)
+        return pa.table({"district": district["district"][: len(centres)], "centre": to_lists(centres)})
 
-def trial_queries(sample: np.ndarray) -> np.ndarray:
-    """Random points with the corpus's mean and covariance, which are a little harder to serve than new texts are.
+    found = sample.groupBy("district").applyInArrow(cluster, "district INT, centre ARRAY<FLOAT>")
+    return to_matrix(found.toArrow().sort_by("district")["centre"])
 
-    Corpus rows would be too easy: their neighbours are often their own near copies, in the same cell.
+
+def learn_centres(sample: DataFrame, n_cells: int, vector_size: int) -> np.ndarray:
+    """About ``n_cells`` centres, learned on the executors in two levels: districts first, then each district's cells.
+
+    Cells near each other get numbers near each other, and none is empty. Without a sample there is one cell.
     """
-    return np.random.default_rng(SEED).multivariate_normal(sample.mean(axis=0), np.cov(sample.T), _TRIAL_QUERIES)
+    n_sampled = sample.count()
+    if n_sampled == 0:
+        return np.zeros((1, vector_size), np.float32)
+    few = sample.orderBy("lot").limit(math.isqrt(n_cells) * _SAMPLE_PER_CENTRE).withColumn("district", F.lit(0))
+    districts = scratch_broadcast(sample.sparkSession, _centres_by_district(few, _SAMPLE_PER_CENTRE))
+    centres = _centres_by_district(sample.withColumn("district", cells_column(districts, 1)[0]), n_sampled / n_cells)
+    closest = sample.select(cells_column(scratch_broadcast(sample.sparkSession, centres), 1)[0])
+    return centres[np.sort(closest.distinct().toArrow()[0])]
+
 
+def visits_needed(trials: DataFrame, centres: Broadcast, recall: float) -> int:
+    """How many cells queries must visit to find ``recall`` of their neighbours, which lie in the cells ``homes``."""
+
+    @F.arrow_udf("array<int>")
+    def ranks(features: pa.Array, homes: pa.Array) -> pa.Array:
+        merits = (centres.value @ query for query in to_matrix(features))
+        found = [(merit >= merit[own, None]).sum(axis=1) for merit, own in zip(merits, homes.to_pylist())]
+        return pa.array(found, pa.list_(pa.int32()))
 
-def visits_needed(queries: np.ndarray, true_cells: dict[int, list[int]], centres: np.ndarray, recall: float) -> int:
-    """How many cells a query must visit to find ``recall`` of its neighbours, given the cells they lie in."""
-    needed = [1]
-    for query, cells in true_cells.items():
-        merit = centres @ queries[query]
-        needed.extend((merit >= merit[cells, None]).sum(axis=1))
-    return int(np.quantile(needed, recall, method="higher"))
+    needed = trials.select(F.explode_outer(ranks("features", "homes")).alias("n_visits"))
+    return math.ceil(needed.select(F.percentile("n_visits", recall)).first()[0] or 1)
 
 
-def cells_column(centres: np.ndarray, n: int) -> Column:
+def cells_column(centres: Broadcast, n: int) -> Column:
     """The list of the ``n`` cells closest to each row's ``features``."""
-    if len(centres) == 1:
+    if len(centres.value) == 1:
         return F.expr("array(0)")
 
     @F.arrow_udf("array<int>")
     def route(features: pa.Array) -> pa.Array:
-        return to_lists(closest_cells(to_matrix(features), centres, n))
+        return to_lists(closest_cells(to_matrix(features), centres.value, n))
 
     return route("features")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.vectors import fingerprint, has_direction
-from moodline.operators.arrow import to_lists, to_matrix
+from moodline.operators.arrow import to_matrix
 from moodline.operators.groups import first_per_group
 from moodline.operators.joins import Lookup, broadcast_limit, fits_broadcast, measure
 from moodline.operators.neighbours import cells
-from moodline.operators.neighbours.blocks import Ranking, group_copies, make_block, search_block
+from moodline.operators.neighbours.blocks import Ranking, block_bytes, group_copies, make_block, search_block
 from moodline.operators.neighbours.cells import closest_cells
-from moodline.operators.neighbours.partitioned import BLOCK_ROWS, neighbours_type, search_by_scan, search_by_tiles
+from moodline.operators.neighbours.partitioned import (
+    BLOCK_ROWS,
+    neighbours_type,
+    search_by_scan,
+    search_by_tiles,
+    search_other_cells,
+)
 from moodline.session import cached
-from moodline.sources.scratch import stage
+from moodline.sources.scratch import short_lived_scratch, stage, stage_outcome
 
 DEFAULT_K = 10
 
 # With this share of the true neighbours, fewer than one vote in a hundred differed from the exact one on tweets.
 DEFAULT_RECALL = 0.97
 
-_SMALLEST_SAMPLE = 400
+# An exact search of a stored corpus starts with this many cells, to learn how good a neighbour has to be.
+_FIRST_VISITS = 4
 
 # Cells differ in size, so a region aims at less than a full block.
 _REGION_FILL = 0.75
@@ -39,9 +47,8 @@ class NeighbourIndex:
     as ``id`` and ``label``. Similarity is the cosine rounded to nine decimals, and those columns break ties in
     their order. A zero vector has no neighbours and is never one.
 
-    Without ``recall`` the search is exact, and compares every distinct query with every distinct corpus vector.
-    With it, the corpus is divided into cells and a query visits only the closest ones: as many as it takes to
-    find that share of the true neighbours, as measured on trial queries.
+    Without ``recall`` the search is exact. With it, a query visits only the closest cells of the corpus: as many as
+    it takes to find that share of the true neighbours, as measured on held-out corpus vectors.
     """
 
     def __init__(
@@ -55,19 +62,22 @@ class NeighbourIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         spark = corpus.sparkSession
-        self.k, self._block_rows, self._type = k, block_rows, neighbours_type(corpus)
-        self.centres, self.n_visits = np.zeros((1, vector_size)), 1
+        self.k, self._recall, self._block_rows, self._type = k, recall, block_rows, neighbours_type(corpus)
+        self._centres, self.n_visits = spark.sparkContext.broadcast(np.zeros((1, vector_size))), _FIRST_VISITS
         self._block = self._rows = None
         # Without the vectors, measuring the corpus does not have to compute them.
         self.n_rows, other_bytes = measure(corpus.drop("features"))
-        if other_bytes + self.n_rows * vector_size * 8 <= broadcast_limit(spark):
+        if other_bytes + block_bytes(self.n_rows, vector_size) <= broadcast_limit(spark):
             with cached(corpus) if recall else nullcontext(corpus) as rows:
-                placed = self._place_in_cells(rows, recall, store=False)
+                placed = self._place_in_cells(rows, store=False) if recall else rows.withColumn("cell", F.lit(0))
                 self._block = spark.sparkContext.broadcast(make_block(placed.toArrow(), k))
         else:
-            rows = stage(_without_surplus_copies(corpus, k), "corpus")
-            self.n_rows = rows.count()
-            self._rows = self._place_in_cells(rows, recall, store=True)
+            self._rows = stage_outcome(spark, "cells", partial(self._store_by_cell, corpus))
+
+    @property
+    def centres(self) -> np.ndarray:
+        """The centre of each cell."""
+        return self._centres.value
 
     def search(self, queries: DataFrame, ranking: Ranking = "nearest", output: str = "neighbours") -> DataFrame:
         """Add each query's list of neighbours, best first. Each has the corpus columns and ``similarity``.
@@ -75,59 +85,70 @@ class NeighbourIndex:
         Every query row stays, and equal vectors get equal lists. A corpus within the broadcast limit is searched
         without a shuffle. For a larger one, each distinct query is searched once and the lists are joined back.
         """
-        if ranking != "nearest" and len(self.centres) > 1:
+        if ranking != "nearest" and self._recall:
             raise ValueError("cells only help to find the nearest rows; build the index without recall")
         if self._block is not None:
             return self._search_broadcast(queries, ranking, output)
-        return self._search_partitioned(queries, ranking, output)
-
-    def _place_in_cells(self, rows: DataFrame, recall: float | None, store: bool) -> DataFrame:
-        """Add ``cell``, and set ``centres`` and ``n_visits``. Exact search, or a tiny corpus, has a single cell."""
-        n_cells = cells.count_cells(self.n_rows) if recall else 1
-        sample = cells.sample_vectors(rows, self.n_rows, n_cells) if n_cells > self.k else []
-        if len(sample) < _SMALLEST_SAMPLE:
-            return rows.selectExpr("*", "0 AS cell")
-        self.centres, trial = cells.learn_centres(sample, n_cells), cells.trial_queries(sample)
-        placed = rows.withColumn("cell", cells.cells_column(self.centres, 1)[0])
-        if store:
-            # A cell's rows are kept together, so that a block holds a few whole cells rather than scraps of all.
-            placed = stage(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), "cells")
-        needed = cells.visits_needed(trial, self._cells_of_true_neighbours(trial, placed), self.centres, recall)
-        # No cell is empty, so k visits always yield k neighbours.
-        self.n_visits = max(needed, self.k)
+        return stage_outcome(queries.sparkSession, "found", partial(self._search_stored, queries, ranking, output))
+
+    def _store_by_cell(self, corpus: DataFrame) -> DataFrame:
+        """A cell's rows are kept together, so that a block holds a few whole cells rather than scraps of all."""
+        rows = stage(_without_surplus_copies(corpus, self.k), "corpus")
+        self.n_rows = rows.count()
+        return self._place_in_cells(rows, store=True).hint("rebalance", "cell").sortWithinPartitions("cell")
+
+    def _place_in_cells(self, rows: DataFrame, store: bool) -> DataFrame:
+        """Learn the centres, add each row's ``cell``, and for an approximate search set ``n_visits``."""
+        spark = rows.sparkSession
+        with cached(cells.draw_sample(rows, self.n_rows)) as sample:
+            n_cells, vector_size = cells.count_cells(self.n_rows), self.centres.shape[1]
+            centres = cells.learn_centres(sample.where("NOT is_trial"), n_cells, vector_size)
+            self._centres = spark.sparkContext.broadcast(centres)
+            placed = rows.withColumn("cell", cells.cells_column(self._centres, 1)[0])
+            if self._recall:
+                placed = stage(placed, "placed") if store else placed
+                # No cell is empty, so k visits always yield k neighbours.
+                self.n_visits = max(self._calibrate(sample.where("is_trial"), placed), self.k)
         return placed
 
-    def _cells_of_true_neighbours(self, trial: np.ndarray, placed: DataFrame) -> dict[int, list[int]]:
-        """For each trial query, the cells in which an exact search finds its neighbours."""
-        anywhere = to_lists(np.zeros((len(trial), 1), np.int32))
-        numbers = np.arange(len(trial)).astype(str)
-        asked = pa.table({"query_key": numbers, "features": to_lists(trial), "cells": anywhere})
-        undivided = placed.selectExpr("cell AS home", "features", "0 AS cell")
-        exact = search_by_scan(asked, undivided, self.k, "nearest", self._block_rows)
-        return dict(exact.selectExpr("int(query_key)", "neighbours.home").collect())
+    def _calibrate(self, trials: DataFrame, placed: DataFrame) -> int:
+        """The visits that held-out corpus vectors need when their whole own cell is held out with them.
+
+        Otherwise their own near copies, which a new query does not have, would make the search look too easy.
+        """
+        home = cells.cells_column(self._centres, 1).alias("cells")
+        asked = trials.select(F.hex("lot").alias("query_key"), "features", home, F.lit(math.inf).alias("reach"))
+        corpus = placed.selectExpr("cell AS home", "features", "cell")
+        with short_lived_scratch(placed.sparkSession):
+            exact = search_by_scan(asked.toArrow(), corpus, self.k, "nearest", self._block_rows)
+            found = exact.join(asked, "query_key").selectExpr("features", "neighbours.home AS homes")
+            return cells.visits_needed(found, self._centres, self._recall)
 
     def _search_broadcast(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
-        block, centres, n_visits, k = self._block, self.centres, self.n_visits, self.k
+        block, centres, n_visits, k = self._block, self._centres, self.n_visits, self.k
 
         @F.arrow_udf(self._type)
         def find_neighbours(features: pa.Array) -> pa.Array:
             vectors = to_matrix(features)
             first, copy_of = group_copies(vectors)
-            visits = closest_cells(vectors[first], centres, n_visits)
+            visits = closest_cells(vectors[first], centres.value, n_visits)
             return search_block(block.value, vectors[first], visits, k, ranking).take(copy_of)
 
         return queries.withColumn(output, find_neighbours("features"))
 
-    def _search_partitioned(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
+    def _search_stored(self, queries: DataFrame, ranking: Ranking, output: str) -> DataFrame:
+        """Every query visits its closest cells. An exact search then looks for better rows in all the others."""
         keyed = stage(queries.withColumn("query_key", fingerprint(queries["features"])), "queries")
         distinct = keyed.where(has_direction(keyed["features"])).dropDuplicates(["query_key"])
-        visits = cells.cells_column(self.centres, self.n_visits).alias("cells")
+        visits = cells.cells_column(self._centres, self.n_visits).alias("cells")
         asked = stage(distinct.select("query_key", "features", visits), "distinct-queries")
         if fits_broadcast(asked):
             found = search_by_scan(asked.toArrow(), self._rows, self.k, ranking, self._block_rows)
         else:
             cells_per_region = math.ceil(len(self.centres) * _REGION_FILL * self._block_rows / self.n_rows)
             found = search_by_tiles(asked, self._rows, cells_per_region, self.k, ranking, self._block_rows)
+        if not self._recall:
+            found = search_other_cells(asked.join(found, "query_key"), self._rows, self.k, ranking, self._block_rows)
         joined = Lookup(found.withColumnRenamed("neighbours", output), "query_key").join(keyed, "left")
         return joined.select(*queries.columns, F.expr(f"coalesce({output}, array()) AS {output}"))
 

@@ -1,6 +1,6 @@
 """Search in a corpus that is too large to broadcast.
 
-Both plans take stored queries (``query_key, features, cells``) and a stored corpus (``features``, ``cell`` and the
+All plans take stored queries (``query_key, features, cells``) and a stored corpus (``features``, ``cell`` and the
 columns that describe a neighbour). A task holds one corpus block of bounded size and returns at most ``k``
 neighbours per query. The result is ``query_key, neighbours``.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from moodline.functions.columns import named
 from moodline.operators.arrow import to_matrix
 from moodline.operators.neighbours.blocks import Ranking, make_block, search_block
-from moodline.sources.scratch import stage
+from moodline.sources.scratch import scratch_broadcast, scratch_path, short_lived_scratch, stage
 
 BLOCK_ROWS = 1 << 18
 MERGE_FAN_IN = 256
@@ -40,11 +40,13 @@ def _answer_type(corpus: DataFrame) -> StructType:
 
 
 def _answer(queries: pa.Table, corpus: pa.Table, k: int, ranking: Ranking) -> pa.Table:
-    """The lists of the queries that visit one of this block's cells."""
-    queries = queries.filter(np.isin(to_matrix(queries["cells"]), corpus["cell"].unique()).any(axis=1))
+    """The lists that are not empty. Queries with a ``reach`` search the cells that they do not list."""
+    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
+    if reach is None:
+        queries = queries.filter(np.isin(to_matrix(queries["cells"]), corpus["cell"].unique()).any(axis=1))
     vectors, cells = to_matrix(queries["features"]), to_matrix(queries["cells"])
-    found = search_block(make_block(corpus, k), vectors, cells, k, ranking)
-    return pa.table({"query_key": queries["query_key"], "neighbours": found})
+    found = search_block(make_block(corpus, k), vectors, cells, k, ranking, reach)
+    return pa.table({"query_key": queries["query_key"], "neighbours": found}).filter(found.value_lengths().cast("bool"))
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
@@ -72,7 +74,7 @@ def search_by_scan(
     queries: pa.Table, corpus: DataFrame, k: int, ranking: Ranking, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """For few queries: broadcast them and read the corpus where it lies, without shuffling it."""
-    shared = corpus.sparkSession.sparkContext.broadcast(queries)
+    shared = scratch_broadcast(corpus.sparkSession, queries)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _gather(batches, block_rows):
@@ -82,6 +84,32 @@ def search_by_scan(
     return merge_answers(answers, corpus.rdd.getNumPartitions(), k)
 
 
+def search_other_cells(
+    queries: DataFrame, corpus: DataFrame, k: int, ranking: Ranking, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Make exact the ``neighbours`` that the queries have found in their own ``cells``.
+
+    Chunks of about ``block_rows`` queries are broadcast in turn and pass over the corpus where it lies. A task skips
+    the cells that cannot beat a query's k-th neighbour and reports only the few rows that do. So no vector is
+    shuffled, and the shuffle grows with the number of queries and not with queries times corpus.
+    """
+    spark = queries.sparkSession
+    queries = stage(queries, "first-neighbours")
+    n_chunks = math.ceil(queries.count() / block_rows) or 1
+    reach = f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach"
+    chunked = queries.selectExpr("query_key", "features", "cells", reach, f"pmod(hash(query_key), {n_chunks}) AS chunk")
+    chunks_path, better_path = scratch_path(spark, "chunks"), scratch_path(spark, "better-neighbours")
+    chunked.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(chunks_path)
+    chunks = spark.read.schema(chunked.schema).parquet(chunks_path)
+    for chunk in range(n_chunks):
+        with short_lived_scratch(spark):
+            own = chunks.where(f"chunk = {chunk}").drop("chunk").toArrow()
+            search_by_scan(own, corpus, k, ranking, block_rows).write.mode("append").parquet(better_path)
+    better = spark.read.schema(_answer_type(corpus)).parquet(better_path).withColumnRenamed("neighbours", "better")
+    best = f"slice(sort_array(concat(neighbours, coalesce(better, array()))), 1, {k}) AS neighbours"
+    return queries.join(better, "query_key", "left").selectExpr("query_key", best)
+
+
 def search_by_tiles(
     queries: DataFrame, corpus: DataFrame, cells_per_region: int, k: int, ranking: Ranking, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -89,7 +117,7 @@ def search_by_tiles(
 
     A region is a run of neighbouring cells, and a query goes only to the regions of its cells. Each region is cut
     into as many corpus blocks and query batches as its own counts need, so a crowded region makes more tiles
-    rather than a larger one. Exact search has a single cell, and so a single region.
+    rather than a larger one.
     """
     asking = queries.withColumn(
         "region", F.expr(f"explode(array_distinct(transform(cells, cell -> cell div {cells_per_region})))")
@@ -97,7 +125,7 @@ def search_by_tiles(
     placed = corpus.withColumn("region", F.expr(f"cell div {cells_per_region}"))
     n_batches = asking.groupBy("region").agg(*named(n_batches=f"ceil({_BATCHES_PER_BLOCK} * count(*) / {block_rows})"))
     n_blocks = placed.groupBy("region").agg(*named(n_blocks=f"ceil(count(*) / {block_rows})"))
-    # There are no more regions than cells, whose number has a fixed limit.
+    # There are no more regions than cells, whose number is the root of the corpus.
     first_tile = "sum(n_blocks * n_batches) OVER (ORDER BY region) - n_blocks * n_batches AS first_tile"
     regions = stage(n_blocks.join(n_batches, "region").selectExpr("*", first_tile), "regions")
     n_tiles, most_blocks = regions.selectExpr("sum(n_blocks * n_batches)", "max(n_blocks)").first()

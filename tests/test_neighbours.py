@@ -67,6 +67,19 @@ def test_single_precision_screening_loses_nothing(k, ranking):
     assert [[one["similarity"] for one in row] for row in found] == [list(s[at]) for s, at in zip(similarity, expected)]
 
 
+def test_the_other_cells_yield_exactly_the_rows_within_reach():
+    chance = np.random.default_rng(8)
+    centres, cells = chance.normal(size=(20, 3)), chance.integers(20, size=2000)
+    corpus, queries = centres[cells] + chance.normal(size=(2000, 3)) / 8, chance.normal(size=(300, 3))
+    visited, reach = chance.integers(20, size=(300, 2)), chance.uniform(0, 0.03, 300)
+    block = make_block(vector_table(corpus).append_column("cell", [cells]), 10)
+    found = search_block(block, queries, visited, 10, "nearest", reach).to_pylist()
+    similarity = cosines(queries, corpus)
+    similarity[(1 - similarity > reach[:, None]) | (visited[:, :, None] == cells).any(axis=1)] = np.nan
+    assert [[one["id"] for one in row] for row in found] == best_positions(similarity, 10)
+    assert {0, 10} < set(map(len, found))
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_exact_search_equals_brute_force(spark, plan):
     corpus, queries = awkward_vectors(1500, 3), awkward_vectors(500, 4)
