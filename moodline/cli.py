@@ -26,6 +26,7 @@ from moodline.plans import (
 )
 from moodline.session import build_session
 from moodline.sources.lines import open_lines
+from moodline.sources.scratch import short_lived_scratch
 from moodline.sources.tables import small_table
 from moodline.sources.versions import store_table
 
@@ -56,7 +57,7 @@ def _run_app(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_record(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return app.record_feed(spark, args.feed, args.output, args.progress, args.seconds)
+    return app.record_feed(spark, args.feed, args.output, args.progress, args.seconds, args.files)
 
 
 def _run_classify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -78,9 +79,14 @@ def _run_import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.name]
-    stores = args.output and "output" in inspect.signature(job).parameters
-    result = job(spark, args.data, output=args.output) if stores else job(spark, args.data)
-    return store_table(result, f"{args.output}/report") if args.output else result
+    accepted = inspect.signature(job).parameters
+    if args.models and "models" not in accepted:
+        raise SystemExit(f"{args.name} takes no model folder")
+    options = {name: getattr(args, name) for name in ("output", "models") if name in accepted}
+    if not args.output:
+        return job(spark, args.data, **options)
+    with short_lived_scratch(spark):
+        return store_table(job(spark, args.data, **options), f"{args.output}/report")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         listening.add_argument("--seconds", type=float, help="how long to follow the feed")
     for searching in (whole, classify):
         searching.add_argument("--recall", type=float, help="search neighbours approximately, finding this share")
-    for merging in (whole, compact):
+    for merging in (whole, record, compact):
         merging.add_argument("--files", type=int, default=1, help="the number of merged files (default: 1)")
 
     listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
@@ -116,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     job.add_argument("--data", required=True, help="the folder with the tables")
     job.add_argument("--output", help="where to keep the result and whatever the job stores")
+    job.add_argument("--models", help="a model folder to use instead of the data folder's pretrained tables")
     return parser
 
 

@@ -13,6 +13,9 @@ SEED = 42
 TRAIN_SHARE = 0.7
 FOLDS = 5
 
+# Names the rows for which ``is_train`` holds by default, in the cards of the models that are fitted on them.
+TRAIN_SIDE = f"training side of share {TRAIN_SHARE} and seed {SEED}"
+
 _LOTS = 1_000_000
 
 

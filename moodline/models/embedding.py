@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from moodline.functions.columns import named
 from moodline.operators.arrow import to_lists, to_matrix
 from moodline.operators.joins import broadcast_limit, measure, row_bytes_sql, salted_join, with_row_id
 from moodline.operators.vocabulary import count_words, lowest_count_within, one_row_per_token
-from moodline.sources.scratch import stage
+from moodline.sources.scratch import scratch_broadcast, stage, stage_outcome
 
 VECTOR_SIZE = 30
 
@@ -20,58 +24,53 @@ VECTOR_SIZE = 30
 class Embedding:
     """Word vectors, given as a stored table of unique ``word`` and ``vector``.
 
-    A vocabulary within the broadcast limit is looked up inside each task, which needs no shuffle and works on
-    streams. Of a larger one, the words that the rows at hand use most are broadcast, and only the occurrences of
-    the others are shuffled to their vectors. That works on tables and on the batches of a stream.
+    A vocabulary within the broadcast limit is looked up inside each task, which needs no shuffle. Of a larger one,
+    the words that the rows at hand use most are broadcast, and only the occurrences of the others are shuffled to
+    their vectors. Both ways give the same features.
     """
 
     def __init__(self, vectors: DataFrame):
+        spark = vectors.sparkSession
         self.vectors = vectors.select("word", "vector")
         self.n_words, n_bytes = measure(self.vectors)
-        self._limit = broadcast_limit(vectors.sparkSession)
-        self._all_words = _SharedWords(self.vectors, VECTOR_SIZE) if n_bytes <= self._limit else None
+        self._limit, self._all_words = broadcast_limit(spark), None
+        if n_bytes <= self._limit:
+            self._all_words = _SharedWords(self.vectors, VECTOR_SIZE, spark.sparkContext.broadcast)
         self.size = self._all_words.size if self._all_words else len(self.vectors.first().vector)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features``: the sum of the known ``tokens``' vectors over the number of all tokens, in doubles.
 
-        A text without a known token gets the zero vector.
+        A text without a known token gets the zero vector. ``rows`` is a table or one batch of a stream, whatever the
+        embedding's size, so that a job does not stop working when its vocabulary grows.
         """
+        if rows.isStreaming:
+            raise TypeError("embed a stream batch by batch, for example through streaming.classify.transform_feed")
         if self._all_words:
             return rows.withColumn("features", self._all_words.mean_vector())
-        sums = ", ".join(f"sum(vector[{feature}])" for feature in range(self.size))
-        frequent, rows = self._split_vocabulary(rows, rare_total=f"array({sums})")
-        return rows.withColumn("features", frequent.mean_vector("_rare")).drop("_rare")
+        return stage_outcome(rows.sparkSession, "features", partial(self._join_features, rows))
 
-    def with_known_count(self, rows: DataFrame) -> DataFrame:
-        """Add ``n_known``: how many of the ``tokens`` have a vector, repeats included."""
-        if self._all_words:
-            return rows.withColumn("n_known", self._all_words.known_count())
-        frequent, rows = self._split_vocabulary(rows, rare_total="count(*)")
-        return rows.withColumn("n_known", frequent.known_count() + F.zeroifnull("_rare")).drop("_rare")
-
-    def _split_vocabulary(self, rows: DataFrame, rare_total: str) -> tuple[_SharedWords, DataFrame]:
-        """The frequent words, and the rows with ``_rare``: the SQL ``rare_total`` of their other known tokens."""
-        if rows.isStreaming:
-            raise ValueError("this embedding is too large to broadcast; apply it to each batch of the stream")
+    def _join_features(self, rows: DataFrame) -> DataFrame:
         rows = stage(with_row_id(rows, "_row"), "texts")
         used = stage(count_words(rows).join(self.vectors, "word"), "used-words")
         is_frequent = used["n_occurrences"] >= lowest_count_within(used, row_bytes_sql(self.vectors), self._limit)
         frequent, rare = (used.where(side).select("word", "vector") for side in (is_frequent, ~is_frequent))
         others = one_row_per_token(rows, "_row").join(F.broadcast(frequent.select("word")), "word", "left_anti")
-        totals = salted_join(others, rare, ["word"]).groupBy("_row").agg(*named(_rare=rare_total))
-        return _SharedWords(frequent, self.size), rows.join(totals, "_row", "left").drop("_row")
+        sums = ", ".join(f"sum(vector[{feature}])" for feature in range(self.size))
+        totals = salted_join(others, rare, ["word"]).groupBy("_row").agg(*named(_rare=f"array({sums})"))
+        features = _SharedWords(frequent, self.size, partial(scratch_broadcast, rows.sparkSession)).mean_vector("_rare")
+        return rows.join(totals, "_row", "left").withColumn("features", features).drop("_row", "_rare")
 
 
 class _SharedWords:
     """Word vectors of a checked size, broadcast as each word's position and one array of values per feature."""
 
-    def __init__(self, vectors: DataFrame, size_if_empty: int):
+    def __init__(self, vectors: DataFrame, size_if_empty: int, broadcast: Callable[[object], Broadcast]):
         table = vectors.toArrow().sort_by("word")
         positions = {word: position for position, word in enumerate(table["word"].to_pylist())}
         values = to_matrix(table["vector"]).T.copy() if positions else np.zeros((size_if_empty, 0))
         self.size = len(values)
-        self._shared = vectors.sparkSession.sparkContext.broadcast((positions, values))
+        self._shared = broadcast((positions, values))
 
     def mean_vector(self, *other_sums: str) -> Column:
         """The mean over ``tokens``. ``other_sums`` name columns with vector sums found elsewhere, or null."""
@@ -88,17 +87,6 @@ class _SharedWords:
 
         return mean_vector("tokens", *other_sums)
 
-    def known_count(self) -> Column:
-        """How many of the ``tokens`` are among these words."""
-        shared = self._shared
-
-        @F.arrow_udf("bigint")
-        def known_count(tokens: pa.Array) -> pa.Array:
-            text, _ = _known_tokens(tokens, shared.value[0])
-            return pa.array(np.bincount(text, minlength=len(tokens)))
-
-        return known_count("tokens")
-
 
 def _known_tokens(tokens: pa.ListArray, positions: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and word position of every known token, sorted so that word order cannot affect a sum."""

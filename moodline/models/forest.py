@@ -19,6 +19,9 @@ from moodline.sources.tables import SCHEMAS, small_table
 # Every task holds the whole forest, at 32 bytes a node. The default setting has at most 61,410 nodes.
 MAX_NODES = 4_000_000
 
+# Each row's current nodes are saved to the shared folder this often, so a lost executor replays only a few levels.
+_PASSES_PER_CHECKPOINT = 6
+
 # Tells MLlib that there are two classes, which saves it a pass and holds even if a fold lacks one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -66,6 +69,7 @@ class Forest:
 
 def grow_trees(examples: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = SEED) -> DataFrame:
     """Fit a forest on ``label`` and ``features``, and return it as a ``forest_trees`` table."""
+    saved = scratch_path(examples.sparkSession, "forest")
     # MLlib draws rows and tracks their nodes by position, so a recomputed partition must come in the same order.
     vectors = examples.sortWithinPartitions(F.expr("features[0]"), "features", "label").select(
         F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
@@ -79,10 +83,9 @@ def grow_trees(examples: DataFrame, setting: ForestSetting = ForestSetting(), se
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
     ).fit(vectors)
-    saved = scratch_path(examples.sparkSession, "forest")
     model.save(saved)
     return read_mllib_trees(examples.sparkSession, saved)
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.models.forest import read_mllib_trees
 from moodline.models.logistic import LogisticModel, weights_table
 from moodline.models.store import Fitted, ModelStore, Stored
-from moodline.models.word2vec import vectors_table
 from moodline.sources import files
 
 
@@ -25,7 +25,8 @@ def import_mllib_models(store: ModelStore, word2vec: str, logreg: str, forest: s
     regression = LogisticRegressionModel.load(_chosen_model(spark, logreg))
     weights = weights_table(spark, LogisticModel(np.r_[regression.intercept, regression.coefficients.toArray()]))
     trees = read_mllib_trees(spark, _chosen_model(spark, forest))
-    embedding = store.adopt_embedding(vectors_table(Word2VecModel.load(word2vec)))
+    vectors = Word2VecModel.load(word2vec).getVectors()
+    embedding = store.adopt_embedding(vectors.withColumn("vector", vector_to_array(vectors["vector"], "float32")))
 
     def save(kind: str, table: DataFrame, path: str) -> Stored:
         return store.save(kind, Fitted(table, n_rows=0, parameters={"imported_from": path}), embedding.card.uid)

@@ -14,12 +14,11 @@ from moodline.functions.scores import TIE_DECIMALS, predict
 from moodline.models.embedding import Embedding
 from moodline.models.forest import Forest
 from moodline.models.logistic import LogisticModel
-from moodline.models.store import CLASSIFIERS, ModelStore, load_model
+from moodline.models.store import CLASSIFIERS, ModelStore, Stored, load_model
 from moodline.operators.arrow import to_matrix
 from moodline.operators.cleaning import with_tokens
 from moodline.operators.curves import evaluate_at_best_threshold, exact_curve
 from moodline.session import run_together
-from moodline.sources.scratch import stage
 from moodline.sources.tables import read_stop_words
 
 
@@ -28,7 +27,7 @@ class Scorer:
     """A stop list, an embedding and the classifiers fitted on it, by name.
 
     With an embedding that fits the broadcast limit, every method but ``evaluate`` maps rows to rows without a
-    shuffle, on tables and streams alike.
+    shuffle.
     """
 
     stop_words: Collection[str]
@@ -36,18 +35,30 @@ class Scorer:
     classifiers: Mapping[str, LogisticModel | Forest]
 
     @classmethod
-    def pretrained(cls, spark: SparkSession, folder: str, classifiers: Sequence[str] = CLASSIFIERS) -> Scorer:
-        """Load from a folder with the tables ``stop_words``, ``word_vectors`` and those of the classifiers."""
+    def pretrained(
+        cls, spark: SparkSession, folder: str, classifiers: Sequence[str] = CLASSIFIERS, models: str | None = None
+    ) -> Scorer:
+        """Load a data folder's ``stop_words``, with its model tables or else with those in the store ``models``."""
+        if models:
+            return cls.from_store(ModelStore(spark, models), read_stop_words(spark, folder), classifiers)
         loads = [partial(load_model, spark, folder, kind) for kind in ("embedding", *classifiers)]
-        stop_words, embedding, *models = run_together(spark, partial(read_stop_words, spark, folder), *loads)
-        return cls(stop_words, embedding, dict(zip(classifiers, models)))
+        stop_words, embedding, *loaded = run_together(spark, partial(read_stop_words, spark, folder), *loads)
+        return cls(stop_words, embedding, dict(zip(classifiers, loaded)))
 
     @classmethod
-    def from_store(cls, store: ModelStore, stop_words: Collection[str]) -> Scorer:
+    def from_store(
+        cls, store: ModelStore, stop_words: Collection[str], classifiers: Sequence[str] = CLASSIFIERS
+    ) -> Scorer:
         """Load a store's newest embedding and the classifiers that rest on it."""
         embedding = store.require("embedding")
-        classifiers = {kind: store.require(kind, embedding.card.uid).model for kind in CLASSIFIERS}
-        return cls(stop_words, embedding.model, classifiers)
+        resting = {kind: store.require(kind, embedding.card.uid) for kind in classifiers}
+        return cls.of({"embedding": embedding, **resting}, stop_words)
+
+    @classmethod
+    def of(cls, models: Mapping[str, Stored], stop_words: Collection[str]) -> Scorer:
+        """Load stored models that are given by kind."""
+        loaded = {kind: stored.model for kind, stored in models.items()}
+        return cls(stop_words, loaded.pop("embedding"), loaded)
 
     def embed(self, rows: DataFrame, flags: bool = False) -> DataFrame:
         """Add ``tokens`` and ``features`` to rows with ``text``, and on request the style flags."""
@@ -80,8 +91,7 @@ class Scorer:
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """Per ``model``, the best threshold on scored rows with a ``label``, its quality and both areas."""
-        pairs = stage(self.by_model(scored, "label").drop("prediction"), "scores")
-        return evaluate_at_best_threshold(exact_curve(pairs, ["model"]), ["model"])
+        return evaluate_at_best_threshold(exact_curve(self.by_model(scored, "label"), ["model"]), ["model"])
 
 
 def score_with_both(rows: DataFrame, first: Scorer, second: Scorer) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
@@ -25,6 +26,9 @@ CLASSIFIERS = ("logreg", "forest")
 TABLES = {"embedding": "word_vectors", "logreg": "logreg_weights", "forest": "forest_trees"}
 FROM_TABLE = {"embedding": Embedding, "logreg": to_logistic, "forest": to_forest}
 
+# What a card says of the rows that a model was fitted on, besides the name of one side of a split.
+ALL_ROWS, UNKNOWN_ROWS = "all rows", "unknown"
+
 _CARD = "card.json"
 
 
@@ -45,7 +49,10 @@ class Fitted:
 
 @dataclass(frozen=True)
 class ModelCard:
-    """``uid`` names one fit, and ``embedding_uid`` the embedding that it rests on. An embedding names itself."""
+    """``uid`` names one fit, and ``embedding_uid`` the embedding that it rests on. An embedding names itself.
+
+    ``split`` says which rows of the corpus it has seen, and ``tuned`` whether a search chose its ``parameters``.
+    """
 
     uid: str
     embedding_uid: str
@@ -53,6 +60,8 @@ class ModelCard:
     n_rows: int
     parameters: dict
     trials: list[dict]
+    split: str = UNKNOWN_ROWS
+    tuned: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,22 +90,36 @@ class ModelStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def find(self, kind: str, embedding_uid: str | None = None) -> Stored | None:
-        """The newest complete version, or with ``embedding_uid`` the newest that rests on that embedding."""
-        for version in reversed(all_versions(self.spark, f"{self.folder}/{kind}")):
-            stored = self._open(kind, version)
-            if stored and embedding_uid in (None, stored.card.embedding_uid):
+    def _versions(self, kind: str) -> Iterator[Stored]:
+        """The complete versions, newest first."""
+        folders = reversed(all_versions(self.spark, f"{self.folder}/{kind}"))
+        return filter(None, (self._open(kind, folder) for folder in folders))
+
+    def find(self, kind: str, embedding_uid: str | None = None, **facts: object) -> Stored | None:
+        """The newest complete version that rests on the given embedding, if any, and whose card has the ``facts``."""
+        for stored in self._versions(kind):
+            has_facts = all(getattr(stored.card, name) == value for name, value in facts.items())
+            if has_facts and embedding_uid in (None, stored.card.embedding_uid):
                 return stored
         return None
 
+    def newest_set(self) -> dict[str, Stored] | None:
+        """By kind, the newest embedding on which both classifiers are completely stored, and those classifiers."""
+        for embedding in self._versions("embedding"):
+            models = {"embedding": embedding, **{kind: self.find(kind, embedding.card.uid) for kind in CLASSIFIERS}}
+            if all(models.values()):
+                return models
+        return None
+
     def require(self, kind: str, embedding_uid: str | None = None) -> Stored:
         """Like ``find``, but a missing model is an error."""
         stored = self.find(kind, embedding_uid)
         if stored is None:
-            raise FileNotFoundError(f"{self.folder} holds no usable {kind} model; train one first")
+            resting = f" that rests on {embedding_uid}" if embedding_uid else ""
+            raise FileNotFoundError(f"{self.folder} holds no usable {kind} model{resting}; train one first")
         return stored
 
-    def save(self, kind: str, fitted: Fitted, embedding_uid: str | None = None) -> Stored:
+    def save(self, kind: str, fitted: Fitted, embedding_uid: str | None = None, split: str = UNKNOWN_ROWS) -> Stored:
         """Store a new version and return the stored copy."""
         uid = f"{kind}-{uuid.uuid4().hex[:12]}"
 
@@ -104,7 +127,8 @@ class ModelStore:
             table = table_path(folder, TABLES[kind])
             fitted.table.hint("rebalance").write.parquet(table)
             size = files.total_bytes(self.spark, table)
-            card = ModelCard(uid, embedding_uid or uid, size, fitted.n_rows, fitted.parameters, fitted.trials)
+            facts = (fitted.n_rows, fitted.parameters, fitted.trials, split, bool(fitted.trials))
+            card = ModelCard(uid, embedding_uid or uid, size, *facts)
             files.write_text(self.spark, f"{folder}/{_CARD}", json.dumps(asdict(card), indent=2))
 
         return replace(self._open(kind, publish_version(self.spark, f"{self.folder}/{kind}", write)), is_new=True)

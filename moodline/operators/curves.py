@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from moodline.functions.columns import named
 from moodline.functions.scores import TIE_DECIMALS, count_below, is_label, is_score, nearest_threshold
 from moodline.operators.confusion import with_quality
-from moodline.operators.groups import for_sketching
 from moodline.operators.joins import Lookup
+from moodline.operators.sketches import quantiles
 from moodline.session import shuffle_partitions
+from moodline.sources.scratch import stage
 
 COARSE_POINTS = 1000
 
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
+_MAX_SLICES = 16_000
 
 # Each point's trapezoid. The point before it is its running counts less its own, so no neighbouring row is needed.
 _PRECISION = "tp / (tp + fp)"
@@ -40,51 +41,58 @@ def usable_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where(is_score(pairs["score"]) & is_label(pairs["label"]))
 
 
-def _count_classes(pairs: DataFrame, *by: str) -> DataFrame:
+def count_classes(pairs: DataFrame, *by: str) -> DataFrame:
+    """``n_positive`` and ``n_negative`` per group."""
     return pairs.groupBy(*by).agg(*named(n_positive="count_if(label = 1)", n_negative="count_if(label = 0)"))
 
 
+def _add_counts(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(*named(n_positive="sum(n_positive)", n_negative="sum(n_negative)"))
+
+
 def _sum_over(column: str, partition: Sequence[str], descending: str | None = None) -> str:
     frame = f"ORDER BY {descending} DESC ROWS UNBOUNDED PRECEDING" if descending else ""
     return f"sum({column}) OVER (PARTITION BY {', '.join(partition)} {frame})"
 
 
-def _score_slice(pairs: DataFrame) -> Column:
-    """Numbers ranges of scores that hold equally many pairs. The borders affect balance only, never a result."""
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(pairs.sparkSession), _MAX_SLICES)
-    shares = [at / slices for at in range(1, slices)]
-    borders = sorted({0.0, *for_sketching(pairs).approxQuantile("score", shares, 0.25 / slices)})
+def _score_slice(counts: DataFrame) -> Column:
+    """Numbers ranges of scores that hold equally many points. The borders affect balance only, never a result."""
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(counts.sparkSession), _MAX_SLICES)
+    found = quantiles(counts, [], "score", [at / slices for at in range(1, slices)], 4 * slices).first()
+    borders = sorted({0.0, *(found.quantiles if found else ())})
     return count_below(f"array({', '.join(f'{border!r}D' for border in borders)})", "score", len(borders))
 
 
 def exact_curve(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The curve with a point at every distinct score. ``pairs`` is read three times, so store costly ones first.
+    """The curve with a point at every distinct score. ``pairs`` is read once."""
+    return curve_of_counts(count_classes(pairs, *keys, "score"), keys)
+
+
+def curve_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The curve through ``n_positive`` and ``n_negative``, given once per group and score.
 
     A running sum over a whole group would sort the largest model's scores in one task. Instead the scores are cut
     into slices at their quantiles, sums run within a slice, and the totals of all higher slices are added.
     """
-    sliced = pairs.withColumn("slice", _score_slice(pairs))
+    counts = stage(counts, "score-counts")
+    sliced = counts.withColumn("slice", _score_slice(counts))
     part = [*keys, "slice"]
-    offsets = _count_classes(sliced, *part).selectExpr(
+    offsets = _add_counts(sliced, *part).selectExpr(
         *part,
         f"{_sum_over('n_positive', keys, 'slice')} - n_positive AS positive_above",
         f"{_sum_over('n_negative', keys, 'slice')} - n_negative AS negative_above",
         f"{_sum_over('n_positive', keys)} AS all_positive",
         f"{_sum_over('n_negative', keys)} AS all_negative",
     )
-    return (
-        _count_classes(sliced, *part, "score")
-        .join(offsets, part)
-        .selectExpr(
-            *keys,
-            "score",
-            "n_positive",
-            "n_negative",
-            f"positive_above + {_sum_over('n_positive', part, 'score')} AS tp",
-            f"negative_above + {_sum_over('n_negative', part, 'score')} AS fp",
-            "all_positive",
-            "all_negative",
-        )
+    return sliced.join(offsets, part).selectExpr(
+        *keys,
+        "score",
+        "n_positive",
+        "n_negative",
+        f"positive_above + {_sum_over('n_positive', part, 'score')} AS tp",
+        f"negative_above + {_sum_over('n_negative', part, 'score')} AS fp",
+        "all_positive",
+        "all_negative",
     )
 
 
@@ -95,15 +103,14 @@ def coarse_curve(pairs: DataFrame, keys: Sequence[str], points: int = COARSE_POI
     them however narrow the scores or rare the positives. Each cut is also a point of its own, which keeps the jump
     at a heavily tied score exact. ``score`` in the result is the point's position. ``pairs`` is read twice.
     """
-    shares = ", ".join(f"{at / points}D" for at in range(points + 1))
-    quantiles = named(cuts=f"array_distinct(percentile_approx(score, array({shares}), {4 * points}))")
-    cuts = Lookup(for_sketching(pairs.where("label = 1")).groupBy(*keys).agg(*quantiles), *keys)
+    found = quantiles(pairs.where("label = 1"), keys, "score", [at / points for at in range(points + 1)], 4 * points)
+    cuts = Lookup(found.selectExpr(*keys, "array_distinct(quantiles) AS cuts"), *keys)
     placed = (
         cuts.join(pairs, "left")
         .withColumn("below", count_below("cuts", "score", points + 1))
         .selectExpr(*keys, "label", "2 * below + int(get(cuts, below) <=> score) AS score")
     )
-    return _count_classes(placed, *keys, "score").selectExpr(
+    return count_classes(placed, *keys, "score").selectExpr(
         "*",
         f"{_sum_over('n_positive', keys, 'score')} AS tp",
         f"{_sum_over('n_negative', keys, 'score')} AS fp",
@@ -176,7 +183,11 @@ def evaluate_at_best_threshold(curve: DataFrame, keys: Sequence[str]) -> DataFra
     return with_quality(chosen.select(*keys, "best.*", *_AREAS))
 
 
-def pairs_of_other_folds(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each ``fold`` of a group, the group's pairs from all its other folds."""
-    folds = Lookup(pairs.select(*keys, "fold").distinct(), *keys)
-    return folds.join(pairs.withColumnRenamed("fold", "own_fold")).where("fold != own_fold").drop("own_fold")
+def counts_of_other_folds(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From counts per group, ``fold`` and score, those of all other folds together: the total less the fold's own."""
+    folds = Lookup(counts.groupBy(*keys).agg(*named(folds="collect_set(fold)")), *keys)
+    own = "map_from_entries(collect_list(struct(fold, struct(n_positive, n_negative))))"
+    totals = counts.groupBy(*keys, "score").agg(*named(positive="sum(n_positive)", negative="sum(n_negative)", own=own))
+    others = (f"{side} - coalesce(own[fold].n_{side}, 0) AS n_{side}" for side in ("positive", "negative"))
+    per_fold = folds.join(totals).selectExpr("*", "explode(folds) AS fold")
+    return per_fold.selectExpr(*keys, "fold", "score", *others).where("n_positive + n_negative > 0")

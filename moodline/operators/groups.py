@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from moodline.functions.columns import named
 from moodline.session import shuffle_partitions
 
-MAX_SKETCH_TASKS = 8192
-
 
 def aggregate_variants(
     rows: DataFrame, name: str, variants: Mapping[str | int | float, Mapping[str, str]], by: Sequence[str] = ()
@@ -47,8 +45,3 @@ def tally_rows(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return rows.groupBy(*rows.columns).agg(*named(n_rows="count(*)")).repartition(n_tasks)
-
-
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Limit the partitions without a shuffle, because one task merges the sketches that they make of a group."""
-    return rows.coalesce(max(MAX_SKETCH_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

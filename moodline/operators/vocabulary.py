@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from moodline.functions.columns import named
-from moodline.operators.groups import first_per_group, for_sketching
+from moodline.operators.groups import first_per_group
+from moodline.operators.joins import Lookup
+from moodline.operators.sketches import merge_in_two_levels
 from moodline.sources.scratch import stage
 
 # 2 ** 14 hashes per sketch give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
-# A count is off by at most 3.5 / 16,384 of all tokens, about 0.02%.
-_TRACKED_WORDS = 12_000
-
 
 def one_row_per_token(texts: DataFrame, *keep: str) -> DataFrame:
     """``keep`` and ``word``. For a plain ``explode``, Catalyst would add a filter that cleans every text again."""
@@ -55,11 +54,11 @@ def vocabulary_growth(texts: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes, so its estimate does not depend on order or on repeats. The running
     union goes over one small sketch per day.
     """
-    daily = (
-        for_sketching(texts)
-        .selectExpr("day", "explode_outer(tokens) AS word")
-        .groupBy("day")
-        .agg(*named(n_tokens="count(word)", sketch=f"theta_sketch_agg(word, {_DISTINCT_SKETCH_BITS})"))
+    daily = merge_in_two_levels(
+        texts.selectExpr("day", "explode_outer(tokens) AS word"),
+        ["day"],
+        build={"n_tokens": "count(word)", "sketch": f"theta_sketch_agg(word, {_DISTINCT_SKETCH_BITS})"},
+        merge={"n_tokens": "sum(n_tokens)", "sketch": f"theta_union_agg(sketch, {_DISTINCT_SKETCH_BITS})"},
     )
     so_far = f"theta_union_agg(sketch, {_DISTINCT_SKETCH_BITS}) OVER (ORDER BY day ROWS UNBOUNDED PRECEDING)"
     return daily.selectExpr(
@@ -71,17 +70,18 @@ def vocabulary_growth(texts: DataFrame) -> DataFrame:
 
 
 def frequent_words(texts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """The ``n`` most frequent words per group: ``word_rank``, ``word``, ``n_estimated`` and exact ``n_tokens``.
+    """The ``n`` most frequent words per group: ``word_rank``, ``word``, ``n_estimated`` and ``n_tokens``.
 
-    Sketches of fixed size replace a shuffle of the vocabulary. A sketch names only words that stand out from its
-    error, so if a group has fewer than ``n`` of those, the words are counted exactly instead.
+    The counts are exact. A sketch names only words that stand out from its error, and so could not always list ``n``.
     """
-    words = one_row_per_token(texts, *keys)
-    sketch = named(n_tokens="count(*)", top=f"approx_top_k(word, {n}, {_TRACKED_WORDS})")
-    summary = stage(for_sketching(words).groupBy(*keys).agg(*sketch), "top-words")
-    if summary.where(f"size(top) < {n}").isEmpty():
-        counts = summary.selectExpr(*keys, "inline(top) AS (word, n_estimated)")
-    else:
-        counts = words.groupBy(*keys, "word").agg(*named(n_estimated="count(*)"))
+    counts = stage(one_row_per_token(texts, *keys).groupBy(*keys, "word").agg(*named(n_estimated="count(*)")), "counts")
+    totals = counts.groupBy(*keys).agg(*named(n_tokens="sum(n_estimated)"))
     ranked = first_per_group(counts, keys, "n_estimated DESC, word", n, "word_rank")
-    return ranked.join(summary, list(keys)).select(*keys, "word_rank", "word", "n_estimated", "n_tokens")
+    return ranked.join(totals, list(keys)).select(*keys, "word_rank", "word", "n_estimated", "n_tokens")
+
+
+def count_known(texts: DataFrame, words: DataFrame, *keys: str) -> DataFrame:
+    """Per text, which ``keys`` identify: ``n_tokens``, and ``n_known`` of them that are among the distinct words."""
+    known = Lookup(words.selectExpr("word", "true AS is_known"), "word")
+    tokens = known.join(texts.selectExpr(*keys, "explode_outer(tokens) AS word"), "left")
+    return tokens.groupBy(*keys).agg(*named(n_tokens="count(word)", n_known="count(is_known)"))

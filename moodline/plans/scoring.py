@@ -1,4 +1,7 @@
-"""Scoring tables with the pretrained embedding, logistic regression and forest of the data folder."""
+"""Scoring tables with the pretrained embedding, logistic regression and forest of the data folder.
+
+``models`` names a model folder whose newest models are to be used instead.
+"""
 
 from __future__ import annotations
 
@@ -28,22 +31,22 @@ def embed_documents(spark: SparkSession, data_dir: str, output: str | None = Non
     return values.selectExpr("item_id", "pos + 1 AS feature_no", "col AS value")
 
 
-def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_sentiment(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Both classifiers' scores and predictions for every non-empty line of the feed."""
-    scored = Scorer.pretrained(spark, data_dir).score(read_feed(spark, data_dir))
+    scored = Scorer.pretrained(spark, data_dir, models=models).score(read_feed(spark, data_dir))
     return scored.select("line_id", "score_logreg", "score_forest", "pred_logreg", "pred_forest")
 
 
-def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier's best threshold on the labelled corpus, which it has never seen, and its quality there."""
-    scorer = Scorer.pretrained(spark, data_dir)
+def evaluate_stored_models(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Each classifier's best threshold on the labelled corpus, which it must not have seen, and its quality there."""
+    scorer = Scorer.pretrained(spark, data_dir, models=models)
     evaluated = scorer.evaluate(scorer.score(read_labelled(spark, data_dir)))
     return evaluated.select("model", "threshold", *OUTCOMES, *QUALITY, "pr_area")
 
 
-def predict_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_tuned_threshold(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Classify the feed at thresholds tuned on the labelled corpus, and mark where that differs from cutting at 0.5."""
-    scorer = Scorer.pretrained(spark, data_dir)
+    scorer = Scorer.pretrained(spark, data_dir, models=models)
     tuned = dict(scorer.evaluate(scorer.score(read_labelled(spark, data_dir))).select("model", "threshold").collect())
     cases = " ".join(f"WHEN '{name}' THEN {tuned.get(name, DEFAULT_THRESHOLD)!r}D" for name in scorer.classifiers)
     scores = scorer.by_model(scorer.score(read_feed(spark, data_dir)), "line_id")
@@ -52,24 +55,24 @@ def predict_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.withColumns({"prediction": prediction, "changed": prediction != predict(cut["score"])})
 
 
-def metrics_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_flags(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Each classifier's quality for every combination of mention, stretched letters and exclamation mark."""
-    scorer = Scorer.pretrained(spark, data_dir)
+    scorer = Scorer.pretrained(spark, data_dir, models=models)
     scored = scorer.score(read_labelled(spark, data_dir), flags=True)
     counts = count_outcomes(scored, prediction_columns(*scorer.classifiers), by=FLAGS)
     return with_quality(counts.select("model", *FLAGS, *OUTCOMES))
 
 
-def worst_errors(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+def worst_errors(spark: SparkSession, data_dir: str, n: int = 100, models: str | None = None) -> DataFrame:
     """Per classifier and label, the ``n`` tweets that it gets most confidently wrong. Many are mislabelled."""
-    scorer = Scorer.pretrained(spark, data_dir)
+    scorer = Scorer.pretrained(spark, data_dir, models=models)
     scores = scorer.by_model(scorer.score(read_labelled(spark, data_dir)), "item_id", "label", "text")
     wrong, most_confident = scores.where("prediction != label"), "if(label = 0, -score, score), item_id"
     ranked = first_per_group(wrong, ["model", "label"], most_confident, n, "error_rank")
     return ranked.select("model", "label", "error_rank", "item_id", "text", "score")
 
 
-def top_mentions_by_day(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_mentions_by_day(spark: SparkSession, data_dir: str, n: int = 10, models: str | None = None) -> DataFrame:
     """Each day's ``n`` most mentioned handles, and how positive the lines about them are.
 
     Handles are ranked first, by counts alone. Only the distinct texts about the winners are shuffled and scored.
@@ -80,7 +83,7 @@ def top_mentions_by_day(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     )
     counts = mentions.groupBy("day", "handle").agg(*named(n_lines="count(*)"))
     top = Lookup(first_per_group(counts, ["day"], "n_lines DESC, handle", n, "handle_rank"), "day", "handle")
-    scored = Scorer.pretrained(spark, data_dir).score(tally_rows(top.join(mentions)))
+    scored = Scorer.pretrained(spark, data_dir, models=models).score(tally_rows(top.join(mentions)))
     return scored.groupBy("day", "handle_rank", "handle", "n_lines").agg(
         *named(
             n_texts="count(*)",

@@ -10,8 +10,8 @@ from moodline.functions.columns import named
 from moodline.functions.scores import DEFAULT_THRESHOLD, TIE_DECIMALS, nearest_threshold, positive_score, predict
 from moodline.operators import curves
 from moodline.operators.confusion import OUTCOMES, QUALITY, count_outcomes, with_quality
-from moodline.operators.groups import for_sketching
 from moodline.operators.joins import Lookup
+from moodline.operators.sketches import quantiles
 from moodline.sources.scratch import stage
 from moodline.sources.tables import read_table
 
@@ -86,11 +86,10 @@ def ranking_areas_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of each model's scores per true class, right to within 0.1% of the rows."""
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    summary = named(n_pairs="count(*)", scores=f"percentile_approx(score, array({shares}), 1000)")
-    groups = for_sketching(_pairs(spark, data_dir)).groupBy("model", "label").agg(*summary)
-    each = f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), scores)) AS (percentile, score)"
-    return groups.selectExpr("*", each).select("model", "label", "percentile", "n_pairs", "score")
+    shares = [percentile / 100 for percentile in percentiles]
+    groups = quantiles(_pairs(spark, data_dir), ["model", "label"], "score", shares, size=4000)
+    each = f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), quantiles)) AS (percentile, score)"
+    return groups.selectExpr("*", each).selectExpr("model", "label", "percentile", "n_values AS n_pairs", "score")
 
 
 def positive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +111,9 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return positive_probability(spark, data_dir).where("score IS NOT NULL").join(labels, "item_id")
 
 
-def _fold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(attach_labels(spark, data_dir).drop("item_id"), "pairs")
-
-
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each setting's ROC area across the folds of a saved search, and each model's winner."""
-    folds = curves.areas(curves.exact_curve(_fold_pairs(spark, data_dir), _FOLD), _FOLD)
+    folds = curves.areas(curves.exact_curve(attach_labels(spark, data_dir), _FOLD), _FOLD)
     settings = folds.groupBy(*_SETTING).agg(
         *named(
             n_pairs="sum(n_pairs)",
@@ -134,8 +129,13 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_cross_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's quality at a threshold that was tuned on the other folds, and so has not seen it."""
-    pairs = _fold_pairs(spark, data_dir)
-    elsewhere = curves.exact_curve(curves.pairs_of_other_folds(pairs, _SETTING), _FOLD)
+    counts = stage(curves.count_classes(attach_labels(spark, data_dir), *_FOLD, "score"), "fold-counts")
+    elsewhere = curves.curve_of_counts(curves.counts_of_other_folds(counts, _SETTING), _FOLD)
     thresholds = Lookup(curves.evaluate_at_best_threshold(elsewhere, _FOLD).select(*_FOLD, "threshold"), *_FOLD)
-    counts = count_outcomes(thresholds.join(pairs), {"tuned": "int(score > threshold)"}, "cut", [*_FOLD, "threshold"])
-    return with_quality(counts.drop("cut", "n_missing"))
+    outcomes = named(
+        tp="sum(if(score > threshold, n_positive, 0))",
+        fp="sum(if(score > threshold, n_negative, 0))",
+        fn="sum(if(score > threshold, 0, n_positive))",
+        tn="sum(if(score > threshold, 0, n_negative))",
+    )
+    return with_quality(thresholds.join(counts).groupBy(*_FOLD, "threshold").agg(*outcomes))

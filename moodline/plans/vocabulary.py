@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from moodline.functions.clock import utc_day
 from moodline.functions.columns import named
 from moodline.models.scoring import Scorer
-from moodline.models.store import load_model
 from moodline.models.word2vec import MIN_COUNT
 from moodline.operators.cleaning import with_tokens
-from moodline.operators.vocabulary import count_words, frequent_words, vocabulary_growth, word_statistics
+from moodline.operators.vocabulary import count_known, count_words, frequent_words, vocabulary_growth, word_statistics
 from moodline.sources.feeds import read_feed
 from moodline.sources.tables import read_stop_words, read_table, read_tweets
 
 
 def _daily_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_tokens(read_feed(spark, data_dir), read_stop_words(spark, data_dir))
-    return lines.select(utc_day(lines["received_at"]).alias("day"), "tokens")
+    return lines.select("line_id", utc_day(lines["received_at"]).alias("day"), "tokens")
 
 
 def vocabulary_counts(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
@@ -30,15 +29,15 @@ def vocabulary_counts(spark: SparkSession, data_dir: str, min_count: int = MIN_C
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of the feed's tokens that have a vector, and the lines of which nothing is understood."""
-    lines = load_model(spark, data_dir, "embedding").with_known_count(_daily_tokens(spark, data_dir))
+    lines = count_known(_daily_tokens(spark, data_dir), read_table(spark, data_dir, "word_vectors"), "day", "line_id")
     return lines.groupBy("day").agg(
         *named(
             n_lines="count(*)",
-            n_tokens="sum(size(tokens))",
+            n_tokens="sum(n_tokens)",
             n_known="sum(n_known)",
-            coverage="try_divide(sum(n_known), sum(size(tokens)))",
-            n_without_tokens="count_if(size(tokens) = 0)",
-            n_all_unknown="count_if(size(tokens) > 0 AND n_known = 0)",
+            coverage="try_divide(sum(n_known), sum(n_tokens))",
+            n_without_tokens="count_if(n_tokens = 0)",
+            n_all_unknown="count_if(n_tokens > 0 AND n_known = 0)",
         )
     )
 
@@ -62,6 +61,6 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """Estimates of the most frequent words in the lines that the logistic regression finds positive and negative."""
+    """The most frequent words in the lines that the logistic regression finds positive and negative."""
     scored = Scorer.pretrained(spark, data_dir, ["logreg"]).score(read_feed(spark, data_dir))
     return frequent_words(scored.selectExpr("pred_logreg AS prediction", "tokens"), ["prediction"], n)

@@ -120,14 +120,19 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").selectExpr("file_name", "line_no", "status AS reason", "line")
 
 
-def write_options(rows: DataFrame) -> dict[str, str]:
+def write_options(rows: DataFrame, quote_all: bool = False) -> dict[str, str]:
     """CSV options that keep every text as it is. A lone field is quoted, or white space would look like no line."""
-    return {**WRITE_OPTIONS, "quoteAll": str(len(rows.columns) == 1)}
+    return {**WRITE_OPTIONS, "quoteAll": str(quote_all or len(rows.columns) == 1)}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def has_leading_mark(rows: DataFrame) -> bool:
+    """Whether any first field starts with U+FEFF. Unless it is quoted, readers drop that at the start of a file."""
+    return not rows.where(rows[0].startswith("\N{ZERO WIDTH NO-BREAK SPACE}")).isEmpty()
+
+
+def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
     """Write headerless CSV files to a new folder."""
-    rows.write.options(**write_options(rows)).csv(path)
+    rows.write.options(**write_options(rows, quote_all)).csv(path)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -135,12 +140,12 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).csv(folder, mode="FAILFAST", lineSep="\n", recursiveFileLookup=True)
 
 
-def merge_csv(rows: DataFrame, folder: str, n_files: int = 1) -> DataFrame:
+def merge_csv(rows: DataFrame, folder: str, n_files: int = 1, quote_all: bool = False) -> DataFrame:
     """Write the rows as ``n_files`` CSV files in the folder's next version, and return them read back.
 
     The shuffle keeps reading and parsing on all cores, where ``coalesce`` would pull them into the writing tasks.
     Each file is written by one task, so ask for more files when one would be too large.
     """
     spark = rows.sparkSession
-    path = publish_version(spark, folder, lambda hidden: write_csv(rows.repartition(n_files), hidden))
+    path = publish_version(spark, folder, lambda hidden: write_csv(rows.repartition(n_files), hidden, quote_all))
     return read_csv(spark, path, rows.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -95,6 +95,24 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """Folders that this object has published under new names, and so may remove again. It touches no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def make(self, create: Callable[[], str]) -> None:
+        """Call ``create``, which must make a folder that did not exist and return its path."""
+        self._made.append(create())
+
+    def keep_only(self, n_newest: int) -> None:
+        """Remove all but the newest few."""
+        while len(self._made) > n_newest:
+            file_system, location = _locate(self._spark, self._made.pop(0))
+            file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, destination = _locate(spark, target)

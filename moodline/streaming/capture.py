@@ -19,9 +19,11 @@ def capture_texts(feed: DataFrame, folder: str, progress: str, run: Run = until_
     return read_csv(feed.sparkSession, folder, texts.schema)
 
 
-def capture_and_merge(feed: DataFrame, output: str, progress: str, run: Run = until_caught_up) -> DataFrame:
-    """Capture into ``output/batches``, stop, merge those into one file in ``output/final`` and return that file."""
-    return merge_csv(capture_texts(feed, f"{output}/batches", progress, run), f"{output}/final")
+def capture_and_merge(
+    feed: DataFrame, output: str, progress: str, run: Run = until_caught_up, n_files: int = 1
+) -> DataFrame:
+    """Capture into ``output/batches``, stop, merge those into ``n_files`` in ``output/final`` and return their rows."""
+    return merge_csv(capture_texts(feed, f"{output}/batches", progress, run), f"{output}/final", n_files)
 
 
 def capture_tokens(

@@ -1,5 +1,6 @@
 """The application and the command line, on made-up files."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,7 @@ def test_the_application_classifies_every_line_by_its_own_text(spark, planted_di
         assert sum(row[column] == moods[row.text] for row in known) > 0.9 * len(known)
     assert len(list((folder / "results/final").rglob("*.csv"))) == 1
     assert load_table(spark, f"{folder}/results/holdout").where("f1 > 0.7").count() == 2
+    assert load_table(spark, f"{folder}/results/parameters").where("chosen").count() == 4
     assert load_table(spark, f"{folder}/results/quarantine").count() > 0
 
 
@@ -72,6 +74,16 @@ def test_a_feed_is_recorded_into_one_file(spark, tmp_path):
     assert sorted(merged.read_text().splitlines()) == ['" "', r'"say \"hi\""']
 
 
+def test_recording_and_the_application_merge_into_as_many_files_as_asked(spark, planted_dir, first_run, tmp_path):
+    Path(tmp_path, "feed.txt").write_text("".join(f"line {at}\n" for at in range(200)))
+    run("record", feed=tmp_path / "feed.txt", output=tmp_path / "out", progress=tmp_path / "progress", files=3)
+    assert len(list(Path(tmp_path, "out/final").rglob("*.csv"))) == 3
+
+    shutil.copytree(first_run[0] / "models", tmp_path / "models")
+    assert streams.sentiment_app_run(spark, planted_dir, str(tmp_path), n_files=2).count() == first_run[1].count()
+    assert len(list(Path(tmp_path, "results/final").rglob("*.csv"))) == 2
+
+
 def test_an_audit_of_an_export_is_printed(spark, tmp_path, capsys):
     Path(tmp_path, "judged.csv").write_text("Text,A,B,C,Truth\r\nfine,1,0,,1\r\nunjudged,1,1,1,?\r\n")
     run("audit", source=tmp_path / "judged.csv", output=tmp_path / "out")

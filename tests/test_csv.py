@@ -117,6 +117,13 @@ def test_compaction_writes_the_number_of_files_asked_for(spark, tmp_path):
     assert rows_of(load_table(spark, f"{tmp_path}/quarantine")) == [("f.csv", 61, "bad_field_count", "s,cut")]
 
 
+def test_a_byte_order_mark_in_the_first_merged_line_is_kept(spark, tmp_path):
+    stamp = "\N{ZERO WIDTH NO-BREAK SPACE}01-02--03_04_05"
+    rows = [{"file_name": "run/a", "line_no": at, "line": f"{stamp}, hi ,1,0,"} for at in (1, 2)]
+    merged = ingest.compact_scored(small_table(spark, rows, RAW_LINES), str(tmp_path))
+    assert rows_of(merged) == [(stamp, " hi ", 1, 0, None)] * 2
+
+
 def test_correcting_results_twice_changes_nothing_more(spark, data_dir, tmp_path):
     scorer, folder = Scorer.pretrained(spark, data_dir), str(tmp_path)
     results = ingest.load_results(numbered(spark, ["s,love,1,1,0", "s,love,0,1,", "s,love,1,,1"]), folder)

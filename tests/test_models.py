@@ -17,7 +17,9 @@ from moodline.models.embedding import Embedding
 from moodline.models.forest import ForestSetting, cut_trees, grow_trees, to_forest
 from moodline.models.logistic import LogisticModel, LogisticSetting, fit_logistic, fit_logistic_models, weights_table
 from moodline.models.scoring import Scorer
+from moodline.models.skip_gram import context_pairs, cut_sentences, descend
 from moodline.models.store import Fitted, ModelStore
+from moodline.models.tfidf import fit_tfidf, score_tfidf
 from moodline.models.training import fit_embedding, train_models
 from moodline.models.tuning import tune_logistic
 from moodline.models.word2vec import Word2VecSetting, count_tasks, learn_word_vectors
@@ -71,9 +73,9 @@ def test_scoring_is_one_python_call_and_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan and "sentiment" not in plan
 
 
-@pytest.mark.parametrize("max_trained_values", [1 << 20, 30 * 18], ids=["all trained", "rare words placed"])
-def test_word_vectors_cover_the_vocabulary_and_tell_moods_apart(tokens, max_trained_values):
-    table = learn_word_vectors(tokens, Word2VecSetting(passes=3), max_trained_values).toArrow()
+@pytest.mark.parametrize("n_tasks", [None, 1, 6])
+def test_word_vectors_cover_the_vocabulary_and_tell_moods_apart(tokens, n_tasks):
+    table = learn_word_vectors(tokens, Word2VecSetting(passes=3, n_tasks=n_tasks)).toArrow()
     vectors = dict(zip(table["word"].to_pylist(), to_matrix(table["vector"])))
     assert sorted(table["word"].to_pylist()) == sorted(
         [*planted.POSITIVE, *planted.NEGATIVE, *planted.NEUTRAL, "the", "@ann", "alone"]
@@ -84,8 +86,34 @@ def test_word_vectors_cover_the_vocabulary_and_tell_moods_apart(tokens, max_trai
     assert within > cosines(positive, negative).mean()
 
 
-def test_training_tasks_grow_with_the_corpus_but_never_get_thin():
-    assert [count_tasks(n_tokens, 4000) for n_tokens in (100, 10**6, 10**9, 10**13)] == [1, 8, 100, 100_000]
+def test_the_rarest_words_of_a_large_vocabulary_are_trained_and_a_rerun_agrees(spark):
+    """Each of 4,000 made-up words occurs just ten times, always among the words of one of two topics."""
+    topical = "transform(sequence(1, 4), place -> concat('topic', id % 2, '-', pmod(hash(id, place), 5)))"
+    texts = spark.range(40_000).selectExpr(f"array_insert({topical}, 3, string(id % 4000)) AS tokens")
+    vectors = learn_word_vectors(texts)
+    rare = vectors.where("n_occurrences = 10").selectExpr("int(word) % 2 AS topic", "vector").toArrow()
+    topics, values = np.asarray(rare["topic"]), to_matrix(rare["vector"])
+    closest = cosines(values, [values[topics == topic].mean(axis=0) for topic in (0, 1)]).argmax(axis=1)
+    assert len(rare) == 4000 and np.mean(closest == topics) > 0.99
+    assert np.linalg.norm(values, axis=1).min() > 0.15
+    assert_same_rows(*(v.selectExpr("word", "posexplode(vector)") for v in (vectors, learn_word_vectors(texts))))
+
+
+def test_context_stays_within_a_text_a_sentence_and_the_window():
+    sentences = cut_sentences(np.array([0, 0, 0, 0, 0, 2, 3, 3]), max_sentence=3)
+    assert list(sentences) == [1, 1, 1, 2, 2, 3, 4, 4]
+    (pairs,) = context_pairs(sentences, 1, np.random.default_rng(0))
+    assert sorted(map(tuple, pairs)) == [(0, 1), (1, 0), (1, 2), (2, 1), (3, 4), (4, 3), (6, 7), (7, 6)]
+
+
+def test_one_skip_gram_step_worked_by_hand():
+    weights = np.array([[[1, 0], [0, 0]], [[0, 0], [0, 2]], [[0, 0], [0, -4]]], np.float32)
+    descend(weights, pairs=np.array([[0, 1]]), negatives=np.array([[2]]), step=0.5)
+    assert weights.tolist() == [[[1, 1.5], [0, 0]], [[0, 0], [0.25, 2]], [[0, 0], [-0.25, -4]]]
+
+
+def test_training_tasks_grow_with_the_corpus_and_their_blocks_stay_bounded():
+    assert [count_tasks(n_tokens) for n_tokens in (100, 10**6, 10**9, 10**13)] == [1, 16, 500, 2_500_000]
 
 
 def test_classifiers_cannot_rest_on_an_empty_vocabulary(tokens):
@@ -162,6 +190,37 @@ def test_a_stored_forest_scores_as_mllib_does_and_can_be_cut(spark):
     assert smaller.score(features) == pytest.approx(forest.tree_scores(features, 2)[:4].mean(axis=0))
 
 
+def test_a_cut_forest_is_as_good_as_one_grown_at_that_size(spark):
+    features, labels = noisy_examples(4000)
+    examples, small = as_examples(spark, features[:2000], labels[:2000]), ForestSetting(max_depth=4, n_trees=20)
+    cut, direct = (to_forest(trees) for trees in (cut_trees(grow_trees(examples), small), grow_trees(examples, small)))
+    scores = [forest.score(features[2000:]) for forest in (cut, direct)]
+    assert (cut.depth, len(cut.roots)) == (direct.depth, len(direct.roots))
+    assert roc_area(scores[0], labels[2000:]) == pytest.approx(roc_area(scores[1], labels[2000:]), abs=0.01)
+    assert np.corrcoef(scores)[0, 1] > 0.97
+
+
+def test_tfidf_weights_minimise_the_penalised_loss(tokens):
+    rows = tokens.orderBy("id").collect()
+    model = fit_tfidf(tokens)
+    intercept, *words = model.orderBy("word").collect()
+    counts = np.array([[row.tokens.count(word.word) for word in words] for row in rows])
+    assert {"alone", "love"} <= {word.word for word in words} and counts.sum(axis=0).min() == 10
+    inputs = counts * np.log((len(rows) + 1) / ((counts > 0).sum(axis=0) + 1))
+    weights = np.array([word.weight for word in words])
+    scores = 1 / (1 + np.exp(-inputs @ weights - intercept.weight))
+    errors = scores - [row.label for row in rows]
+    assert np.abs([errors.mean(), *(errors @ inputs / len(rows) + 0.01 * weights)]).max() < 1e-4
+    assert [row.score for row in score_tfidf(tokens, model, "id").orderBy("id").collect()] == pytest.approx(scores)
+    with pytest.raises(ValueError, match="both classes"):
+        fit_tfidf(tokens.where("label = 1"))
+
+
+def test_tfidf_without_a_frequent_word_predicts_the_class_share(tokens):
+    scores = score_tfidf(tokens, fit_tfidf(tokens, min_count=10**6), "label").toPandas()
+    assert scores.score.to_numpy() == pytest.approx(scores.label.mean())
+
+
 def test_a_forest_does_not_depend_on_the_order_in_which_a_partition_is_recomputed(spark):
     features, labels = noisy_examples()
     orders = (as_examples(spark, features[::step], labels[::step]).coalesce(1) for step in (1, -1))

@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from moodline.models.knn import index_tweets
 from moodline.models.scoring import Scorer
+from moodline.models.store import Fitted, ModelStore
 from moodline.plans import shared_sql, streams_sql
 from moodline.sources import feeds
-from moodline.sources.tables import read_judged, read_labelled, table_path
+from moodline.sources.tables import read_judged, read_labelled, read_table, table_path
 from moodline.streaming import capture, classify, sinks, totals
-from moodline.streaming.runs import for_one_batch, for_seconds
+from moodline.streaming.runs import for_one_batch, for_seconds, until_caught_up
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -90,6 +91,45 @@ def test_handle_totals_count_a_replayed_batch_once(feed, scorer, places, data_di
         totals.total_by_handle(feed, scorer, places[0], f"{places[1]}-new")
 
 
+def test_thirty_batches_keep_few_snapshots_and_survive_a_replay(spark, tmp_path, places, monkeypatch):
+    spark.range(0, 30, 1, 30).write.parquet(f"{tmp_path}/numbers")
+    numbers = spark.readStream.schema("id BIGINT").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/numbers")
+    n_snapshots = []
+
+    def run() -> list[tuple]:
+        table = sinks.TotalsTable(spark, places[0], "side BIGINT, n BIGINT", {"n": "sum"})
+
+        def update(batch, batch_id):
+            table.add(batch_id, batch.selectExpr("id % 2 AS side", "1L AS n"))
+            n_snapshots.append(len(list(Path(places[0]).glob("batch-*"))))
+
+        until_caught_up(sinks.each_batch(numbers, places[1], update))
+        return rows_of(table.read())
+
+    crash_after_publishing(monkeypatch, 20)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run()
+    assert max(n_snapshots) == 2
+    assert run() == [(0, 15), (1, 15)] and max(n_snapshots) == 4
+
+
+def test_new_models_take_over_only_once_their_set_is_complete(spark, feed, scorer, places, data_dir, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/models")
+
+    def publish(kind: str, table) -> None:
+        store.save(kind, Fitted(table, 0, {}), store.adopt_embedding(scorer.embedding.vectors).card.uid)
+
+    classify.predict_with_newest_models(feed, scorer, store, *places, for_one_batch)
+    publish("logreg", read_table(spark, data_dir, "logreg_weights").selectExpr("feature_no", "-weight AS weight"))
+    classify.predict_with_newest_models(feed, scorer, store, *places, for_one_batch)
+    publish("forest", read_table(spark, data_dir, "forest_trees"))
+    result = classify.predict_with_newest_models(feed, scorer, store, *places)
+
+    assert rows_of(result.selectExpr("batch_no", "model_uids IS NULL").distinct()) == [(0, True), (1, True), (2, False)]
+    undone = result.selectExpr("line_id", "if(batch_no = 2, 1 - score_logreg, score_logreg) AS score_logreg")
+    assert_same_rows(undone, run_sql(data_dir, f"SELECT line_id, score_logreg FROM ({SCORED_FEED})"))
+
+
 def test_every_line_is_either_counted_or_set_aside_as_late(spark, feed, scorer, places, data_dir, monkeypatch):
     crash_after_publishing(monkeypatch, 3)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
