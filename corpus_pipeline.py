@@ -6,8 +6,6 @@ ones included, whatever their names. Each reads texts of any length whole and tu
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +68,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage_outcome(spark, name, partial(apply, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents.
+
+    Each result is written to the shared folder as Parquet, read again, and removed once the next one is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_documents(spark, sf_dir)
+        name, apply = STAGES[n_stages - 1]
+        return stage_outcome(spark, name, lambda: apply(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
