@@ -6,6 +6,8 @@ ones included, whatever their names. Each reads texts of any length whole and tu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from moodline.llm.line_dedup import delete_repeated_runs
 from moodline.llm.quality import judge_quality
 from moodline.llm.queries import RANK_FILE, fit_quality_model, read_documents
 from moodline.llm.tables import read_table
+from moodline.session import build_session
 from moodline.sources.scratch import stage_outcome
 
 
@@ -80,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage_outcome(spark, name, lambda: apply(spark, after(n_stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
