@@ -81,7 +81,7 @@ class Lookup:
         self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of ``rows`` to the table: by broadcast if it is small, else by a salted shuffle."""
+        """Inner, left or anti join of ``rows`` to the table: by broadcast if it is small, else by a salted shuffle."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)

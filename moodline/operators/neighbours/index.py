@@ -148,7 +148,8 @@ class NeighbourIndex:
             cells_per_region = math.ceil(len(self.centres) * _REGION_FILL * self._block_rows / self.n_rows)
             found = search_by_tiles(asked, self._rows, cells_per_region, self.k, ranking, self._block_rows)
         if not self._recall:
-            found = search_other_cells(asked.join(found, "query_key"), self._rows, self.k, ranking, self._block_rows)
+            so_far = asked.join(found, "query_key", "left")
+            found = search_other_cells(so_far, self._rows, self.k, ranking, self._block_rows)
         joined = Lookup(found.withColumnRenamed("neighbours", output), "query_key").join(keyed, "left")
         return joined.select(*queries.columns, F.expr(f"coalesce({output}, array()) AS {output}"))
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from moodline.functions.columns import named
 from moodline.operators.arrow import to_matrix
+from moodline.operators.joins import measure
 from moodline.operators.neighbours.blocks import Ranking, make_block, search_block
 from moodline.sources.scratch import scratch_broadcast, scratch_path, short_lived_scratch, stage
 
@@ -25,6 +26,7 @@ BLOCK_ROWS = 1 << 18
 MERGE_FAN_IN = 256
 
 _BATCHES_PER_BLOCK = 6
+_CHUNK_BYTES = 96 << 20
 _MAX_TASKS = 200_000
 _TILE = ["task", "region", "block", "batch"]
 
@@ -89,13 +91,14 @@ def search_other_cells(
 ) -> DataFrame:
     """Make exact the ``neighbours`` that the queries have found in their own ``cells``.
 
-    Chunks of about ``block_rows`` queries are broadcast in turn and pass over the corpus where it lies. A task skips
+    Chunks of queries, of a measured size, are broadcast in turn and pass over the corpus where it lies. A task skips
     the cells that cannot beat a query's k-th neighbour and reports only the few rows that do. So no vector is
     shuffled, and the shuffle grows with the number of queries and not with queries times corpus.
     """
     spark = queries.sparkSession
     queries = stage(queries, "first-neighbours")
-    n_chunks = math.ceil(queries.count() / block_rows) or 1
+    n_queries, n_bytes = measure(queries.drop("neighbours"))
+    n_chunks = math.ceil(max(n_queries / block_rows, n_bytes / _CHUNK_BYTES, 1))
     reach = f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS reach"
     chunked = queries.selectExpr("query_key", "features", "cells", reach, f"pmod(hash(query_key), {n_chunks}) AS chunk")
     chunks_path, better_path = scratch_path(spark, "chunks"), scratch_path(spark, "better-neighbours")
@@ -106,7 +109,7 @@ def search_other_cells(
             own = chunks.where(f"chunk = {chunk}").drop("chunk").toArrow()
             search_by_scan(own, corpus, k, ranking, block_rows).write.mode("append").parquet(better_path)
     better = spark.read.schema(_answer_type(corpus)).parquet(better_path).withColumnRenamed("neighbours", "better")
-    best = f"slice(sort_array(concat(neighbours, coalesce(better, array()))), 1, {k}) AS neighbours"
+    best = f"slice(sort_array(flatten(array_compact(array(neighbours, better)))), 1, {k}) AS neighbours"
     return queries.join(better, "query_key", "left").selectExpr("query_key", best)
 
 

@@ -51,6 +51,7 @@ def crash_after_publishing(monkeypatch, nth: int) -> None:
         calls.append(publish(*arguments))
         if len(calls) == nth:
             raise RuntimeError("made-up crash")
+        return calls[-1]
 
     monkeypatch.setattr(sinks, "publish", publish_and_crash)
 
