@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from moodline.session import shuffle_partitions
 from moodline.sources.scratch import stage
@@ -15,6 +15,8 @@ BROADCAST_LIMIT_SETTING = "spark.moodline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
 _KEY_BUCKETS = 1 << 16
+# What the hash table of a broadcast join adds to each row: a copy of the key, lengths, and slots at half load.
+_HASHED_ROW_BYTES = 96
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,7 +26,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     """SQL for the unpacked size of a value, with room for the offsets that go with it."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
@@ -78,7 +80,8 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = list(keys)
         self.table = stage(table, "lookup")
-        self.is_small = fits_broadcast(self.table)
+        n_rows, n_bytes = measure(self.table)
+        self.is_small = n_bytes + n_rows * _HASHED_ROW_BYTES <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left or anti join of ``rows`` to the table: by broadcast if it is small, else by a salted shuffle."""
