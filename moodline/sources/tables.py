@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodline.sources import files
+
 RAW_LINES = "file_name STRING, line_no BIGINT, line STRING"
 TREE_NODE = "feature_no INT, threshold DOUBLE, left_pos INT, right_pos INT, n_negative BIGINT, n_positive BIGINT"
 
@@ -30,6 +33,8 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 50_000
 
+_SPLIT_BYTES = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -56,10 +61,11 @@ def spread(scanned: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly per-row work.
 
     A few Parquet files with one row group each are read by a few tasks, however they are split. A scan that
-    already has a file per core, or more than two waves of splits, is left alone and is not shuffled.
+    already has a file per core, or two full splits per core, is left alone and is not shuffled.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if len(scanned.inputFiles()) >= cores or scanned.rdd.getNumPartitions() > 2 * cores:
+    spark, paths = scanned.sparkSession, scanned.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(files.total_bytes(spark, unquote(path)) for path in paths) > 2 * cores * _SPLIT_BYTES:
         return scanned
     return scanned.repartition(cores)
 

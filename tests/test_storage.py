@@ -102,9 +102,9 @@ def test_folds_are_even_within_the_training_side(spark):
 
 def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 100, 1, 1).write.parquet(f"{tmp_path}/one")
+    spark.range(0, 100, 1, 1).write.parquet(f"{tmp_path}/only one")
     spark.range(0, 10 * cores, 1, cores).write.parquet(f"{tmp_path}/many")
-    assert spread(spark.read.parquet(f"{tmp_path}/one")).rdd.getNumPartitions() == cores
+    assert spread(spark.read.parquet(f"{tmp_path}/only one")).rdd.getNumPartitions() == cores
     assert "Exchange" not in physical_plan(spread(spark.read.parquet(f"{tmp_path}/many")))
 
 
@@ -125,6 +125,13 @@ def test_a_lookup_gives_the_same_rows_with_and_without_a_broadcast(spark, how):
         assert_same_rows(lookup.join(rows, how), rows.join(table, "key", how))
 
 
+def test_a_lookup_counts_binary_keys_and_its_hash_table_against_the_limit(spark):
+    digests = spark.range(100).selectExpr("unhex(md5(string(id))) AS digest")
+    assert measure(digests) == (100, 3200)
+    with broadcast_limit(spark, 10_000):
+        assert not Lookup(digests, "digest").is_small and Lookup(digests.limit(70), "digest").is_small
+
+
 def test_exact_copies_of_a_hot_key_are_shared_among_tasks(spark):
     copies = spark.range(0, 8000, 1, 16).selectExpr("id div 8000 AS key")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
