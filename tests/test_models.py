@@ -66,6 +66,12 @@ def test_an_empty_embedding_gives_zero_vectors(spark, tokens):
     assert rows_of(embedding.with_features(tokens).select("features").distinct()) == [([0.0] * 30,)]
 
 
+def test_a_stream_is_sent_to_batches_whatever_the_size_of_the_embedding(spark):
+    embedding = Embedding(spark.createDataFrame([("a", [1.0])], "word STRING, vector ARRAY<FLOAT>"))
+    with pytest.raises(TypeError, match="batch by batch"):
+        embedding.with_features(spark.readStream.format("rate").load().selectExpr("array('a') AS tokens"))
+
+
 def test_scoring_is_one_python_call_and_no_shuffle(spark, data_dir):
     scored = Scorer.pretrained(spark, data_dir).score(read_table(spark, data_dir, "labelled_tweets"))
     plan = physical_plan(scored.select("item_id", "pred_logreg", "score_forest"))

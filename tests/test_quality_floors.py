@@ -7,12 +7,14 @@ import pytest
 
 from moodline.models.knn import index_tweets, with_vote
 from moodline.models.scoring import Scorer
+from moodline.models.tfidf import fit_tfidf, score_tfidf
+from moodline.operators.cleaning import with_tokens
 from moodline.operators.neighbours import DEFAULT_RECALL
 from moodline.plans import streams, training
 from moodline.sources.csv_files import accepted_lines, parse_sheets
 from moodline.sources.feeds import read_feed
 from moodline.sources.lines import read_line_table
-from moodline.sources.tables import read_labelled
+from moodline.sources.tables import read_labelled, read_stop_words
 from tests.support import cosines, roc_area, sample_data
 
 PREDICTIONS = ("pred_logreg", "pred_forest", "pred_knn")
@@ -52,6 +54,17 @@ def test_retrained_models_get_most_judged_texts_right(spark, folder):
     assert all(row.fresh_right >= 0.75 * row.n_rows for row in training.retrain_and_audit(spark, folder).collect())
 
 
+def test_tfidf_weights_are_close_to_the_exact_minimiser(spark, folder):
+    """The penalty makes the loss curve by at least 0.01, so a weight is off by at most 100 times the gradient."""
+    tokens = with_tokens(read_labelled(spark, folder), read_stop_words(spark, folder))
+    model = fit_tfidf(tokens)
+    scored = score_tfidf(tokens, model, "item_id").join(tokens, "item_id")
+    errors = scored.selectExpr("score - label AS error", "explode(tokens) AS word")
+    sums = errors.groupBy("word").sum("error").toDF("word", "total")
+    gradient = sums.join(model, "word").selectExpr(f"total * idf / {tokens.count()} + 0.01 * weight").toArrow()[0]
+    assert np.linalg.norm(gradient) < 2e-5
+
+
 def test_the_models_of_the_application_mostly_agree(spark, folder):
     texts = streams.sentiment_app_run(spark, folder).drop("scored_at").distinct()
     agreement = (f"avg(int({one} = {other}))" for one, other in combinations(PREDICTIONS, 2))
