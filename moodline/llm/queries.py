@@ -91,7 +91,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is, or has as a paragraph or line."""
-    return scan_licences(read_table(spark, data_dir, "documents"))
+    return scan_licences(read_documents(spark, data_dir))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str = TOKENIZER_FILE) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A record's id hashes to one of a few thousand slots, for good. A stored map says which shard each slot belongs to.
 When the data or the number of shards changes, the map is edited and stored as a new version, and only the records
-of the slots that were moved change their shard. Only the slots' totals reach the driver, and executors run no Python.
+of the slots that were moved change their shard. Only the slots' totals are collected, and executors run no Python.
 """
 
 from __future__ import annotations
