@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,17 @@ Kernel = Callable[[pa.Array], dict[str, np.ndarray | pa.Array]]
 # Array code needs some thirty times the size of its input, so that is cut small enough to stay in the CPU's cache.
 SLICE_LENGTH = 1 << 18
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has its own setting. No result depends on it.
+
+    By default a batch of documents reaches 64 MB, and each task holds several copies of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
 
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Texts or lists in order, nulls as empty, in slices of about ``SLICE_LENGTH`` bytes or items. None is cut."""
@@ -45,6 +56,7 @@ def with_computed(rows: DataFrame, source: Column | str, make_kernel: Callable[[
 
     Each task calls ``make_kernel`` once, and the kernel on every slice of ``source``. No other column enters Python.
     """
+    use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names = fields.names
 

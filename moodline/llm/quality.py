@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import Kernel, slices, with_computed
+from moodline.llm.batches import Kernel, slices, use_small_batches, with_computed
 from moodline.llm.hashing import TextBytes, Tokens, covered_by, mix, runs_of
 
 MIN_WORDS = 20
@@ -52,6 +52,7 @@ def _bucket_counts(docs: DataFrame, text_col: str, n_buckets: int) -> np.ndarray
         used = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": used, "n": totals[used]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(text_col).mapInArrow(count, "bucket BIGINT, n BIGINT")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_buckets)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodline.llm.batches import use_small_batches
 from moodline.operators.joins import Lookup
 from moodline.session import shuffle_partitions
 from moodline.sources import files
@@ -228,6 +229,7 @@ def write_archive(
     an empty archive. Other columns are not read.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
