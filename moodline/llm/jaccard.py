@@ -31,6 +31,7 @@ from moodline.session import shuffle_partitions
 from moodline.sources.scratch import stage, stage_outcome
 
 _CELL = ["anchor", "band"]
+_FIRST_DOC = "min(struct(doc.id IS NULL, doc)).doc"
 # A prefix is longer than needed by this many shingles plus this fraction of the set. As many of its most common
 # shingles can then be passed over.
 _SPARE_SHINGLES, _SPARE_DIVISOR = 32, 25
@@ -102,8 +103,8 @@ class JaccardJoin:
             nodes = self._nodes(docs)
             members = self._cell_members(nodes)
             tiles = self._tiles_across(members.withColumn("in_core", F.lit(False)))
-            schema = "one BIGINT, other BIGINT, intersection BIGINT"
-            links = self._compare(tiles, self._sets(docs, nodes, members), Tile.links, schema).distinct()
+            filled = tiles.join(self._sets(docs, nodes, members).drop("cells"), "node")
+            links = self._compare(filled, Tile.links, "one BIGINT, other BIGINT, intersection BIGINT").distinct()
             for end in ("one", "other"):
                 described = nodes.selectExpr(f"node AS {end}", f"doc.id AS {end}_id", f"size AS {end}_size")
                 links = links.join(described, end)
@@ -132,7 +133,7 @@ class JaccardJoin:
         return docs.select(document_key(self.id_col, self.text_col).alias("doc"), F.col(self.text_col).alias("text"))
 
     def _nodes(self, docs: DataFrame) -> DataFrame:
-        """``node, digest, doc, size, prefix`` of each distinct text, where ``doc`` is the key of its first copy."""
+        """``node, digest, doc, has_copies, size, prefix`` of each distinct text. ``doc`` is its first copy's key."""
         missing_percent = 100 - self.min_percent
 
         def prefix_length(size: int) -> int:
@@ -140,7 +141,7 @@ class JaccardJoin:
 
         texts = self._with_shingles(self._texts(docs).withColumn("digest", text_digest("text")), prefix_length)
         distinct = texts.groupBy("digest").agg(
-            *named(doc="min(struct(doc.id IS NULL, doc)).doc", size="first(size)", prefix="first(shingles)")
+            *named(doc=_FIRST_DOC, has_copies="count(*) > 1", size="first(size)", prefix="first(shingles)")
         )
         # Sorted partitions let a retried task give the same numbers.
         numbered = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
@@ -178,15 +179,21 @@ class JaccardJoin:
         return f"ceil(sum(if({condition}, size + {_NODE_WEIGHT}, 0)) / {self.block_weight})"
 
     def _sets(self, docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-        """``node, shingles``: the whole sets, made only for the nodes that are in a cell."""
-        wanted = Lookup(nodes.join(members, "node", "left_semi").select("doc", "node"), "doc")
-        sets = self._with_shingles(wanted.join(self._texts(docs)), lambda size: size)
-        return stage(sets.select("node", "shingles").dropDuplicates(["node"]), "sets")
+        """``node, shingles, cells``: the whole set of each node that is in a cell, and its rows of ``members``.
 
-    def _compare(self, tiles: DataFrame, sets: DataFrame, result: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+        A set is made with its cells beside it, so that it is shuffled only once, straight to its tiles.
+        """
+        cells = members.groupBy("node").agg(F.collect_list(F.struct(*members.drop("node").columns)).alias("cells"))
+        wanted = Lookup(cells.join(nodes.select("node", "doc", "has_copies"), "node"), "doc")
+        made = self._with_shingles(wanted.join(self._texts(docs)), lambda size: size)
+        sets = stage(made.select("node", "shingles", "cells", "has_copies"), "sets")
+        # A copy under the same id makes the set again.
+        return sets.where("NOT has_copies").union(sets.where("has_copies").dropDuplicates(["node"])).drop("has_copies")
+
+    def _compare(self, tiles: DataFrame, result: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         """The task count is explicit, because Spark would judge the tiles by their size and not by their work."""
         min_percent, keys = self.min_percent, [*_CELL, "low_block", "high_block"]
-        dealt = tiles.join(sets, "node").repartition(shuffle_partitions(tiles.sparkSession), *keys)
+        dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
         return dealt.groupBy(*keys).applyInArrow(lambda members: result(Tile(members, min_percent)), schema)
 
     @staticmethod
@@ -213,14 +220,16 @@ class JaccardJoin:
         core, whose members need no comparing with each other. A flood of near copies thus stays linear.
         """
         schema = "anchor BIGINT, band BIGINT, node BIGINT, root BIGINT"
-        stars = stage(self._compare(self._tiles_within(members), sets, Tile.stars, schema), "stars")
+        first_tiles = self._tiles_within(sets.select("node", "shingles", F.inline("cells")))
+        stars = stage(self._compare(first_tiles, Tile.stars, schema), "stars")
         crowded = members.where("n_blocks > 1")
         if not crowded.isEmpty():
             sizes = stars.groupBy(*_CELL, "root").count()
             biggest = sizes.groupBy(*_CELL).agg(F.expr("max(struct(count, root)).root AS root"))
             core = join_summary(stars, biggest, *_CELL, "root").selectExpr(*_CELL, "node", "true AS in_core")
             marked = stage(crowded.join(core.distinct(), [*_CELL, "node"], "left").fillna({"in_core": False}), "cores")
-            stars = stars.union(self._compare(self._tiles_across(marked), sets, Tile.stars, schema))
+            tiles = self._tiles_across(marked).join(sets.where("array_max(cells.n_blocks) > 1").drop("cells"), "node")
+            stars = stars.union(self._compare(tiles, Tile.stars, schema))
         return stars.select("node", "root")
 
     def _groups(self, docs: DataFrame) -> DataFrame:
@@ -229,7 +238,7 @@ class JaccardJoin:
         members = self._cell_members(nodes)
         roots = connected_components(self._spanning_links(members, self._sets(docs, nodes, members)))
         linked = roots.join(nodes.select("node", "doc"), "node")
-        keepers = linked.groupBy("root").agg(F.expr("min(struct(doc.id IS NULL, doc)).doc AS keeper"))
+        keepers = linked.groupBy("root").agg(*named(keeper=_FIRST_DOC))
         labelled = nodes.join(join_summary(roots, keepers, "root"), "node", "left")
         first = labelled.withColumn("keeper", F.coalesce("keeper", "doc"))
         return first.selectExpr("digest", "doc", "size", "keeper.id AS component_id", "keeper = doc AS is_keeper")
