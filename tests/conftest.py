@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
