@@ -111,7 +111,8 @@ def test_thirty_batches_keep_few_snapshots_and_survive_a_replay(spark, tmp_path,
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         run()
     assert max(n_snapshots) == 2
-    assert run() == [(0, 15), (1, 15)] and max(n_snapshots) == 4
+    # The crashed run had published a third snapshot, and a run removes only its own.
+    assert run() == [(0, 15), (1, 15)] and max(n_snapshots) == 3 + 2
 
 
 def test_new_models_take_over_only_once_their_set_is_complete(spark, feed, scorer, places, data_dir, tmp_path):
