@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from moodline.llm.batches import Kernel, with_computed
 from moodline.llm.hashing import lists_of
@@ -27,6 +29,9 @@ from moodline.llm.vocabularies import PieceMemo, read_vocabulary
 # The split pattern that goes with the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character of no category in Arrow's Unicode tables. Newer tables disagree on which of these are letters or digits.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # Bytes stand as the letters from U+0100 on, none of which means anything special to sentencepiece.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
@@ -90,12 +95,34 @@ class ByteBpe:
         return cls(serialise_model({base64.b64decode(token): int(rank) for token, rank in lines}), pattern)
 
 
+class PreTokeniser:
+    """Cuts texts into the matches of a split pattern, with the same idea of letters and digits as tiktoken.
+
+    The ``regex`` package is fast, but knows a later Unicode version. So a text with a recently assigned character is
+    cut by the slower engine of the tokenizers library, whose tables are tiktoken's.
+    """
+
+    def __init__(self, pattern: str):
+        self._fast = regex.compile(pattern)
+        self._exact = Split(Regex(pattern), "removed", invert=True)
+
+    def _split_one(self, text: str, has_recent: bool) -> list[str]:
+        if has_recent:
+            return [pre_token for pre_token, _ in self._exact.pre_tokenize_str(text)]
+        return self._fast.findall(text, concurrent=False)
+
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        """The pre-tokens of each text. None may be null."""
+        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER)
+        return list(map(self._split_one, texts.to_pylist(), has_recent.to_pylist()))
+
+
 class _Codec:
     """A task's loaded model. A token's id is its rank, which is read back from the piece's score."""
 
     def __init__(self, model: bytes, pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pattern = regex.compile(pattern)
+        self._pre_tokeniser = PreTokeniser(pattern)
         self._memo = PieceMemo(self._merge)
         piece_numbers = list(range(self._processor.unk_id()))
         pieces = self._processor.id_to_piece(piece_numbers)
@@ -115,8 +142,7 @@ class _Codec:
         return [self._whole.get(word) or b"".join(map(pack, numbers)) for word, numbers in zip(words, merged)]
 
     def encode(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        pre_tokens = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        packed = [b"".join(parts) for parts in self._memo.look_up(pre_tokens)]
+        packed = [b"".join(parts) for parts in self._memo.look_up(self._pre_tokeniser.split(texts))]
         counts = np.array([len(ids) // 4 for ids in packed], np.int64)
         token_ids = lists_of(np.frombuffer(b"".join(packed), "<i4"), counts)
         return {"n_tokens": counts, "token_ids": token_ids, "packed_ids": pa.array(packed, pa.binary())}

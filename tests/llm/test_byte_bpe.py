@@ -4,11 +4,14 @@ import base64
 import hashlib
 import random
 import struct
+import sys
 
+import pyarrow as pa
 import pytest
+import tiktoken
 
 from moodline.llm import queries
-from moodline.llm.byte_bpe import ByteBpe, decode, encode, serialise_model
+from moodline.llm.byte_bpe import ByteBpe, PreTokeniser, decode, encode, serialise_model
 from tests.llm.corpora import ODD_TEXTS, in_order, prose, sample_documents, table, tiktoken_encoding, with_clashes
 from tests.support import sample_data
 
@@ -31,6 +34,23 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_tiktoken_gives_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    library = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    texts = pa.array([everything[at : at + 4] for at in range(0, len(everything), 4)])
+    matched = "".join(map("".join, PreTokeniser(kind).split(texts)))
+    assert set(matched) == set(library.decode(library.encode_ordinary(everything)))
+
+
+def test_recently_assigned_characters_are_split_as_by_tiktoken(spark):
+    # After a letter "'s" is one token, and after any other character its apostrophe goes with that character.
+    texts = [f"a{chr(point)}'s 1{chr(point)}'ll  go" for point in (0x088F, 0x1C89, 0xA7CE, 0x11DE0, 0x323B0, 0x50000)]
+    library = tiktoken_encoding(queries.RANK_FILE)
+    encoded = encode(table(spark, enumerate(texts)), ByteBpe.from_rank_file(queries.RANK_FILE))
+    assert [row.token_ids for row in sorted(encoded.collect())] == list(map(library.encode_ordinary, texts))
+
+
 def test_ranks_decide_merges_and_may_have_gaps(spark, tmp_path):
     ranks = SINGLE_BYTES | {b"bc": 300, b"ab": 400, b"aa": 500, b"xyz": 600}
     (tmp_path / "own.tiktoken").write_text("".join(f"{base64.b64encode(t).decode()} {r}\n" for t, r in ranks.items()))
