@@ -92,6 +92,23 @@ class JaccardJoin:
             kept = kept.union(marked.where(F.col(n_rows) > 1).dropDuplicates([key]))
         return kept.drop(key, n_rows)
 
+    def count_links(self, docs: DataFrame) -> DataFrame:
+        """Every row with ``n_links``, added or replaced: how many other rows it is linked with, its copies included.
+
+        Tiles return sums, so no pair is stored or shuffled. Each link between different texts is still verified,
+        which ``components`` avoids.
+        """
+
+        def count() -> DataFrame:
+            nodes = self._nodes(docs)
+            partial = self._compare(self._all_tiles(docs, nodes), Tile.link_counts, "node BIGINT, n_links BIGINT")
+            counted = nodes.join(partial.groupBy("node").agg(*named(n_similar="sum(n_links)")), "node", "left")
+            return counted.selectExpr("digest", "if(size = 0, 0, n_copies - 1 + coalesce(n_similar, 0)) AS n_links")
+
+        digest = unused_name(docs, "digest")
+        counts = Lookup(stage_outcome(docs.sparkSession, "link-counts", count).toDF(digest, "n_links"), digest)
+        return counts.join(docs.drop("n_links").withColumn(digest, text_digest(self.text_col))).drop(digest)
+
     def pairs(self, docs: DataFrame) -> DataFrame:
         """``left_id, right_id, intersection, union_size`` of every link between different texts.
 
@@ -101,10 +118,8 @@ class JaccardJoin:
 
         def find() -> DataFrame:
             nodes = self._nodes(docs)
-            members = self._cell_members(nodes)
-            tiles = self._tiles_across(members.withColumn("in_core", F.lit(False)))
-            filled = tiles.join(self._sets(docs, nodes, members).drop("cells"), "node")
-            links = self._compare(filled, Tile.links, "one BIGINT, other BIGINT, intersection BIGINT").distinct()
+            tiles = self._all_tiles(docs, nodes)
+            links = self._compare(tiles, Tile.links, "one BIGINT, other BIGINT, intersection BIGINT")
             for end in ("one", "other"):
                 described = nodes.selectExpr(f"node AS {end}", f"doc.id AS {end}_id", f"size AS {end}_size")
                 links = links.join(described, end)
@@ -133,7 +148,7 @@ class JaccardJoin:
         return docs.select(document_key(self.id_col, self.text_col).alias("doc"), F.col(self.text_col).alias("text"))
 
     def _nodes(self, docs: DataFrame) -> DataFrame:
-        """``node, digest, doc, has_copies, size, prefix`` of each distinct text. ``doc`` is its first copy's key."""
+        """``node, digest, doc, n_copies, size, prefix`` of each distinct text. ``doc`` is its first copy's key."""
         missing_percent = 100 - self.min_percent
 
         def prefix_length(size: int) -> int:
@@ -141,7 +156,7 @@ class JaccardJoin:
 
         texts = self._with_shingles(self._texts(docs).withColumn("digest", text_digest("text")), prefix_length)
         distinct = texts.groupBy("digest").agg(
-            *named(doc=_FIRST_DOC, has_copies="count(*) > 1", size="first(size)", prefix="first(shingles)")
+            *named(doc=_FIRST_DOC, n_copies="count(*)", size="first(size)", prefix="first(shingles)")
         )
         # Sorted partitions let a retried task give the same numbers.
         numbered = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
@@ -179,16 +194,16 @@ class JaccardJoin:
         return f"ceil(sum(if({condition}, size + {_NODE_WEIGHT}, 0)) / {self.block_weight})"
 
     def _sets(self, docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-        """``node, shingles, cells``: the whole set of each node that is in a cell, and its rows of ``members``.
+        """``node, shingles, cells, n_copies``: the whole set of each node in a cell, and its rows of ``members``.
 
         A set is made with its cells beside it, so that it is shuffled only once, straight to its tiles.
         """
         cells = members.groupBy("node").agg(F.collect_list(F.struct(*members.drop("node").columns)).alias("cells"))
-        wanted = Lookup(cells.join(nodes.select("node", "doc", "has_copies"), "node"), "doc")
+        wanted = Lookup(cells.join(nodes.select("node", "doc", "n_copies"), "node"), "doc")
         made = self._with_shingles(wanted.join(self._texts(docs)), lambda size: size)
-        sets = stage(made.select("node", "shingles", "cells", "has_copies"), "sets")
+        sets = stage(made.select("node", "shingles", "cells", "n_copies"), "sets")
         # A copy under the same id makes the set again.
-        return sets.where("NOT has_copies").union(sets.where("has_copies").dropDuplicates(["node"])).drop("has_copies")
+        return sets.where("n_copies = 1").union(sets.where("n_copies > 1").dropDuplicates(["node"]))
 
     def _compare(self, tiles: DataFrame, result: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         """The task count is explicit, because Spark would judge the tiles by their size and not by their work."""
@@ -213,6 +228,13 @@ class JaccardJoin:
         paired = counted.selectExpr("*", "false AS is_pivot", f"{block} AS block", f"{partner} AS partner")
         return paired.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
 
+    def _all_tiles(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Filled tiles in which all similar nodes meet. By ``earlier_anchors`` a tile knows which pairs are its own."""
+        members = self._cell_members(nodes)
+        tiles = self._tiles_across(members.withColumn("in_core", F.lit(False)))
+        filled = tiles.join(self._sets(docs, nodes, members), "node")
+        return filled.withColumn("earlier_anchors", F.expr("filter(cells.anchor, own -> own < anchor)")).drop("cells")
+
     def _spanning_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """``node, root`` pairs that connect exactly what the links connect.
 
@@ -228,7 +250,8 @@ class JaccardJoin:
             biggest = sizes.groupBy(*_CELL).agg(F.expr("max(struct(count, root)).root AS root"))
             core = join_summary(stars, biggest, *_CELL, "root").selectExpr(*_CELL, "node", "true AS in_core")
             marked = stage(crowded.join(core.distinct(), [*_CELL, "node"], "left").fillna({"in_core": False}), "cores")
-            tiles = self._tiles_across(marked).join(sets.where("array_max(cells.n_blocks) > 1").drop("cells"), "node")
+            crowded_sets = sets.where("array_max(cells.n_blocks) > 1").select("node", "shingles")
+            tiles = self._tiles_across(marked).join(crowded_sets, "node")
             stars = stars.union(self._compare(tiles, Tile.stars, schema))
         return stars.select("node", "root")
 

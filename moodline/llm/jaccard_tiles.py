@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -63,16 +65,28 @@ class Tile:
         smaller, larger = self.sets[one], self.sets[other]
         return np.count_nonzero(larger.take(larger.searchsorted(smaller), mode="clip") == smaller)
 
+    def _own_links(self) -> Iterator[tuple[int, int, int]]:
+        """Similar sets and their overlap. A pair meets under each anchor that it shares, and belongs to the first."""
+        earlier = list(map(set, self.members["earlier_anchors"].to_pylist()))
+        for one in range(len(self.nodes) - 1):
+            for other in self._pass_bitmaps(one, self._in_reach(one)):
+                is_own = earlier[one].isdisjoint(earlier[other])
+                if is_own and self._is_enough(overlap := self._overlap(one, other), one, other):
+                    yield one, other, overlap
+
     def links(self) -> pa.Table:
-        """Every similar pair of nodes, with the size of its intersection."""
-        found = [
-            (self.nodes[one], self.nodes[other], overlap)
-            for one in range(len(self.nodes) - 1)
-            for other in self._pass_bitmaps(one, self._in_reach(one))
-            if self._is_enough(overlap := self._overlap(one, other), one, other)
-        ]
+        """The similar pairs of nodes that belong to this tile, with the size of their intersection."""
+        found = [(self.nodes[one], self.nodes[other], overlap) for one, other, overlap in self._own_links()]
         return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["one", "other", "intersection"])
 
+    def link_counts(self) -> pa.Table:
+        """For each node, the number of documents at the other end of its links that belong to this tile."""
+        n_copies, n_links = self.members["n_copies"].to_numpy(), np.zeros(len(self.nodes), np.int64)
+        for one, other, _ in self._own_links():
+            n_links[one] += n_copies[other]
+            n_links[other] += n_copies[one]
+        return pa.table({"node": self.nodes, "n_links": n_links}).filter(n_links > 0)
+
     def stars(self) -> pa.Table:
         """Each linked node with one root for all that it reaches in the tile: the first pivot, else the first node.
 
