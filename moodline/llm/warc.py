@@ -3,7 +3,7 @@
 Tasks write ``.warc.gz`` files with one gzip member per record, and report each record's file, offset, length, URL
 and digest. Spark commits those rows as the index, and only what the index names belongs to the archive. A lost or
 repeated task therefore neither drops nor doubles a record. Readers select from the index, sort the byte ranges, and
-fetch neighbouring ones with a single read.
+fetch neighbouring ones with a single read. Files that a crawler wrote are scanned once to get the same index.
 
 Executors reach the files through PyArrow, so the folder must be on a file system that both it and Spark know.
 """
@@ -18,8 +18,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,6 +47,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _ROWS_AT_ONCE = 256
 _MAX_READ_BYTES = 8 << 20
+_SCAN_BYTES = 1 << 16
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -54,8 +56,18 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(part), schema) for part in batched(rows, _ROWS_AT_ONCE))
+def bounded_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches that end early once their ``payload_bytes`` reach 8 MB, so that huge pages never pile up in a task."""
+    part: list[dict] = []
+    n_bytes = 0
+    for row in rows:
+        part.append(row)
+        n_bytes += row["payload_bytes"] or 0
+        if len(part) == _ROWS_AT_ONCE or n_bytes >= _MAX_READ_BYTES:
+            yield pa.RecordBatch.from_pylist(part, schema)
+            part, n_bytes = [], 0
+    if part:
+        yield pa.RecordBatch.from_pylist(part, schema)
 
 
 def _target_uri(url: str | None) -> str:
@@ -93,29 +105,72 @@ def format_record(page: dict, date: str) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def parse_record(raw: bytes) -> dict:
-    """The fields of one record. Raises if it is cut short, or if a response's payload does not fit its digest."""
+def _split_record(raw: bytes) -> tuple[dict[str, str], bytes]:
+    """A record's headers, by their names in lower case, and its block."""
     head, _, rest = raw.partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    length = int(headers["Content-Length"])
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    length = int(headers.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("the index points at something that is not a whole WARC record")
-    digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
-    payload = rest[:length].partition(_BLANK_LINE)[2] if headers["WARC-Type"] == RESPONSE else None
-    if payload is not None and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"the payload of {headers['WARC-Record-ID']} is damaged")
-    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        raise ValueError("a gzip member holds something other than one whole WARC record")
+    return headers, rest[:length]
+
+
+def _stated_sha1(headers: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hex, if the record gives it in base 32 or in hex."""
+    algorithm, _, value = headers.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+
+
+def parse_record(raw: bytes) -> dict:
+    """The fields of one record. Raises if it is cut short, or if a response's payload does not fit its digest."""
+    headers, block = _split_record(raw)
+    payload, digest = None, _stated_sha1(headers)
+    if headers["warc-type"] == RESPONSE:
+        payload = block.partition(_BLANK_LINE)[2] if block.startswith(b"HTTP/") else block
+        stated, digest = digest, hashlib.sha1(payload).hexdigest()
+        if stated not in (None, digest):
+            raise ValueError(f"the payload of {headers['warc-record-id']} is damaged")
+    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("page-id", "refers-to-page-id"))
     return {
         "page_id": page_id,
-        "url": headers["WARC-Target-URI"],
-        "record_type": headers["WARC-Type"],
+        "url": headers.get("warc-target-uri"),
+        "record_type": headers["warc-type"],
         "refers_to": refers_to,
-        "payload_digest": digest.hex(),
+        "payload_digest": digest,
+        "payload_bytes": None if payload is None else len(payload),
         "payload": payload,
     }
 
 
+def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, packed length and content of each member of a gzip file. Raises if the last one is cut short."""
+    offset, unread = 0, b""
+    while unread := unread or stream.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (unread := unread or stream.read(_SCAN_BYTES)):
+                raise ValueError(f"the file ends within the record at offset {offset}")
+            parts.append(inflater.decompress(unread))
+            length += len(unread) - len(inflater.unused_data)
+            unread = inflater.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def _scan_files(names: Iterable[str], folder: str) -> Iterator[dict]:
+    """The index entries of the files' responses and revisits."""
+    file_system, path = FileSystem.from_uri(folder)
+    for name in names:
+        with file_system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=_MAX_READ_BYTES) as stream:
+            for offset, length, raw in gzip_members(stream):
+                record = parse_record(raw)
+                if record["record_type"] in (RESPONSE, REVISIT):
+                    yield record | {"payload": None, "file": name, "offset": offset, "length": length}
+
+
 def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int, level: int) -> Iterator[dict]:
     """Write a task's pages and yield their index entries. A file gets its visible name once it is complete."""
     file_system, path = FileSystem.from_uri(folder)
@@ -157,7 +212,8 @@ def _read_ranges(entries: Iterator[dict], folder: str, max_gap_bytes: int) -> It
                 fetched = memoryview(file.read_at(group[-1]["offset"] + group[-1]["length"] - start, start))
                 for entry in group:
                     member = fetched[entry["offset"] - start :][: entry["length"]]
-                    yield entry | {"record": parse_record(zlib.decompress(member, _GZIP))}
+                    record = parse_record(zlib.decompress(member, _GZIP))
+                    yield entry | {"record": record, "payload_bytes": record["payload_bytes"]}
 
 
 @dataclass(frozen=True)
@@ -182,7 +238,7 @@ class Archive:
         folder, max_gap_bytes = files.qualified(self.spark, f"{self.folder}/records"), self.max_gap_bytes
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batches(_read_ranges(_rows(batches), folder, max_gap_bytes), to_arrow_schema(schema))
+            return bounded_batches(_read_ranges(_rows(batches), folder, max_gap_bytes), to_arrow_schema(schema))
 
         # The task count is explicit because the entries are tiny beside the records. The id splits a hot range.
         ranges = entries.select("page_id", "url", "file", "offset", "length")
@@ -194,20 +250,44 @@ class Archive:
         return self._fetch(self.index.where(condition)).select("record.*")
 
     def read_pages(self, condition: Column | str = "true") -> DataFrame:
-        """``page_id, url, html`` of the index rows that meet the condition. A revisit gets its response's payload."""
+        """``page_id, url, html`` of the index rows that meet the condition. Bytes that are not UTF-8 become U+FFFD.
+
+        A revisit gets its response's payload, and is left out if that lies in another archive.
+        """
         selected = self.index.where(condition)
         ranges = resolve_revisits(selected, self.index, "file", "offset", "length")
-        return self._fetch(ranges).select("page_id", "url", F.col("record.payload").cast("string").alias("html"))
+        return self._fetch(ranges).selectExpr("page_id", "url", "make_valid_utf8(string(record.payload)) AS html")
 
 
 def resolve_revisits(selected: DataFrame, records: DataFrame, *columns: str) -> DataFrame:
     """Give each selected revisit the named columns of its response, which is looked up among ``records``."""
     is_response = F.col("record_type") == RESPONSE
-    keys = ["refers_to", "payload_digest"]
-    revisits = selected.where(~is_response).drop(*columns)
-    responses = records.where(is_response).select(F.col("page_id").alias("refers_to"), "payload_digest", *columns)
-    needed = responses.join(revisits.select(*keys).distinct(), keys, "left_semi").dropDuplicates(keys)
-    return selected.where(is_response).unionByName(Lookup(needed, *keys).join(revisits))
+    # Null fields of structs are equal, so records without page ids are matched by their digest alone.
+    wanted, offered = (F.struct(F.col(name).alias("id"), "payload_digest") for name in ("refers_to", "page_id"))
+    revisits = selected.where(~is_response).drop(*columns).withColumn("key", wanted)
+    responses = records.where(is_response).select(offered.alias("key"), *columns)
+    needed = responses.join(revisits.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    return selected.where(is_response).unionByName(Lookup(needed, "key").join(revisits).drop("key"))
+
+
+def index_archive(spark: SparkSession, folder: str) -> Archive:
+    """Index the ``.warc.gz`` files that a crawler left in ``records``, within a folder that has no index yet.
+
+    Each file is streamed by one task, a record at a time, and needs one gzip member per record. Responses and revisits
+    are indexed, and other records passed over. Ids are null unless the records state them, and a revisit has no
+    ``payload_bytes``. A damaged record fails the job. A folder without such files gives an empty archive.
+    """
+    source, schema = files.qualified(spark, f"{folder}/records"), StructType.fromDDL(INDEX_SCHEMA)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = _scan_files(map(itemgetter("file"), _rows(batches)), source)
+        return bounded_batches(entries, to_arrow_schema(schema))
+
+    # Spark lists the files and deals them to tasks by size. As only their paths are selected, it opens none.
+    listed = spark.read.load(f"{folder}/records", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = listed.selectExpr("substring_index(path, '/', -1) AS file")
+    names.mapInArrow(scan, schema).write.parquet(f"{folder}/index")
+    return Archive(spark, folder)
 
 
 def write_archive(
@@ -253,7 +333,7 @@ def write_archive(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = _write_files(_rows(batches), target, date, file_bytes, compression_level)
-        return _batches(entries, to_arrow_schema(schema))
+        return bounded_batches(entries, to_arrow_schema(schema))
 
     records.drop("response").mapInArrow(write, schema).write.parquet(f"{folder}/index")
     return Archive(spark, folder)

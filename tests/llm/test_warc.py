@@ -1,15 +1,18 @@
 """WARC archives: exact round trips, the file format, and reads by byte range. All pages are made up."""
 
 import gzip
+import hashlib
+import io
 import re
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from moodline.llm import queries, queries_sql
 from moodline.llm.tables import SCHEMAS
-from moodline.llm.warc import coalesce_ranges, parse_record, write_archive
+from moodline.llm.warc import bounded_batches, coalesce_ranges, gzip_members, index_archive, parse_record, write_archive
 from tests.llm.corpora import in_order, prose, with_clashes
 from tests.support import assert_same_rows, broadcast_limit, run_sql
 
@@ -85,6 +88,57 @@ def test_near_ranges_are_read_together_up_to_a_bound():
     assert [len(group) for group in groups] == [4, 1, 1, 1]
 
 
+def test_huge_payloads_end_a_batch_early():
+    rows = [{"payload_bytes": n_bytes} for n_bytes in [5 << 20, None, 5 << 20, 9 << 20, *[1] * 300]]
+    assert list(map(len, bounded_batches(rows, pa.schema({"payload_bytes": pa.int64()})))) == [3, 1, 256, 44]
+
+
+def test_scanning_the_files_gives_the_index_that_was_written_with_them(spark, archive, tmp_path):
+    shutil.copytree(f"{archive.folder}/records", tmp_path / "records")
+    scanned = index_archive(spark, str(tmp_path))
+    assert in_order(scanned.index.drop("url", "payload_bytes")) == in_order(archive.index.drop("url", "payload_bytes"))
+
+
+def crawled_record(kind: str, block: bytes, *headers: str) -> bytes:
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *headers, f"CONTENT-LENGTH: {len(block)}"])
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_a_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    http, digest = b"HTTP/1.1 200 OK\r\n\r\n", f"WARC-Payload-Digest: SHA1:{hashlib.sha1(b'same').hexdigest()}"
+    first = [
+        crawled_record("warcinfo", b"software: made up"),
+        crawled_record("request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://a/"),
+        crawled_record("response", http + b"same", "WARC-Target-URI:\r\n http://a/"),
+        crawled_record("response", http + b"caf\xe9", "WARC-Target-URI: http://b/", "WARC-Payload-Digest: md5:0"),
+    ]
+    second = [
+        crawled_record("revisit", http, "WARC-Target-URI: http://c/", digest),
+        crawled_record("revisit", b"", "WARC-Target-URI: http://elsewhere/"),
+        crawled_record("response", b"192.0.2.1", "WARC-Target-URI: dns:a"),
+    ]
+    (tmp_path / "records").mkdir()
+    for name, records in {"a 1%.warc.gz": first, "b.warc.gz": second, "c.warc.gz": [], "notes.txt": [b"x"]}.items():
+        (tmp_path / "records" / name).write_bytes(b"".join(records))
+    archive = index_archive(spark, str(tmp_path))
+    pages = {"http://a/": "same", "http://b/": "caf\ufffd", "http://c/": "same", "dns:a": "192.0.2.1"}
+    assert archive.index.count() == 5
+    assert in_order(archive.read_pages()) == in_order((None, *page) for page in pages.items())
+
+
+def test_a_file_that_is_cut_short_is_noticed():
+    # The second member is cut on purpose.
+    members = gzip_members(io.BytesIO(gzip.compress(b"whole") + gzip.compress(b"cut")[:-3]))
+    assert next(members) == (0, len(gzip.compress(b"whole")), b"whole")
+    with pytest.raises(ValueError, match="ends within"):
+        next(members)
+
+
+def test_a_folder_without_files_gives_an_empty_index(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    assert index_archive(spark, str(tmp_path)).index.count() == 0
+
+
 def test_repeated_rows_and_null_ids_without_a_broadcast(spark, tmp_path):
     rows = [(at, "u", AT_THE_LIMIT) for at in (None, 1, 1, 2, 2)] + [(None, None, "y" * 1000)] * 2 + [(2, "u", "z")]
     with broadcast_limit(spark, 0):
