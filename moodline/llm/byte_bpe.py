@@ -25,6 +25,7 @@ from tokenizers.pre_tokenizers import Split
 from moodline.llm.batches import Kernel, with_computed
 from moodline.llm.hashing import lists_of
 from moodline.llm.vocabularies import PieceMemo, read_vocabulary
+from moodline.sources.scratch import scratch_broadcast
 
 # The split pattern that goes with the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -159,7 +160,7 @@ class _Codec:
 
 
 def _apply(rows: DataFrame, source: str, bpe: ByteBpe, pick: Callable[[_Codec], Kernel], schema: str) -> DataFrame:
-    model, pattern = rows.sparkSession.sparkContext.broadcast(bpe.model), bpe.pattern
+    model, pattern = scratch_broadcast(rows.sparkSession, bpe.model), bpe.pattern
     return with_computed(rows, source, lambda: pick(_Codec(model.value, pattern)), schema)
 
 

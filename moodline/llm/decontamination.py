@@ -22,7 +22,7 @@ from moodline.llm.hashing import TextBytes, Tokens, covered_by, lists_of, ranks_
 from moodline.llm.string_tiling import greedy_tiles
 from moodline.operators.joins import Lookup
 from moodline.session import shuffle_partitions
-from moodline.sources.scratch import stage, stage_outcome
+from moodline.sources.scratch import scratch_broadcast, stage, stage_outcome
 
 _TILE_FIELDS = ("item_start", "doc_start", "n_words")
 _MAX_FILTER_WORDS = 1 << 22
@@ -138,7 +138,7 @@ class Decontaminator:
 
     def _excerpts(self, docs: DataFrame, bloom: np.ndarray) -> DataFrame:
         """``doc, seeds, words, positions``: the seeds that pass the filter, and the words that they cover."""
-        min_match, shared = self.min_match, docs.sparkSession.sparkContext.broadcast(bloom)
+        min_match, shared = self.min_match, scratch_broadcast(docs.sparkSession, bloom)
 
         def make_kernel() -> Kernel:
             def excerpt(batch: pa.Array) -> dict[str, pa.Array]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodline.llm.batches import Kernel, slices, use_small_batches, with_computed
 from moodline.llm.hashing import TextBytes, Tokens, covered_by, mix, runs_of
+from moodline.sources.scratch import scratch_broadcast
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -141,7 +142,7 @@ def judge_quality(
     A null text counts as empty: its figures are 0 and it is not kept. Texts of any length are read whole. Each row is
     judged alone, so repeated rows agree and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
+    shared = scratch_broadcast(docs.sparkSession, model.log_ratios)
 
     def make_kernel() -> Kernel:
         ratio = LikelihoodRatio(shared.value)

@@ -26,7 +26,7 @@ from moodline.llm.batches import Kernel, text_digest, with_computed
 from moodline.llm.vocabularies import PieceMemo, read_vocabulary
 from moodline.operators.joins import Lookup
 from moodline.session import shuffle_partitions
-from moodline.sources.scratch import stage
+from moodline.sources.scratch import scratch_broadcast, stage
 
 DEFAULT_CHUNK_CHARS = 1 << 15
 DEFAULT_OVERLAP_CHARS = 256
@@ -165,7 +165,7 @@ def count_tokens(
     kind = {".json": _JsonCounter, ".model": _PieceCounter}.get(os.path.splitext(tokenizer_path)[1])
     if kind is None:
         raise ValueError("the tokenizer must be a .json or a .model file")
-    file = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
+    file = scratch_broadcast(docs.sparkSession, read_vocabulary(tokenizer_path))
 
     def make_kernel() -> Kernel:
         counter = kind(file.value)
