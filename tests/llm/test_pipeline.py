@@ -1,10 +1,12 @@
 """The pipeline on sample documents with made-up cases planted among them, and each stage on odd rows."""
 
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast, SparkContext
 
 import corpus_pipeline
 from moodline.llm.queries import RANK_FILE
@@ -51,6 +53,16 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path
     assert 130 < len(texts) < 190
 
 
+def test_a_run_leaves_no_model_or_filter_on_the_executors(spark):
+    with (
+        patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as sent,
+        patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as released,
+    ):
+        encoded = corpus_pipeline.run(spark, sample_data(SAMPLE))
+    assert released.call_count == sent.call_count > 0
+    assert encoded.where("size(token_ids) > 0").count() > 130
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_stage_on_odd_rows_with_clashing_columns_and_on_an_empty_table(spark, name, apply):
     clean = [(None, clean_text(60, 1)), (50, clean_text(60, 2)), (50, clean_text(60, 2)), (51, clean_text(60_000, 3))]
