@@ -4,8 +4,8 @@ import time
 
 import numpy as np
 
-from moodline.operators.neighbours import NeighbourIndex
-from tests.support import broadcast_limit
+from moodline.operators.neighbours import NeighbourIndex, blocks
+from tests.support import best_positions, broadcast_limit, cosines
 from tests.test_neighbours import found_ids, vector_table
 
 
@@ -37,3 +37,20 @@ def test_a_dropped_index_leaves_nothing_on_the_executors(spark):
         time.sleep(0.1)
     assert not held() - before
     assert sorted(found.selectExpr("id", "neighbours.id").collect()) == [(0, [0]), (1, [1]), (2, [2])]
+
+
+def test_a_stray_row_does_not_make_queries_search_its_whole_cell(monkeypatch):
+    chance, cells = np.random.default_rng(2), np.arange(16_000) % 8
+    corpus = np.eye(8)[cells] + chance.normal(size=(16_000, 8)) / 20
+    corpus[:8] *= -1
+    queries, compared, screen = corpus[8:520] + 0.01, [], blocks._Shortlists.screen
+
+    def counting(self, who, positions, rows):
+        compared.append(len(who) * len(positions))
+        screen(self, who, positions, rows)
+
+    monkeypatch.setattr(blocks._Shortlists, "screen", counting)
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [cells]), 10)
+    found = blocks.search_block(block, queries, np.empty((512, 0), int), 10, "nearest", np.full(512, 0.05))
+    assert [[one["id"] for one in row] for row in found.to_pylist()] == best_positions(cosines(queries, corpus), 10)
+    assert sum(compared) < len(queries) * len(corpus) / 4
