@@ -6,7 +6,7 @@ import numpy as np
 
 from moodline.operators.neighbours import NeighbourIndex, blocks
 from tests.support import best_positions, broadcast_limit, cosines
-from tests.test_neighbours import found_ids, vector_table
+from tests.test_neighbours import awkward_vectors, found_ids, vector_table
 
 
 def shuffled_bytes(spark) -> int:
@@ -54,3 +54,16 @@ def test_a_stray_row_does_not_make_queries_search_its_whole_cell(monkeypatch):
     found = blocks.search_block(block, queries, np.empty((512, 0), int), 10, "nearest", np.full(512, 0.05))
     assert [[one["id"] for one in row] for row in found.to_pylist()] == best_positions(cosines(queries, corpus), 10)
     assert sum(compared) < len(queries) * len(corpus) / 4
+
+
+def test_not_every_block_reports_its_most_orthogonal_rows(spark):
+    chance = np.random.default_rng(3)
+    corpus, queries = chance.normal(size=(6400, 8)), np.r_[chance.normal(size=(100, 8)), awkward_vectors(20, 4)]
+    with broadcast_limit(spark, 0):
+        built = NeighbourIndex(spark.createDataFrame(vector_table(corpus)), 8, 50, block_rows=400)
+        before = shuffled_bytes(spark)
+        found = built.search(spark.createDataFrame(vector_table(queries)), "orthogonal")
+        n_bytes = shuffled_bytes(spark) - before
+    ids = [ids for _, ids in sorted(found.selectExpr("id", "neighbours.id").collect())]
+    assert ids == best_positions(-np.abs(cosines(queries, corpus)), 50)
+    assert n_bytes < 4 * 16 * 50 * len(queries)
