@@ -1,6 +1,7 @@
 """What a neighbour search in a corpus beyond the broadcast limit may shuffle, compare and hold."""
 
 import time
+import tracemalloc
 
 import numpy as np
 
@@ -67,3 +68,16 @@ def test_not_every_block_reports_its_most_orthogonal_rows(spark):
     ids = [ids for _, ids in sorted(found.selectExpr("id", "neighbours.id").collect())]
     assert ids == best_positions(-np.abs(cosines(queries, corpus)), 50)
     assert n_bytes < 4 * 16 * 50 * len(queries)
+
+
+def test_a_search_does_not_copy_the_vectors_of_all_its_matches():
+    chance = np.random.default_rng(5)
+    corpus, queries = chance.normal(size=(3000, 30)), chance.normal(size=(16_000, 30))
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [np.zeros(3000, int)]), 10)
+    tracemalloc.start()
+    try:
+        blocks.search_block(block, queries, np.zeros((16_000, 1), int), 10, "nearest")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 << 20
