@@ -4,9 +4,11 @@ import time
 import tracemalloc
 
 import numpy as np
+import pytest
 
-from moodline.operators.neighbours import NeighbourIndex, blocks
-from tests.support import best_positions, broadcast_limit, cosines
+from moodline.operators.neighbours import NeighbourIndex, blocks, index
+from moodline.plans import neighbours
+from tests.support import assert_same_rows, best_positions, broadcast_limit, cosines
 from tests.test_neighbours import awkward_vectors, found_ids, vector_table
 
 
@@ -81,3 +83,27 @@ def test_a_search_does_not_copy_the_vectors_of_all_its_matches():
     finally:
         tracemalloc.stop()
     assert peak < 60 << 20
+
+
+# The fields of a neighbour that each job needs.
+NEEDED_FIELDS = {
+    neighbours.knn_k_sweep: ["label"],
+}
+
+
+@pytest.mark.parametrize("job", NEEDED_FIELDS)
+def test_jobs_join_back_only_the_fields_that_they_need(spark, data_dir, monkeypatch, job):
+    joined, lookup = [], index.Lookup
+
+    def recording(table, *keys):
+        joined.append(table.schema["neighbours"].dataType.elementType.names)
+        return lookup(table, *keys)
+
+    monkeypatch.setattr(index, "Lookup", recording)
+    # With all cells visited, an approximate job has one right result too.
+    monkeypatch.setattr(NeighbourIndex, "_calibrate", lambda self, trials, placed: len(self.centres))
+    with broadcast_limit(spark, 1 << 30):
+        expected = job(spark, data_dir).toArrow()
+        monkeypatch.setattr(index, "broadcast_limit", lambda session: 0)
+        assert_same_rows(job(spark, data_dir), expected)
+    assert joined == [NEEDED_FIELDS[job]]
