@@ -88,6 +88,7 @@ def test_a_search_does_not_copy_the_vectors_of_all_its_matches():
 # The fields of a neighbour that each job needs.
 NEEDED_FIELDS = {
     neighbours.knn_k_sweep: ["label"],
+    neighbours.knn_topk_approx: ["id", "label", "similarity"],
 }
 
 
