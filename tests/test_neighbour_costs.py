@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from moodline.operators.neighbours import NeighbourIndex, blocks, index
-from moodline.plans import neighbours
+from moodline.plans import neighbours, streams
 from tests.support import assert_same_rows, best_positions, broadcast_limit, cosines
 from tests.test_neighbours import awkward_vectors, found_ids, vector_table
 
@@ -89,6 +89,7 @@ def test_a_search_does_not_copy_the_vectors_of_all_its_matches():
 NEEDED_FIELDS = {
     neighbours.knn_k_sweep: ["label"],
     neighbours.knn_topk_approx: ["id", "label", "similarity"],
+    streams.stream_knn_approx: ["label"],
 }
 
 
