@@ -90,6 +90,7 @@ NEEDED_FIELDS = {
     neighbours.knn_k_sweep: ["label"],
     neighbours.knn_topk_approx: ["id", "label", "similarity"],
     streams.stream_knn_approx: ["label"],
+    neighbours.compare_three_models: ["label"],
 }
 
 
