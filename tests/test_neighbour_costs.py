@@ -91,6 +91,7 @@ NEEDED_FIELDS = {
     neighbours.knn_topk_approx: ["id", "label", "similarity"],
     streams.stream_knn_approx: ["label"],
     neighbours.compare_three_models: ["label"],
+    neighbours.knn_topk: ["id", "label", "similarity"],
 }
 
 
