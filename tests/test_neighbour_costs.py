@@ -92,6 +92,7 @@ NEEDED_FIELDS = {
     streams.stream_knn_approx: ["label"],
     neighbours.compare_three_models: ["label"],
     neighbours.knn_topk: ["id", "label", "similarity"],
+    neighbours.knn_vote: ["label"],
 }
 
 
