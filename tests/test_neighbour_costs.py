@@ -93,6 +93,7 @@ NEEDED_FIELDS = {
     neighbours.compare_three_models: ["label"],
     neighbours.knn_topk: ["id", "label", "similarity"],
     neighbours.knn_vote: ["label"],
+    neighbours.knn_backfill: ["label"],
 }
 
 
