@@ -94,6 +94,7 @@ NEEDED_FIELDS = {
     neighbours.knn_topk: ["id", "label", "similarity"],
     neighbours.knn_vote: ["label"],
     neighbours.knn_backfill: ["label"],
+    neighbours.similarity_join: ["id", "label", "similarity"],
 }
 
 
