@@ -16,6 +16,7 @@ from moodline.sources.tables import RAW_LINES, small_table
 from moodline.sources.versions import latest_version, load_table
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.test_neighbour_costs import shuffled_bytes
 
 
 def all_strings(alphabet: str, longest: int) -> list[str]:
@@ -98,6 +99,27 @@ def test_written_texts_read_back_unchanged(spark, tmp_path, columns):
     assert_same_rows(csv_files.parse_fields(lines, rows.schema, BACKSLASH_QUOTING).select(rows.columns), rows)
 
 
+def test_merging_into_one_file_sends_no_rows_to_one_task(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 5).where("id div 10000 != 2").selectExpr("concat(' é,', md5(string(id))) AS text")
+    folder, before = tmp_path / "my résumé", shuffled_bytes(spark)
+    merged = csv_files.merge_csv(rows, str(folder))
+    assert shuffled_bytes(spark) == before
+    assert [file.parent.name for file in folder.rglob("*.csv")] == ["version-000001"]
+    assert_same_rows(merged, rows)
+
+
+@pytest.mark.parametrize("claims_success", [True, False])
+def test_merging_loses_nothing_where_tasks_cannot_share_a_file(spark, tmp_path, monkeypatch, claims_success):
+    def lose_bytes(target, n_bytes, placed):
+        Path(target).write_bytes(bytes(n_bytes))
+        return claims_success
+
+    monkeypatch.setattr("moodline.sources.joined_files._copy", lose_bytes)
+    rows = spark.range(0, 30, 1, 3).selectExpr("string(id) AS text")
+    assert_same_rows(csv_files.merge_csv(rows, str(tmp_path)), rows)
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
+
+
 def test_ingest_accounts_for_every_line_and_can_run_again(spark, tmp_path):
     lines = numbered(spark, ["id,label,text", "1,1,Good day", " ", "1,1,Good day", "x,1,a", '2,0,"open', "3,0"])
     for _ in range(2):
