@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodline.llm.batches import Kernel, text_digest, with_computed
-from moodline.llm.vocabularies import PieceMemo, read_vocabulary
+from moodline.llm.hashing import mix, offsets_of
+from moodline.llm.vocabularies import read_vocabulary
 from moodline.operators.joins import Lookup
 from moodline.session import shuffle_partitions
 from moodline.sources.scratch import scratch_broadcast, stage
@@ -33,12 +36,69 @@ DEFAULT_OVERLAP_CHARS = 256
 
 _WIDENING = 8
 _MAX_CHARS = (1 << 30) - 1
+_MEMO_SLOTS = 1 << 21
+_KEY_BYTES = 24
+# For each length of a piece, what fills up its key: a byte that UTF-8 never uses.
+_KEY_FILL = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.int64)
 # The characters that Unicode calls white space.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACES_AND_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]*")
+_ASCII_SPACES = "\t\n\x0b\x0c\r "
+_WIDE_SPACES = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+_SPACES = _ASCII_SPACES + _WIDE_SPACES
+_WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
+_STOPS = '.,;:!?)"'
+_WORD_END = f"(?<=[^{_SPACES}])(?=[{_SPACES}])"
+_WHOLE_WORDS = re.compile(f"(?s){_WORD_END}.*{_WORD_END}")
 _BEFORE_SPACE_MARK = re.compile("(.)(?=\N{LOWER ONE EIGHTH BLOCK})")
 
 
+def _is_among(data: bytes, ascii_characters: str) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(chr(byte) in ascii_characters for byte in range(256))), bool)
+
+
+def _cut_after_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and where each text's pieces start and the last one's end.
+
+    A piece ends where ASCII white space follows anything but white space, and where a stop follows an ASCII letter.
+    """
+    encoded = [text.encode() for text in texts]
+    data, starts = b"".join(encoded), offsets_of([len(text) for text in encoded])
+    values, is_space = np.frombuffer(data, np.uint8), _is_among(data, _ASCII_SPACES)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _is_among(data, string.ascii_letters)[:-1] & _is_among(data, _STOPS)[1:]
+    spaces = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    is_cut[spaces] = ~np.isin(values[spaces - 2].astype(np.int32) << 8 | values[spaces - 1], _WIDE_SPACE_ENDINGS)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, starts)
+
+
+class _CountMemo:
+    """The token counts of short pieces, in 50 MB. A piece is kept whole in the slot of its hash, until displaced."""
+
+    def __init__(self):
+        self._keys = np.tile(_KEY_FILL[0], (_MEMO_SLOTS, 1))
+        self._counts = np.zeros(_MEMO_SLOTS, np.uint8)
+
+    def look_up(self, pieces: pa.Array, count: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+        """The count of each piece that ``_cut_after_words`` gave. The distinct unknown ones are counted in one call."""
+        _, offsets, data = pieces.buffers()
+        cuts, padded = np.frombuffer(offsets, np.int64), data.to_pybytes() + bytes(_KEY_BYTES)
+        lengths, from_each_byte = np.diff(cuts), np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))
+        keys = _KEY_FILL.take(lengths, axis=0, mode="clip")
+        keys |= from_each_byte[cuts[:-1]].view(np.int64).reshape(keys.shape)
+        slots = mix(reduce(lambda mixed, part: mix(mixed) ^ part, keys.T)) & (_MEMO_SLOTS - 1)
+        counts, is_long = self._counts[slots].astype(np.int64), lengths > _KEY_BYTES
+        unknown = np.flatnonzero(reduce(np.logical_or, (self._keys.take(slots, axis=0) != keys).T, is_long))
+        if len(unknown):
+            distinct = pieces.take(unknown).dictionary_encode()
+            counts[unknown] = count(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+            short = unknown[~is_long[unknown]]
+            taken, first = np.unique(slots[short], return_index=True)
+            self._keys[taken], self._counts[taken] = keys[short[first]], counts[short[first]]
+        return counts
+
+
 class _JsonCounter:
     """A model of the tokenizers library. It encodes each pre-token alone, so their starts are its stable places."""
 
@@ -49,30 +109,42 @@ class _JsonCounter:
         self._tokenizer = Tokenizer.from_str(json.dumps(config))
         added = config.get("added_tokens") or []
         self._longest_added = max((len(token["content"]) for token in added), default=0)
-        self._memo = PieceMemo(self._count_pieces) if self._always_cuts_after_words(config, added) else None
+        self._memo = _CountMemo() if self._always_cuts_after_words(config, added) else None
 
     @staticmethod
     def _always_cuts_after_words(config: dict, added: list[dict]) -> bool:
-        """The plain byte-level pattern ends a pre-token wherever white space follows anything else."""
+        """The plain byte-level pattern ends a pre-token wherever ``_cut_after_words`` ends a piece."""
         splitter = config.get("pre_tokenizer") or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        looks_at_spaces = any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+        crosses_cuts = any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(rf"[\s{_STOPS}]", token["content"])
             for token in added
         )
-        return is_plain and not (splitter["add_prefix_space"] or config.get("normalizer") or looks_at_spaces)
+        return is_plain and not (splitter["add_prefix_space"] or config.get("normalizer") or crosses_cuts)
 
-    def _count_pieces(self, pieces: list[str]) -> list[int]:
+    def _count_pieces(self, pieces: list[str]) -> np.ndarray:
         encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        return np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces)).tolist()
+        return np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
 
     def count(self, texts: list[str]) -> list[int]:
         if self._memo:
-            return [sum(counts) for counts in self._memo.look_up([_SPACES_AND_WORD.findall(text) for text in texts])]
+            pieces, starts = _cut_after_words(texts)
+            return np.diff(offsets_of(self._memo.look_up(pieces, self._count_pieces))[starts]).tolist()
         return [len(encoded) for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def stable_places(self, chunk: str) -> tuple[int, list[tuple[int, int]]]:
-        """The number of tokens, and each stable place with the number of tokens before it."""
+    def stable_places(self, chunk: str, head_end: int, tail_start: int) -> tuple[int, list[tuple[int, int]]]:
+        """The number of tokens, and the stable places in the two overlaps with the number of tokens before each.
+
+        No seam lies between the overlaps, so the whole words there need no offsets and are only counted.
+        """
+        inner = self._memo and _WHOLE_WORDS.search(chunk, head_end, tail_start)
+        if not inner:
+            return self._all_stable_places(chunk)
+        (start, end), (n_inner,) = inner.span(), self.count([inner[0]])
+        n_outer, places = self._all_stable_places(chunk[:start] + chunk[end:])
+        return n_outer + n_inner, [(at, n) if at < start else (at + end - start, n + n_inner) for at, n in places]
+
+    def _all_stable_places(self, chunk: str) -> tuple[int, list[tuple[int, int]]]:
         encoded = self._tokenizer.encode(chunk, add_special_tokens=False)
         offsets = encoded.offsets
         firsts = (np.flatnonzero(np.diff(encoded.word_ids)) + 1).tolist()
@@ -93,13 +165,26 @@ class _PieceCounter:
     def count(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
 
-    def stable_places(self, chunk: str) -> tuple[int, list[tuple[int, int]]]:
-        """The number of tokens, and each stable place with the number of tokens before it."""
+    def stable_places(self, chunk: str, head_end: int, tail_start: int) -> tuple[int, list[tuple[int, int]]]:
+        """The number of tokens, and the stable places in the two overlaps with the number of tokens before each."""
         offsets = self._processor.encode_as_offset_mapping(chunk)["offsets"]
         spaces = {found.end() for found in re.finditer(r"\w(?= \w)", chunk) if found[0] not in self._joined_to_space}
+        spaces = {place for place in spaces if not head_end <= place < tail_start}
         return len(offsets), [(start, at) for at, (start, end) in enumerate(offsets) if start in spaces and start < end]
 
 
+@dataclass
+class _TokenizerFile:
+    """What is broadcast. A worker keeps it, and so the words that its counter has met, while its tasks use it."""
+
+    kind: type[_JsonCounter | _PieceCounter]
+    content: bytes
+
+    @cached_property
+    def counter(self) -> _JsonCounter | _PieceCounter:
+        return self.kind(self.content)
+
+
 CounterFactory = Callable[[], _JsonCounter | _PieceCounter]
 
 
@@ -110,7 +195,7 @@ def _splice(texts: DataFrame, make_counter: CounterFactory, stride: int, overlap
         counter = make_counter()
 
         def encode(chunks: pa.Array) -> dict[str, pa.Array]:
-            totals, places = zip(*map(counter.stable_places, chunks.to_pylist()))
+            totals, places = zip(*(counter.stable_places(chunk, overlap, stride) for chunk in chunks.to_pylist()))
             heads = [{at: n for at, n in own if at < overlap} for own in places]
             tails = [{at - stride: n for at, n in own if at >= stride} for own in places]
             as_map = pa.map_(pa.int32(), pa.int32())
@@ -165,10 +250,10 @@ def count_tokens(
     kind = {".json": _JsonCounter, ".model": _PieceCounter}.get(os.path.splitext(tokenizer_path)[1])
     if kind is None:
         raise ValueError("the tokenizer must be a .json or a .model file")
-    file = scratch_broadcast(docs.sparkSession, read_vocabulary(tokenizer_path))
+    file = scratch_broadcast(docs.sparkSession, _TokenizerFile(kind, read_vocabulary(tokenizer_path)))
 
     def make_kernel() -> Kernel:
-        counter = kind(file.value)
+        counter = file.value.counter
         return lambda texts: {"n_tokens": np.array(counter.count(texts.to_pylist()), np.int64)}
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -176,6 +261,6 @@ def count_tokens(
     is_one_chunk = F.col("n_bytes") <= chunk_chars + overlap_chars
     ordinary = with_computed(texts.where(is_one_chunk), "text", make_kernel, "n_tokens BIGINT")
     huge = texts.where(~is_one_chunk).withColumn("digest", text_digest("text"))
-    spliced = Lookup(_count_huge(huge, lambda: kind(file.value), chunk_chars, overlap_chars), "digest").join(huge)
+    spliced = Lookup(_count_huge(huge, lambda: file.value.counter, chunk_chars, overlap_chars), "digest").join(huge)
     columns = (F.col("id").alias(id_col), "n_bytes", "n_tokens")
     return ordinary.select(*columns).union(spliced.select(*columns))

@@ -3,13 +3,14 @@
 import json
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from moodline.llm import queries
-from moodline.llm.token_counts import count_tokens
+from moodline.llm.token_counts import _JsonCounter, count_tokens
 from tests.llm.corpora import ODD_TEXTS, in_order, prose, sample_documents, table, vocabulary_file, with_clashes
 from tests.support import sample_data
 
@@ -42,6 +43,29 @@ def test_production_chunks_on_odd_huge_and_repeated_rows(spark):
     assert in_order(count_tokens(docs, BYTE_LEVEL)) == whole_counts(BYTE_LEVEL, rows)
 
 
+@pytest.mark.parametrize("chunk_chars", [90, 5000])
+def test_cuts_at_stops_and_wide_spaces_give_the_count_of_the_whole_text(spark, chunk_chars):
+    chance = random.Random(6)
+    wide_spaces = map(chr, [0x85, 0xA0, 0x1680, 0x2000, 0x200A, 0x2028, 0x202F, 0x205F, 0x3000])
+    parts = [*"as'1 \n\r\0\x1c.,;:!?)\"éàß😀", *wide_spaces, " the", "  ", "<|endoftext|>", " " + "long" * 5 + "er"]
+    rows = [(number, "".join(chance.choices(parts, k=number % 400))) for number in range(800)]
+    counted = count_tokens(table(spark, rows), BYTE_LEVEL, chunk_chars, overlap_chars=40)
+    assert in_order(counted) == whole_counts(BYTE_LEVEL, rows)
+
+
+def test_a_word_is_encoded_once_whatever_stop_follows_it_and_also_in_chunks():
+    counter = _JsonCounter(Path(vocabulary_file(BYTE_LEVEL)).read_bytes())
+    library = counter._tokenizer = Mock(wraps=counter._tokenizer)
+    text = "a b c d e f g h" + " seldom. seldom, seldom! seldom" * 500 + " a b c d e f g h"
+    [(_, _, n_tokens)] = whole_counts(BYTE_LEVEL, [(1, text)])
+
+    def times_encoded() -> int:
+        return sum("".join(call.args[0]).count("seldom") for call in library.encode.call_args_list)
+
+    assert (counter.count([text]), times_encoded()) == ([n_tokens], 1)
+    assert (counter.stable_places(text, 10, len(text) - 10)[0], times_encoded()) == (n_tokens, 1)
+
+
 def test_truncation_in_the_file_is_ignored(spark, tmp_path):
     config = json.loads(Path(vocabulary_file(BYTE_LEVEL)).read_text())
     config["truncation"] = {"direction": "Right", "max_length": 4, "strategy": "LongestFirst", "stride": 0}
