@@ -59,6 +59,34 @@ def test_a_stray_row_does_not_make_queries_search_its_whole_cell(monkeypatch):
     assert sum(compared) < len(queries) * len(corpus) / 4
 
 
+def test_many_queries_search_only_the_near_side_of_overlapping_clouds(monkeypatch):
+    chance, cells = np.random.default_rng(6), np.arange(28_000) % 4
+    corpus, queries = (np.eye(30)[cells] + np.eye(30)[4] + chance.normal(size=(28_000, 30)) / 5 for _ in range(2))
+    expected, compared, screen = cosines(queries[::101], corpus), [], blocks._Shortlists.screen
+    reach = np.full(len(queries), 1.001 - np.sort(expected)[:, -10].min())
+
+    def counting(self, who, positions, rows):
+        compared.append(len(who) * len(positions))
+        screen(self, who, positions, rows)
+
+    monkeypatch.setattr(blocks._Shortlists, "screen", counting)
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [cells]), 10)
+    found = blocks.search_block(block, queries, np.empty((len(queries), 0), int), 10, "nearest", reach)
+    assert [[one["id"] for one in row] for row in found[::101].to_pylist()] == best_positions(expected, 10)
+    assert sum(compared) < len(queries) * len(corpus) * 0.6
+
+
+@pytest.mark.parametrize("size, has_reach", [(1, True), (2, True), (3, False), (8, True)])
+def test_clusters_of_queries_lose_no_neighbour_at_the_very_edge_of_their_reach(monkeypatch, size, has_reach):
+    corpus, queries = np.random.default_rng(size).integers(-6, 7, (2, 900, size)).astype(float)
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [np.zeros(900, int)]), 5)
+    expected = blocks.find_matches(block, queries, np.zeros((900, 1), int), 5, "nearest")
+    reach = blocks.kth_distances(expected, 900, 5, "nearest") if has_reach else np.full(900, np.inf)
+    for name, value in {"_CLUSTER_ROWS": 40, "_STEP_ROWS": 1, "_SMALLEST_PRODUCT": 0}.items():
+        monkeypatch.setattr(blocks, name, value)
+    assert blocks.find_matches(block, queries, np.empty((900, 0), int), 5, "nearest", reach) == expected
+
+
 def test_not_every_block_reports_its_most_orthogonal_rows(spark):
     chance = np.random.default_rng(3)
     corpus, queries = chance.normal(size=(6400, 8)), np.r_[chance.normal(size=(100, 8)), awkward_vectors(20, 4)]
