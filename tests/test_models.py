@@ -17,7 +17,7 @@ from moodline.models.embedding import Embedding
 from moodline.models.forest import ForestSetting, cut_trees, grow_trees, to_forest
 from moodline.models.logistic import LogisticModel, LogisticSetting, fit_logistic, fit_logistic_models, weights_table
 from moodline.models.scoring import Scorer
-from moodline.models.skip_gram import context_pairs, cut_sentences, descend
+from moodline.models.skip_gram import NEGATIVES, context_pairs, cut_sentences, descend, draw_negatives
 from moodline.models.store import Fitted, ModelStore
 from moodline.models.tfidf import fit_tfidf, score_tfidf
 from moodline.models.training import fit_embedding, train_models
@@ -293,3 +293,9 @@ def test_a_classifier_from_another_embedding_is_fitted_again(spark, tokens, tmp_
     unreadable = tokens.where("raise_error('the corpus must not be read') IS NULL")
     again = train_models(unreadable, store, ["logreg"])
     assert [(one.is_new, one.card) for one in again.values()] == [(False, one.card) for one in first.values()]
+
+
+@pytest.mark.parametrize("odds", [np.ones(1), np.array([0, 1, 0, 1, 2.0, 0]), 1 / np.arange(1, 500_000)])
+def test_negatives_are_those_of_a_plain_weighted_draw(odds):
+    expected = np.random.default_rng(4).choice(len(odds), (20_000, NEGATIVES), p=odds / odds.sum())
+    assert np.array_equal(draw_negatives(odds, 20_000, np.random.default_rng(4)), expected)
