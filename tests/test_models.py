@@ -17,7 +17,7 @@ from moodline.models.embedding import Embedding
 from moodline.models.forest import ForestSetting, cut_trees, grow_trees, to_forest
 from moodline.models.logistic import LogisticModel, LogisticSetting, fit_logistic, fit_logistic_models, weights_table
 from moodline.models.scoring import Scorer
-from moodline.models.skip_gram import NEGATIVES, context_pairs, cut_sentences, descend, draw_negatives
+from moodline.models.skip_gram import NEGATIVES, _add_rows, context_pairs, cut_sentences, descend, draw_negatives
 from moodline.models.store import Fitted, ModelStore
 from moodline.models.tfidf import fit_tfidf, score_tfidf
 from moodline.models.training import fit_embedding, train_models
@@ -299,3 +299,14 @@ def test_a_classifier_from_another_embedding_is_fitted_again(spark, tokens, tmp_
 def test_negatives_are_those_of_a_plain_weighted_draw(odds):
     expected = np.random.default_rng(4).choice(len(odds), (20_000, NEGATIVES), p=odds / odds.sum())
     assert np.array_equal(draw_negatives(odds, 20_000, np.random.default_rng(4)), expected)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 30])
+def test_moves_add_up_bit_for_bit_as_they_do_one_by_one(size):
+    chance = np.random.default_rng(size)
+    vectors, moves = chance.normal(size=(7, size)).astype("f4"), chance.normal(size=(50, 6, size)).astype("f4")
+    rows, expected = chance.integers(7, size=(50, 6)), vectors.copy()
+    for row, move in zip(rows.ravel(), moves.reshape(-1, size)):
+        expected[row] += move
+    _add_rows(vectors, rows, moves)
+    assert np.array_equal(vectors, expected)

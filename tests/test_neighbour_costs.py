@@ -6,7 +6,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from moodline.operators.neighbours import NeighbourIndex, blocks, index
+from moodline.operators.neighbours import NeighbourIndex, blocks, index, tiles
 from moodline.plans import neighbours, streams
 from tests.support import assert_same_rows, best_positions, broadcast_limit, cosines
 from tests.test_neighbours import awkward_vectors, found_ids, vector_table
@@ -113,6 +113,59 @@ def test_a_search_does_not_copy_the_vectors_of_all_its_matches():
     assert peak < 60 << 20
 
 
+def test_the_first_pass_of_an_exact_search_grows_with_batches_plus_blocks(spark, monkeypatch):
+    corpus, queries = np.random.default_rng(7).normal(size=(2, 2700, 8))
+    first_tiles, search_tile = spark.sparkContext.accumulator(0), tiles._search_tile
+
+    def counting(asked, *others):
+        first_tiles.add(int("reach" not in asked.column_names))
+        return search_tile(asked, *others)
+
+    monkeypatch.setattr(tiles, "_search_tile", counting)
+    with broadcast_limit(spark, 0):
+        built = NeighbourIndex(spark.createDataFrame(vector_table(corpus)), 8, block_rows=500)
+        assert found_ids(built, spark, queries) == best_positions(cosines(queries, corpus), 10)
+    assert 6 <= first_tiles.value <= 16
+
+
+def test_an_exact_index_places_its_rows_among_few_centres(spark):
+    corpus = np.random.default_rng(8).normal(size=(16_000, 4))
+    with broadcast_limit(spark, 0):
+        built = NeighbourIndex(spark.createDataFrame(vector_table(corpus)), 4, block_rows=8000)
+    assert 32 < len(built.centres) < 80
+
+
+@pytest.mark.parametrize("k", [1, 10, 50])
+def test_an_assured_reach_is_never_too_short_and_takes_in_few_further_rows(k):
+    corpus, queries = awkward_vectors(5000, 1), awkward_vectors(700, 2)
+    cells, visited = np.r_[np.arange(4995) % 2, [2] * 5], np.arange(700)[:, None] % 4
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [cells]), 2 * k)
+    assured = blocks.best_matches(blocks.assured_matches(block, queries, visited, k), k, "nearest")
+    reach = blocks.kth_distances(assured, 700, k, "nearest")
+    exact, wider = (
+        blocks.kth_distances(blocks.find_matches(block, queries, visited, n, "nearest"), 700, n, "nearest")
+        for n in (k, 2 * k)
+    )
+    assert (exact <= reach).all() and (reach <= wider + 1e-5).all()
+    assert np.array_equal(np.isinf(reach), np.isinf(exact))
+
+
+def test_a_block_turns_away_the_queries_that_cannot_reach_it(monkeypatch):
+    chance = np.random.default_rng(9)
+    corpus, far = (np.eye(8)[side] + chance.normal(size=(4000, 8)) / 50 for side in (0, 1))
+    queries, admitted, shortlists = np.r_[corpus[:20], far], [], blocks._Shortlists.__init__
+
+    def counting(self, asking, *others):
+        admitted.append(len(asking))
+        shortlists(self, asking, *others)
+
+    monkeypatch.setattr(blocks._Shortlists, "__init__", counting)
+    block = blocks.make_block(vector_table(corpus).append_column("cell", [np.zeros(4000, int)]), 1)
+    found = blocks.find_matches(block, queries, np.empty((4020, 0), int), 1, "nearest", np.full(4020, 0.1))
+    assert found["_query"].to_pylist() == found["id"].to_pylist() == list(range(20))
+    assert sum(admitted) == 20
+
+
 # The fields of a neighbour that each job needs.
 NEEDED_FIELDS = {
     neighbours.knn_k_sweep: ["label"],
